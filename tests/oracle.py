@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 from pathlib import Path
@@ -31,6 +32,8 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "isoformat"):
         return value.isoformat()
     if isinstance(value, list):
