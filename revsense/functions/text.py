@@ -1,7 +1,8 @@
 """Column expressions for review text.
 
 Every function here returns a native Spark ``Column``; nothing calls back into
-Python per row, so the whole cleaning chain runs inside whole-stage codegen.
+Python per row, so the whole cleaning chain runs in the JVM.  Word lists are
+compiled into hash-set lookups (``InSet``).
 """
 
 from __future__ import annotations
@@ -64,6 +65,38 @@ def drop_words(words: Column, stop_words: Iterable[str]) -> Column:
     return F.filter(words, lambda w: ~w.isin(listed))
 
 
+def rule_candidates(word: str, exceptions: Mapping[str, str]) -> list[str]:
+    """The lemma candidates of one word, in order (see ``noun_lemma``)."""
+    if word in exceptions:
+        return [word, exceptions[word]]
+    return [word] + [word[:len(word) - len(ending)] + replacement
+                     for ending, replacement in NOUN_ENDINGS if word.endswith(ending)]
+
+
+def lemma_changes(nouns: Iterable[str], exceptions: Mapping[str, str]) -> dict[str, str]:
+    """Every word whose noun lemma differs from itself, with that lemma.
+
+    A word can only change if it is an irregular form or one of the rule's
+    endings turns it into a known noun, so the candidates are found by running
+    each rule backwards from each noun.  Their lemmas are then worked out by
+    the rule itself.  The table is bounded by the lexicon size times the
+    number of endings, whatever the corpus.
+    """
+    noun_set = set(nouns)
+    words = set(exceptions)
+    for noun in noun_set:
+        for ending, replacement in NOUN_ENDINGS:
+            if noun.endswith(replacement):
+                words.add(noun[:len(noun) - len(replacement)] + ending)
+    changes = {}
+    for word in sorted(words):
+        known = [c for c in rule_candidates(word, exceptions) if c in noun_set]
+        lemma = min(known, key=len) if known else word
+        if lemma != word:
+            changes[word] = lemma
+    return changes
+
+
 def noun_lemma(word: Column, nouns: Iterable[str], exceptions: Mapping[str, str]) -> Column:
     """The noun lemma of one word.
 
@@ -71,29 +104,15 @@ def noun_lemma(word: Column, nouns: Iterable[str], exceptions: Mapping[str, str]
     otherwise the word and each form with one ending replaced
     (``NOUN_ENDINGS``).  The shortest candidate that is a known noun wins,
     the earlier one on ties; with none, the word stays as it is.
+
+    The words this changes are precomputed by ``lemma_changes``; per word the
+    expression is one hash-set probe, plus a lookup for the few that change.
     """
-    noun_list = sorted(set(nouns))
-    if not noun_list:
+    changes = lemma_changes(nouns, exceptions)
+    if not changes:
         return word
-    if exceptions:
-        exception_map = F.create_map(*[F.lit(x) for kv in sorted(exceptions.items()) for x in kv])
-        has_exception = F.map_contains_key(exception_map, word)
-        irregular = F.array(word, F.element_at(exception_map, word))
-    else:
-        has_exception = F.lit(False)
-        irregular = F.array(word)
-    length = F.length(word)
-    regular = F.array(word, *[
-        F.when(word.endswith(ending),
-               F.concat(word.substr(F.lit(1), length - F.lit(len(ending))), F.lit(replacement)))
-        for ending, replacement in NOUN_ENDINGS
-    ])
-    candidates = F.when(has_exception, irregular).otherwise(regular)
-    known = F.filter(candidates, lambda c: c.isNotNull() & c.isin(noun_list))
-    shortest = F.aggregate(
-        known, F.element_at(known, 1),
-        lambda best, c: F.when(F.length(c) < F.length(best), c).otherwise(best))
-    return F.when(F.size(known) > 0, shortest).otherwise(word)
+    lemma_map = F.create_map(*[F.lit(x) for kv in sorted(changes.items()) for x in kv])
+    return F.when(word.isin(sorted(changes)), F.element_at(lemma_map, word)).otherwise(word)
 
 
 def lemmatize_words(words: Column, nouns: Iterable[str], exceptions: Mapping[str, str]) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsense.config import NUM_FEATURES
+from revsense.operators.partitioning import spread_for_cpu
 
 TEXT_COL = "clean_text"
 
@@ -56,7 +57,7 @@ def fit_featurizer(train: DataFrame, stop_words: Sequence[str], text_col: str =
 def term_frequencies(df: DataFrame, stop_words: Sequence[str], text_col: str = TEXT_COL,
                      num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``words``, ``filtered`` and ``raw_features``; ``text_col`` must not be null."""
-    return PipelineModel(stages=term_stages(stop_words, text_col, num_features)).transform(df)
+    return PipelineModel(stages=term_stages(stop_words, text_col, num_features)).transform(spread_for_cpu(df))
 
 
 def sparse_entries(vector_col: str) -> Column:

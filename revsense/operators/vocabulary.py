@@ -39,10 +39,19 @@ class Vocabulary:
 
 
 def stop_words(word_lists: DataFrame, list_name: str) -> tuple[str, ...]:
-    rows = _bounded_rows(
-        word_lists.where(F.col("list_name") == list_name).select("word").distinct(),
-        f"stop-word list {list_name!r}")
-    return tuple(sorted(r.word for r in rows if r.word is not None))
+    rows = _bounded_rows(word_lists.where(F.col("list_name") == list_name).select("word"),
+                         f"stop-word list {list_name!r}")
+    return tuple(sorted({r.word for r in rows if r.word is not None}))
+
+
+def all_stop_words(word_lists: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Every list of the word_lists table, from one scan."""
+    rows = _bounded_rows(word_lists.select("list_name", "word"), "word_lists")
+    lists: dict[str, set[str]] = {}
+    for r in rows:
+        if r.word is not None and r.list_name is not None:
+            lists.setdefault(r.list_name, set()).add(r.word)
+    return {name: tuple(sorted(words)) for name, words in lists.items()}
 
 
 def noun_tables(lexicon: DataFrame) -> tuple[tuple[str, ...], dict[str, str]]:
@@ -60,9 +69,10 @@ def noun_tables(lexicon: DataFrame) -> tuple[tuple[str, ...], dict[str, str]]:
 
 def load_vocabulary(word_lists: DataFrame, lexicon: DataFrame | None) -> Vocabulary:
     nouns, exceptions = noun_tables(lexicon) if lexicon is not None else ((), {})
+    lists = all_stop_words(word_lists)
     return Vocabulary(
-        cleaning_stop_words=stop_words(word_lists, CLEANING_LIST),
-        model_stop_words=stop_words(word_lists, MODEL_LIST),
+        cleaning_stop_words=lists.get(CLEANING_LIST, ()),
+        model_stop_words=lists.get(MODEL_LIST, ()),
         nouns=nouns,
         exceptions=exceptions,
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import parse_finite
 from revsense.functions.messages import DECODED_FIELDS, decode_payload, encode_message, outcome
+from revsense.operators.partitioning import spread_for_cpu
 from revsense.session import fresh_dir, join_path
 from revsense.sources import tables
 from revsense.sources.topic import Topic, publish, read_records
@@ -14,7 +15,7 @@ from revsense.sources.topic import Topic, publish, read_records
 
 def decode_records(records: DataFrame, keep=("partition_id", "msg_offset")) -> DataFrame:
     """Every record with accepted, reason and the decoded fields (null when rejected)."""
-    decoded = records.select(*keep, decode_payload("payload").alias("_m"))
+    decoded = spread_for_cpu(records).select(*keep, decode_payload("payload").alias("_m"))
     return decoded.select(
         *keep, F.col("_m.reason").isNull().alias("accepted"), F.col("_m.reason").alias("reason"),
         *[F.col(f"_m.{name}").alias(name) for name in DECODED_FIELDS])

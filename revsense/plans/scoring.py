@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import label_name, parse_number, score_name
 from revsense.operators.cleaning import clean_corpus
+from revsense.operators.partitioning import spread_for_cpu
 from revsense.operators.validation import kept_rows
 from revsense.operators.vocabulary import vocabulary_from_tables
 from revsense.plans import training
@@ -27,7 +28,7 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "clean_text",
     """
     model_text = model.stages[0].getInputCol()
     keep = df.columns
-    staged = df.withColumn("_model_input", F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    staged = spread_for_cpu(df).withColumn("_model_input", F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     if model_text in keep:
         staged = staged.withColumnRenamed(model_text, "_original_text")
     staged = staged.withColumnRenamed("_model_input", model_text)
@@ -47,7 +48,7 @@ def score_review_table(model: PipelineModel, labeled: DataFrame, split: str = "t
 def evaluate_test_split(model: PipelineModel, labeled: DataFrame) -> DataFrame:
     """Accuracy of the model on the validated test rows, per true label and overall."""
     rows = kept_rows(labeled.where(F.col("split") == "test")).select("label", "clean_text")
-    scored = model.transform(rows).select("label", (F.col("prediction") == F.col("label")).alias("hit"))
+    scored = model.transform(spread_for_cpu(rows)).select("label", (F.col("prediction") == F.col("label")).alias("hit"))
     per_label = scored.rollup("label").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("hit"), 1)).alias("correct"))
     return per_label.select("label", "rows", "correct",

@@ -23,6 +23,7 @@ from revsense.config import (LOGISTIC_MAX_ITER, LOGISTIC_REG_PARAM, MODEL_LIST,
 from revsense.functions.labels import label_from_score, parse_number
 from revsense.operators import features as feat
 from revsense.operators.naive_bayes import naive_bayes_parameters
+from revsense.operators.partitioning import spread_for_cpu
 from revsense.operators.validation import kept_rows, with_validation
 from revsense.operators.vocabulary import stop_words
 from revsense.session import fresh_dir, join_path, path_exists, work_dir
@@ -204,8 +205,8 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
     train = kept.where(F.col("split") == "train")
     val = kept.where(F.col("split") == "val")
     featurizer = feat.fit_featurizer(train, model_stop_words)
-    train_features = featurizer.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    val_features = featurizer.transform(val).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train_features = featurizer.transform(spread_for_cpu(train)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    val_features = featurizer.transform(spread_for_cpu(val)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     run = TrainingRun(featurizer, sum(train_classes.values()), sum(val_classes.values()),
                       train_classes, val_classes)
     try:
@@ -319,7 +320,7 @@ def naive_bayes_val_predictions(labeled: DataFrame, model_stop_words) -> DataFra
     """Naive Bayes predictions for every kept val row (MLlib scoring, no shuffle)."""
     run = fit_candidates(labeled, model_stop_words, which=(NAIVE_BAYES,))
     val = _kept_split(labeled, "val").select("review_id", "label", "clean_text")
-    scored = run.pipeline(NAIVE_BAYES).transform(val)
+    scored = run.pipeline(NAIVE_BAYES).transform(spread_for_cpu(val))
     return scored.select("review_id", "label", "prediction",
                          (F.col("prediction") == F.col("label")).alias("correct"))
 

@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,8 +44,6 @@ def build_session(master: str = "local[*]", app_name: str = "revsense",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir is not None and not configured_checkpoint_dir(spark):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
-    if checkpoint_dir is not None and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -60,12 +60,20 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root of the shared folder for intermediate tables, models and checkpoints."""
+    """Root of the shared folder for intermediate tables, models and checkpoints.
+
+    This is the session's ``spark.checkpoint.dir``.  Only a local-mode session,
+    whose one machine is the whole cluster, may run without it: it then gets a
+    fresh folder of its own as checkpoint folder.
+    """
     root = configured_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage "
-            "(for example an object-store or HDFS path) before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage "
+                "(for example an object-store or HDFS path) before running this job")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revsense-work-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
