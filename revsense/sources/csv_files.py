@@ -28,6 +28,9 @@ RAW_CSV_COLUMNS = {
 _READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                  "mode": "PERMISSIVE", "inferSchema": "false"}
 
+# Stands for "no value" when reading split files; see read_splits_csv.
+_NULL_MARK = "\u0000"
+
 _WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -61,8 +64,12 @@ def read_splits_csv(spark: SparkSession, path: str, schema: str,
                     columns: Sequence[str] | None = None) -> DataFrame:
     """Read split folders written by ``write_splits_csv`` with a declared schema.
 
-    The split column comes back from the folder names.
+    The split column comes back from the folder names.  An empty field
+    written quoted (``""``) reads back as '', an unquoted empty one as null:
+    the parser reports unquoted empties as ``nullValue``, so it is set to a
+    control character that the writer never produces.
     """
     df = (spark.read.options(**_READ_OPTIONS).option("enforceSchema", "false")
+          .option("nullValue", _NULL_MARK).option("emptyValue", "")
           .schema(schema).csv(path))
     return df.select(*columns) if columns else df
