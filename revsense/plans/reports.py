@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from revsense.config import CLASS_NAMES, DEFAULT_PRODUCT, FEED_SIZE
 from revsense.functions.text import text_preview
 from revsense.functions.times import day_key, iso_local_time
+from revsense.session import fresh_dir, join_path
+from revsense.sources import store as prediction_store
 from revsense.sources import tables
 
 PREDICTION_FIELDS = ("review_id", "product_id", "user_id", "score", "text",
@@ -310,3 +312,11 @@ def duplicate_predictions(store: DataFrame) -> DataFrame:
 
 def duplicate_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_predictions(_store(spark, tables_dir))
+
+
+# --- archive -------------------------------------------------------------------------------
+
+def archive_predictions_by_day_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite the prediction store as a typed table partitioned by scoring day."""
+    path = path or join_path(fresh_dir(spark, "archive"), "predictions_by_day")
+    return prediction_store.archive_by_day(_store(spark, tables_dir), path)

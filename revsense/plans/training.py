@@ -26,6 +26,7 @@ from revsense.operators.naive_bayes import naive_bayes_parameters
 from revsense.operators.partitioning import spread_for_cpu
 from revsense.operators.validation import kept_rows, with_validation
 from revsense.operators.vocabulary import stop_words
+from revsense.plans import prepare
 from revsense.session import fresh_dir, join_path, path_exists, work_dir
 from revsense.sources import tables
 
@@ -359,3 +360,13 @@ def idf_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf_vectors(_labeled(spark, tables_dir), _model_stop_words(spark, tables_dir))
+
+
+def retrain_from_raw_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the raw export, then train, choose and save the model, in one run."""
+    out_dir = out_dir or fresh_dir(spark, "retrain")
+    stored = prepare.prepare_review_splits_job(spark, tables_dir, join_path(out_dir, "prepared"))
+    labeled = stored.withColumn("label", F.col("label").cast("string"))
+    words = _model_stop_words(spark, tables_dir)
+    _, table = train_sentiment_model(spark, labeled, words, join_path(out_dir, "best_model"))
+    return table

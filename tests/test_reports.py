@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from revsense.plans import reports
+from revsense.sources import store as prediction_store
 from tests.oracle import assert_matches_oracle
 
 JOBS = {
@@ -83,3 +84,22 @@ def test_feed_preview(spark):
     got = reports.feed_cards(_store(spark, rows)).orderBy("position").collect()
     assert [r.preview for r in got] == ["tea...", "", "x" * 150 + "..."]
     assert [r.badge for r in got] == ["POSITIVE", "NEGATIVE", "NEUTRAL"]
+
+
+def test_archive_matches_oracle(spark, odd_dir, tmp_path):
+    got = reports.archive_predictions_by_day_job(spark, odd_dir, str(tmp_path / "archive"))
+    assert_matches_oracle(got, odd_dir, "archive_predictions_by_day")
+
+
+def test_archive_adds_new_days_without_rewriting_old(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    day1 = [("1", "r1", "p", "u", 5.0, "t", "positive", "positive", "2026-01-01T10:00:00"),
+            ("2", "r2", "p", "u", 5.0, "t", "positive", "negative", "2026-01-02T10:00:00.25")]
+    prediction_store.archive_by_day(_store(spark, day1), path)
+    old_files = sorted(p.name for p in (tmp_path / "archive" / "day=2026-01-01").iterdir())
+    day2 = day1 + [("3", "r3", "p", "u", 1.0, "t", "negative", "negative", "2026-01-03T00:00:01")]
+    out = prediction_store.archive_by_day(_store(spark, day2), path)
+    assert sorted(r.review_id for r in out.collect()) == ["r1", "r2", "r3"]
+    assert sorted(p.name for p in (tmp_path / "archive" / "day=2026-01-01").iterdir()) == old_files
+    row = out.where("review_id = 'r2'").first()
+    assert str(row.scored_at) == "2026-01-02 10:00:00.250000" and str(row.day) == "2026-01-02"

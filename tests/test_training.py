@@ -162,3 +162,15 @@ def test_identical_text_gets_identical_prediction(spark, sf_small, tmp_path):
     scored = scoring.score_review_table(run.pipeline(), labeled)
     assert scored.count() == labeled.where("split = 'test'").count()
     assert scored.where(~F.col("predicted_label").isin("negative", "neutral", "positive")).count() == 0
+
+
+def test_retrain_from_raw_counts(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "retrain")
+    table = {r.model: r for r in training.retrain_from_raw_job(spark, odd_dir, out).collect()}
+    assert set(table) == {"logistic_regression", "naive_bayes"}
+    assert sum(r.chosen for r in table.values()) == 1
+    prepared = spark.read.parquet(f"{out}/prepared/splits_parquet")
+    usable = prepared.where("split != 'test' and clean_text != ''").count()
+    row = table["logistic_regression"]
+    assert row.train_rows + row.val_rows == usable
+    assert training.load_pipeline(f"{out}/best_model") is not None
