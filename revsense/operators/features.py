@@ -46,12 +46,16 @@ def term_stages(stop_words: Sequence[str], text_col: str = TEXT_COL,
     return [tokenizer(text_col), stop_word_remover(stop_words), hashing_tf(num_features)]
 
 
+def idf_estimator() -> IDF:
+    return IDF(inputCol="raw_features", outputCol="features")
+
+
 def fit_featurizer(train: DataFrame, stop_words: Sequence[str], text_col: str = TEXT_COL,
                    num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit the four feature stages once; IDF learns document frequencies from ``train``."""
     stages = term_stages(stop_words, text_col, num_features)
-    stages.append(IDF(inputCol="raw_features", outputCol="features"))
-    return Pipeline(stages=stages).fit(train)
+    stages.append(idf_estimator())
+    return Pipeline(stages=stages).fit(spread_for_cpu(train))
 
 
 def term_frequencies(df: DataFrame, stop_words: Sequence[str], text_col: str = TEXT_COL,

@@ -205,9 +205,16 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
         raise ValueError(f"training needs rows of all three classes; the train split has none of {missing}")
     train = kept.where(F.col("split") == "train")
     val = kept.where(F.col("split") == "val")
-    featurizer = feat.fit_featurizer(train, model_stop_words)
-    train_features = featurizer.transform(spread_for_cpu(train)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    val_features = featurizer.transform(spread_for_cpu(val)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # Tokens and term counts are computed once per row: the IDF fit and the
+    # classifiers all read the persisted term-frequency table.
+    term_model = PipelineModel(stages=feat.term_stages(model_stop_words))
+    train_tf = term_model.transform(spread_for_cpu(train)).select("label", "raw_features").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    idf_model = feat.idf_estimator().fit(train_tf)
+    featurizer = PipelineModel(stages=list(term_model.stages) + [idf_model])
+    train_features = idf_model.transform(train_tf).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    val_features = featurizer.transform(spread_for_cpu(val)).select("label", "features").persist(
+        StorageLevel.MEMORY_AND_DISK)
     run = TrainingRun(featurizer, sum(train_classes.values()), sum(val_classes.values()),
                       train_classes, val_classes)
     try:
@@ -216,8 +223,8 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
             model = estimator.fit(train_features)
             run.candidates[name] = Candidate(name, model, run.val_rows, _correct(model, val_features))
     finally:
-        train_features.unpersist()
-        val_features.unpersist()
+        for table in (train_tf, train_features, val_features):
+            table.unpersist()
     return run
 
 

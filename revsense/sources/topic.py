@@ -30,6 +30,10 @@ class Topic:
     kafka_topic: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    # Spark partitions each trigger is spread over for decoding and scoring:
+    # Kafka splits its topic partitions (no shuffle); a folder topic, whose
+    # trigger may be a single file, is spread round-robin.
+    min_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -71,14 +75,16 @@ def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
 def read_record_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic as an unbounded stream, from the earliest record on first start."""
     if topic.is_kafka:
-        raw = (spark.readStream.format("kafka").options(**topic.kafka_options)
-               .option("subscribe", topic.kafka_topic)
-               .option("startingOffsets", "earliest").load())
-        return _from_kafka(raw)
+        reader = (spark.readStream.format("kafka").options(**topic.kafka_options)
+                  .option("subscribe", topic.kafka_topic).option("startingOffsets", "earliest"))
+        if topic.min_partitions:
+            reader = reader.option("minPartitions", str(topic.min_partitions))
+        return _from_kafka(reader.load())
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
-    return reader.parquet(stream_path(spark, topic.path)).select(*RECORD_COLUMNS)
+    records = reader.parquet(stream_path(spark, topic.path)).select(*RECORD_COLUMNS)
+    return records.repartition(topic.min_partitions) if topic.min_partitions else records
 
 
 def _from_kafka(raw: DataFrame) -> DataFrame:

@@ -196,5 +196,6 @@ def live_product_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def live_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    topic = Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES))
+    topic = Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES),
+                  min_partitions=spark.sparkContext.defaultParallelism)
     return live_reject_counts(spark, topic, fresh_dir(spark, "live_rejects"))

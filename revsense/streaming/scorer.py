@@ -115,21 +115,22 @@ def archive_stream(spark: SparkSession, topic: Topic, paths: ScorerPaths, trigge
 
 # --- jobs over the tables ----------------------------------------------------------------
 
-def _topic(tables_dir: str) -> Topic:
-    return Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES))
+def _topic(spark: SparkSession, tables_dir: str) -> Topic:
+    return Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES),
+                 min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def score_review_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Score the review topic as a stream with the saved model."""
     model = training.ensure_model(spark, tables_dir)
     paths = ScorerPaths(root or fresh_dir(spark, "scorer"))
-    return score_topic(spark, _topic(tables_dir), model, paths)
+    return score_topic(spark, _topic(spark, tables_dir), model, paths)
 
 
 def archive_review_messages_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Archive the accepted topic records through a stream and return the archive."""
     paths = ScorerPaths(root or fresh_dir(spark, "archive"))
-    for query in archive_stream(spark, _topic(tables_dir), paths):
+    for query in archive_stream(spark, _topic(spark, tables_dir), paths):
         runner.run_to_end(query)
     return spark.read.parquet(paths.predictions).select(*ARCHIVE_COLUMNS)
 
@@ -137,7 +138,7 @@ def archive_review_messages_job(spark: SparkSession, tables_dir: str, root: str
 def replay_test_split_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish the test split, score it as a stream and report the totals."""
     root = root or fresh_dir(spark, "replay")
-    topic = Topic(path=join_path(root, "topic"))
+    topic = Topic(path=join_path(root, "topic"), min_partitions=spark.sparkContext.defaultParallelism)
     batch_messages.publish_test_split(tables.labeled_splits(spark, tables_dir), topic)
     model = training.ensure_model(spark, tables_dir)
     stored = score_topic(spark, topic, model, ScorerPaths(join_path(root, "scorer")))
