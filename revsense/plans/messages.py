@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import parse_finite
@@ -44,6 +44,38 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
         F.col("_first.msg_offset").alias("first_offset"))
 
 
+# Offsets per block when finding late records: the largest group one task sorts.
+OFFSET_BLOCK = 100_000
+
+
+def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records sent earlier than a record at a lower offset of the same topic partition.
+
+    The latest earlier send time is a running maximum along the offsets.  It
+    is computed in two levels so that a very large topic partition is never
+    sorted in one task: the maximum of each block of ``block`` offsets, carried
+    forward over the blocks, plus a running maximum inside the row's own block.
+    """
+    rows = records.select("partition_id", "msg_offset", "sent_at",
+                          F.floor(F.col("msg_offset") / block).alias("_blk"))
+    per_block = rows.groupBy("partition_id", "_blk").agg(F.max("sent_at").alias("_bmax"))
+    before_block = Window.partitionBy("partition_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select("partition_id", "_blk", F.max("_bmax").over(before_block).alias("_prior_blocks"))
+    in_block = Window.partitionBy("partition_id", "_blk").orderBy("msg_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    running = rows.withColumn("_prior_rows", F.max("sent_at").over(in_block))
+    joined = running.join(carried, ["partition_id", "_blk"])
+    prior = F.greatest(F.col("_prior_blocks"), F.col("_prior_rows"))
+    late = joined.withColumn("latest_earlier_sent_at", prior).where(F.col("sent_at") < F.col("latest_earlier_sent_at"))
+    lateness = (F.unix_micros("latest_earlier_sent_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    return late.select("partition_id", "msg_offset", "sent_at", "latest_earlier_sent_at",
+                       lateness.alias("seconds_late"))
+
+
+def late_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_records(_records(spark, tables_dir))
+
+
 def test_split_messages(labeled: DataFrame, split: str = "test") -> tuple[DataFrame, DataFrame]:
     """(messages, rejected) for one split: a row whose label is not a finite number is rejected."""
     rows = labeled.where(F.col("split") == split).withColumn("_label", parse_finite("label"))

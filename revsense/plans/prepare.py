@@ -103,6 +103,22 @@ def raw_review_quality(raw: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
+def helpfulness_by_label(raw: DataFrame) -> DataFrame:
+    """Reader votes per sentiment label of complete reviews.
+
+    Only rows with votes whose helpful count does not exceed the vote count
+    count towards the ratio.
+    """
+    valid = (F.col("helpful_total") > 0) & (F.col("helpful_yes") <= F.col("helpful_total"))
+    agg = labelled_reviews(raw).groupBy("label").agg(
+        F.count(F.lit(1)).alias("rows"), _count_if(valid).alias("voted"),
+        F.sum(F.when(valid, F.col("helpful_yes"))).cast("long").alias("helpful_yes"),
+        F.sum(F.when(valid, F.col("helpful_total"))).cast("long").alias("helpful_total"))
+    return agg.select("label", "rows", "voted", "helpful_yes", "helpful_total",
+                      F.when(F.col("helpful_total") > 0, F.col("helpful_yes") / F.col("helpful_total"))
+                      .alias("helpful_ratio"))
+
+
 # --- cleaning ----------------------------------------------------------------------------
 
 def clean_review_text(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -221,6 +237,10 @@ def raw_review_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_review_quality(_raw(spark, tables_dir))
 
 
+def helpfulness_by_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return helpfulness_by_label(_raw(spark, tables_dir))
+
+
 def clean_review_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_review_text(_raw(spark, tables_dir), vocabulary_from_tables(spark, tables_dir))
 

@@ -314,6 +314,21 @@ def duplicate_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return duplicate_predictions(_store(spark, tables_dir))
 
 
+def reviewer_sentiment(store: DataFrame) -> DataFrame:
+    """Per reviewer: predictions per class, and how often the prediction contradicts the label."""
+    labelled = F.col("real_label").isin(list(CLASS_NAMES))
+    counts = store.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), *_class_counts(F.col("predicted_label")),
+        _count_if(labelled).alias("labelled"),
+        _count_if(labelled & (F.col("predicted_label") != F.col("real_label"))).alias("disagree"))
+    return counts.select("user_id", "rows", "positive", "neutral", "negative", "labelled", "disagree",
+                         _ratio(F.col("disagree"), F.col("labelled")).alias("disagree_share"))
+
+
+def reviewer_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_sentiment(_store(spark, tables_dir))
+
+
 # --- archive -------------------------------------------------------------------------------
 
 def archive_predictions_by_day_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -101,3 +101,17 @@ def test_publish_round_trip(spark, sf_small, tmp_path):
     again = read_records(spark, topic)
     assert again.count() == 2 * len(want)
     assert again.select("partition_id", "msg_offset").distinct().count() == again.count()
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_late_messages_match_oracle(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_oracle(messages.late_messages_job(spark, tables_dir), tables_dir, "late_messages")
+
+
+def test_late_messages_across_small_blocks(spark, odd_dir):
+    # Blocks of 7 offsets: the carried maximum must cross block borders.
+    records = spark.read.parquet(f"{odd_dir}/review_messages.parquet")
+    small = messages.late_records(records, block=7)
+    big = messages.late_records(records)
+    assert sorted(small.collect()) == sorted(big.collect())

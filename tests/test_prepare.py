@@ -126,3 +126,9 @@ def test_split_job_covers_every_row(spark, sf_medium):
     got = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
     assert got == _sizes(n)
     assert sorted(out.groupBy("review_id").count().collect()) == sorted(raw.groupBy("review_id").count().collect())
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_helpfulness_matches_oracle(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_oracle(prepare.helpfulness_by_label_job(spark, tables_dir), tables_dir, "helpfulness_by_label")

@@ -103,3 +103,9 @@ def test_archive_adds_new_days_without_rewriting_old(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "archive" / "day=2026-01-01").iterdir()) == old_files
     row = out.where("review_id = 'r2'").first()
     assert str(row.scored_at) == "2026-01-02 10:00:00.250000" and str(row.day) == "2026-01-02"
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_reviewer_sentiment_matches_oracle(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_oracle(reports.reviewer_sentiment_job(spark, tables_dir), tables_dir, "reviewer_sentiment")
