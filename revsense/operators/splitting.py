@@ -98,7 +98,7 @@ def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = SPLIT_SEED,
         "_b", "_start", F.col("_total"),
         F.when(end <= cut1, F.lit(TRAIN))
          .when((start >= cut1) & (end <= cut2), F.lit(VAL))
-         .when(start >= cut2, F.lit(TEST)).alias("_whole")).cache()
+         .when(start >= cut2, F.lit(TEST)).alias("_whole"))
 
     labelled = keyed.join(F.broadcast(buckets.where(F.col("_whole").isNotNull()).select("_b", "_whole")), "_b")
     whole = labelled.select(*cols, F.col("_whole").alias(split_col))
