@@ -6,9 +6,11 @@ per trigger by ``foreachBatch`` (see ``runner``):
 * totals and accuracy keep one row of state and write a one-row snapshot;
 * the latest-ten feed merges each trigger's newest rows with the previous
   snapshot, so its state is ten rows;
-* counts per day, product or outcome run in update mode and write only the
-  keys a trigger changed, to a changelog.  No watermark is set, so a row that
-  arrives late for an earlier day still counts in that day.
+* counts per day and per outcome (a few rows per day) write the whole
+  result per trigger; counts per product, whose key space grows with the
+  catalogue, run in update mode and write only the keys a trigger changed,
+  to a changelog.  No watermark is set, so a row that arrives late for an
+  earlier day still counts in that day.
 
 In live use the views refresh every 2 seconds (``runner.LIVE_REFRESH``); the
 ``*_job`` functions drain the current input with ``availableNow`` and return
@@ -24,7 +26,7 @@ from revsense.config import CLASS_NAMES, FEED_SIZE
 from revsense.functions.messages import decode_payload, outcome
 from revsense.functions.times import day_key, iso_local_time
 from revsense.plans.reports import PREDICTION_FIELDS
-from revsense.session import fresh_dir, join_path, path_exists
+from revsense.session import fresh_dir, join_path
 from revsense.sources import tables
 from revsense.sources.topic import Topic, read_record_stream, stream_path
 from revsense.streaming import runner
@@ -115,13 +117,8 @@ def latest_merger(snapshots: str, n: int = FEED_SIZE):
 
 
 def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, snapshots):
-        return None
-    log = spark.read.parquet(snapshots).where(F.col(runner.BATCH_COL) < batch_id)
-    last = log.agg(F.max(runner.BATCH_COL).alias("m")).first()["m"]
-    if last is None:
-        return None
-    return log.where(F.col(runner.BATCH_COL) == last)
+    last = runner.latest_batch_below(spark, snapshots, batch_id)
+    return None if last is None else runner.read_batch(spark, snapshots, last, LATEST_SCHEMA)
 
 
 def live_latest(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
@@ -137,13 +134,25 @@ def live_latest(spark: SparkSession, store_path: str, root: str, trigger: dict |
 
 # --- keyed counts -------------------------------------------------------------------------------
 
+def _snapshot_view(spark: SparkSession, counts: DataFrame, schema: str, root: str,
+                   trigger: dict | None) -> DataFrame:
+    """A keyed count with a small key space: the whole result is written per trigger."""
+    snapshots = join_path(root, "snapshots")
+    query = runner.start(counts, None, join_path(root, "checkpoint"), trigger, output_mode="complete",
+                         foreach_batch=runner.snapshot_writer(snapshots))
+    runner.run_to_end(query)
+    latest = runner.read_latest_snapshot(spark, snapshots, schema)
+    return latest if latest is not None else spark.createDataFrame([], schema)
+
+
 def _keyed_view(spark: SparkSession, counts: DataFrame, keys: list[str], value: str, schema: str,
                 root: str, trigger: dict | None) -> DataFrame:
-    changes = join_path(root, "changes")
+    """A keyed count with a large key space: each trigger writes only the keys it changed."""
+    log = join_path(root, "changelog")
     query = runner.start(counts, None, join_path(root, "checkpoint"), trigger, output_mode="update",
-                         foreach_batch=runner.snapshot_writer(changes))
+                         foreach_batch=runner.changelog_writer(log, keys, [value], schema))
     runner.run_to_end(query)
-    return runner.read_changelog(spark, changes, keys, [value], schema)
+    return runner.read_changelog(spark, log, keys, [value], schema)
 
 
 def live_daily_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
@@ -151,11 +160,12 @@ def live_daily_sentiment(spark: SparkSession, store_path: str, root: str, trigge
     stream = prediction_stream(spark, store_path, max_files_per_trigger)
     counts = stream.groupBy(day_key("scored_at").alias("date"), F.col("predicted_label").alias("label")).agg(
         F.count(F.lit(1)).alias("count"))
-    return _keyed_view(spark, counts, ["date", "label"], "count", DAILY_SCHEMA, root, trigger)
+    return _snapshot_view(spark, counts, DAILY_SCHEMA, root, trigger)
 
 
 def live_product_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counts per product and label; the view is a compacted changelog (see ``runner``)."""
     stream = prediction_stream(spark, store_path, max_files_per_trigger)
     counts = stream.groupBy("product_id", F.col("predicted_label").alias("label")).agg(
         F.count(F.lit(1)).alias("count"))
@@ -166,7 +176,7 @@ def live_reject_counts(spark: SparkSession, topic: Topic, root: str, trigger: di
     records = read_record_stream(spark, topic)
     counts = records.groupBy(outcome(decode_payload("payload").getField("reason")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("records"))
-    return _keyed_view(spark, counts, ["outcome"], "records", OUTCOME_SCHEMA, root, trigger)
+    return _snapshot_view(spark, counts, OUTCOME_SCHEMA, root, trigger)
 
 
 # --- jobs over the tables ------------------------------------------------------------------------

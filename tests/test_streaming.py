@@ -134,3 +134,32 @@ def test_snapshot_replay_overwrites_same_batch(spark, tmp_path):
     runner.write_batch(df, path, 0)
     runner.write_batch(df, path, 0)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_changelog_compaction_keeps_latest_values(spark, tmp_path, monkeypatch):
+    schema = "k string, v bigint"
+    path = str(tmp_path / "log")
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    write = runner.changelog_writer(path, ["k"], ["v"], schema, compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    got = {r.k: r.v for r in runner.read_changelog(spark, path, ["k"], ["v"], schema).collect()}
+    assert got == {"a": 3, "b": 5, "c": 1}
+    assert runner.batch_ids(spark, f"{path}/compacted") == [2, 4]
+    # Replaying a trigger rewrites its own folders and gives the same view.
+    write(spark.createDataFrame(batches[4], schema), 4)
+    again = {r.k: r.v for r in runner.read_changelog(spark, path, ["k"], ["v"], schema).collect()}
+    assert again == got
+
+
+def test_product_counts_with_many_triggers_and_compaction(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    store = spark.read.parquet(f"{odd_dir}/scored_reviews.parquet").drop("oid")
+    parts = _write_parts(store, str(tmp_path / "parts"), 5)
+    watched = str(tmp_path / "store")
+    _stage(spark, parts, watched, 0, 5)
+    got = live.live_product_sentiment(spark, f"{watched}/*", str(tmp_path / "p"), max_files_per_trigger=1)
+    assert runner.batch_ids(spark, str(tmp_path / "p" / "changelog" / "compacted")) == [2, 4]
+    want = store.groupBy("product_id", F.col("predicted_label").alias("label")).count()
+    assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
