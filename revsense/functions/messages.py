@@ -47,8 +47,11 @@ def decode_payload(payload: Column | str) -> Column:
     def bad(key: str) -> Column:
         return F.map_contains_key(as_map, key) & parse_finite(fields.getField(key)).isNull()
 
+    # Spark's parser stops after the closing brace; JSON allows only
+    # whitespace after it.
+    one_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
     reason = (F.when(raw.isNull(), F.lit(EMPTY))
-              .when(as_map.isNull(), F.lit(MALFORMED))
+              .when(as_map.isNull() | ~one_object, F.lit(MALFORMED))
               .when(bad("label"), F.lit(BAD_LABEL))
               .when(bad("Score"), F.lit(BAD_SCORE)))
     ok = reason.isNull()

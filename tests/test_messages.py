@@ -49,6 +49,8 @@ CASES = [
     ("oops", "malformed", None),
     ('{"Id": "1", "', "malformed", None),
     ("null", "malformed", None),
+    ('{"label": 1} trailing', "malformed", None),
+    (' {"label": 1}\n', None, ("", "", "", 0.0, 1.0, "")),
     (None, "empty", None),
     ('{"clean_text": null}', None, ("", "", "", 0.0, 0.0, "")),
     ('{"label": 1, "label": 0}', None, ("", "", "", 0.0, 0.0, "")),
