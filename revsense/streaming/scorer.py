@@ -6,10 +6,15 @@ the stream starts) and appended to a Parquet table partitioned by scoring
 day.  No state is kept between records, and messages arrive already cleaned,
 so nothing is cleaned again.
 
-Both outputs use Spark's file sink, whose commit log makes each trigger's
-output appear exactly once; the checkpoint keeps the read position, so a
-restarted scorer continues where it stopped without losing or repeating
-records.  Repeated messages at different offsets are scored and stored again.
+One streaming query reads and decodes the topic once per trigger; its
+``foreachBatch`` function writes the trigger's predictions and rejects.  The
+scoring time is stamped in the streaming plan, where it is the trigger's
+logged timestamp, so a trigger replayed after a failure reproduces the same
+rows; each trigger writes only its own ``batch_id`` folders (dynamic
+partition overwrite), so a replay replaces them instead of adding rows.  The
+checkpoint keeps the read position, so a restarted scorer continues where it
+stopped without losing or repeating records.  Repeated messages at different
+offsets are scored and stored again.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from revsense.functions.messages import DECODED_FIELDS, decode_payload
 from revsense.plans import messages as batch_messages
 from revsense.plans import training
 from revsense.plans.scoring import predict
-from revsense.session import fresh_dir, join_path
+from revsense.session import fresh_dir, join_path, path_exists
 from revsense.sources import tables
 from revsense.sources.topic import Topic, read_record_stream
 from revsense.streaming import runner
@@ -59,9 +64,9 @@ def decoded_stream(records: DataFrame) -> DataFrame:
     return records.withColumn("_m", decode_payload("payload"))
 
 
-def accepted_messages(decoded: DataFrame) -> DataFrame:
+def accepted_messages(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return decoded.where(F.col("_m.reason").isNull()).select(
-        "partition_id", "msg_offset", "sent_at", *[F.col(f"_m.{c}").alias(c) for c in DECODED_FIELDS])
+        "partition_id", "msg_offset", "sent_at", *[F.col(f"_m.{c}").alias(c) for c in DECODED_FIELDS], *extra)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
@@ -70,47 +75,83 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def prediction_records(accepted: DataFrame, model: PipelineModel) -> DataFrame:
-    """The stored record for each accepted message, stamped with its scoring time."""
+    """The stored record for each accepted message; ``scored_at`` must be present."""
     scored = predict(model, accepted, text_col="clean_text")
-    stamped = scored.withColumn("scored_at", F.current_timestamp())
-    return stamped.select(
+    return scored.select(
         "partition_id", "msg_offset", "review_id", "product_id", "user_id", "score",
         F.col("clean_text").alias("text"), label_name(F.col("label")).alias("real_label"),
         "predicted_label", "scored_at", F.to_date("scored_at").alias("day"))
 
 
+def _write_trigger(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...]) -> None:
+    (df.withColumn(runner.BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, runner.BATCH_COL).parquet(path))
+
+
+def scorer_writer(model: PipelineModel | None, paths: ScorerPaths):
+    """The ``foreachBatch`` function: predictions (or, without a model, the
+    decoded accepted messages) and rejects of one trigger."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accepted = accepted_messages(batch, extra=("_stamp",))
+            if model is not None:
+                out = prediction_records(accepted.withColumnRenamed("_stamp", "scored_at"), model)
+                _write_trigger(out, paths.predictions, batch_id, ("day",))
+            else:
+                _write_trigger(accepted.select(*ARCHIVE_COLUMNS), paths.predictions, batch_id, ())
+            _write_trigger(rejected_messages(batch), paths.rejects, batch_id, ())
+        finally:
+            batch.unpersist()
+    return write
+
+
+def _decoded_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+    # current_timestamp() in a streaming plan is the trigger's logged time.
+    records = read_record_stream(spark, topic).withColumn("_stamp", F.current_timestamp())
+    return decoded_stream(records)
+
+
 def start_scorer(spark: SparkSession, topic: Topic, model: PipelineModel, paths: ScorerPaths,
-                 trigger: dict | None = None) -> list:
-    """Start the two queries of the scorer: predictions and quarantined rejects."""
-    predictions = prediction_records(accepted_messages(decoded_stream(read_record_stream(spark, topic))), model)
-    rejects = rejected_messages(decoded_stream(read_record_stream(spark, topic)))
-    return [
-        runner.start(predictions, None, paths.checkpoint("predictions"), trigger,
-                     sink_path=paths.predictions, partition_by=("day",)),
-        runner.start(rejects, None, paths.checkpoint("rejects"), trigger, sink_path=paths.rejects),
-    ]
+                 trigger: dict | None = None):
+    """Start the scorer: one query writing predictions and quarantined rejects."""
+    return runner.start(_decoded_topic(spark, topic), None, paths.checkpoint("scorer"), trigger,
+                        foreach_batch=scorer_writer(model, paths))
 
 
 def score_topic(spark: SparkSession, topic: Topic, model: PipelineModel, paths: ScorerPaths) -> DataFrame:
     """Score everything on the topic now (``availableNow``) and return the prediction table."""
-    for query in start_scorer(spark, topic, model, paths):
-        runner.run_to_end(query)
+    runner.run_to_end(start_scorer(spark, topic, model, paths))
     return read_predictions(spark, paths)
 
 
+def _read_trigger_table(spark: SparkSession, path: str, columns: tuple[str, ...], schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*columns)
+
+
+PREDICTION_SCHEMA = ("partition_id int, msg_offset bigint, review_id string, product_id string, "
+                     "user_id string, score double, text string, real_label string, "
+                     "predicted_label string, scored_at timestamp")
+ARCHIVE_SCHEMA = ("partition_id int, msg_offset bigint, sent_at timestamp, review_id string, "
+                  "product_id string, user_id string, score double, label double, clean_text string")
+REJECT_SCHEMA = "partition_id int, msg_offset bigint, sent_at timestamp, payload string, reason string"
+
+
 def read_predictions(spark: SparkSession, paths: ScorerPaths) -> DataFrame:
-    return spark.read.parquet(paths.predictions).select(*PREDICTION_COLUMNS)
+    return _read_trigger_table(spark, paths.predictions, PREDICTION_COLUMNS, PREDICTION_SCHEMA)
+
+
+def read_rejects(spark: SparkSession, paths: ScorerPaths) -> DataFrame:
+    return _read_trigger_table(spark, paths.rejects, REJECT_COLUMNS, REJECT_SCHEMA)
 
 
-def archive_stream(spark: SparkSession, topic: Topic, paths: ScorerPaths, trigger: dict | None = None) -> list:
+def archive_stream(spark: SparkSession, topic: Topic, paths: ScorerPaths, trigger: dict | None = None):
     """Append every accepted message, decoded, to a table; quarantine the rest."""
-    decoded = decoded_stream(read_record_stream(spark, topic))
-    accepted = accepted_messages(decoded)
-    rejects = rejected_messages(decoded_stream(read_record_stream(spark, topic)))
-    return [
-        runner.start(accepted, None, paths.checkpoint("archive"), trigger, sink_path=paths.predictions),
-        runner.start(rejects, None, paths.checkpoint("rejects"), trigger, sink_path=paths.rejects),
-    ]
+    return runner.start(_decoded_topic(spark, topic), None, paths.checkpoint("archive"), trigger,
+                        foreach_batch=scorer_writer(None, paths))
 
 
 # --- jobs over the tables ----------------------------------------------------------------
@@ -130,9 +171,8 @@ def score_review_stream_job(spark: SparkSession, tables_dir: str, root: str | No
 def archive_review_messages_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Archive the accepted topic records through a stream and return the archive."""
     paths = ScorerPaths(root or fresh_dir(spark, "archive"))
-    for query in archive_stream(spark, _topic(spark, tables_dir), paths):
-        runner.run_to_end(query)
-    return spark.read.parquet(paths.predictions).select(*ARCHIVE_COLUMNS)
+    runner.run_to_end(archive_stream(spark, _topic(spark, tables_dir), paths))
+    return _read_trigger_table(spark, paths.predictions, ARCHIVE_COLUMNS, ARCHIVE_SCHEMA)
 
 
 def replay_test_split_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def test_scorer_restart_keeps_every_record_once(spark, odd_dir, tmp_path, model)
     assert 0 < first < accepted.count()
     assert stored.count() == accepted.count() == again.count()
     assert stored.select("partition_id", "msg_offset").distinct().count() == stored.count()
-    rejects = spark.read.parquet(paths.rejects)
+    rejects = scorer.read_rejects(spark, paths)
     assert rejects.count() + stored.count() == records.count()
     # Streamed predictions equal batch scoring of the same messages.
     batch = accepted.select("partition_id", "msg_offset", "clean_text")
@@ -163,3 +163,15 @@ def test_product_counts_with_many_triggers_and_compaction(spark, odd_dir, tmp_pa
     assert runner.batch_ids(spark, str(tmp_path / "p" / "changelog" / "compacted")) == [2, 4]
     want = store.groupBy("product_id", F.col("predicted_label").alias("label")).count()
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_replayed_scorer_trigger_replaces_its_output(spark, odd_dir, tmp_path, model):
+    records = spark.read.parquet(f"{odd_dir}/review_messages.parquet")
+    batch = scorer.decoded_stream(records.withColumn("_stamp", F.lit("2026-12-01 10:00:00").cast("timestamp")))
+    paths = scorer.ScorerPaths(str(tmp_path / "s"))
+    write = scorer.scorer_writer(model, paths)
+    write(batch, 0)
+    first = sorted(scorer.read_predictions(spark, paths).collect())
+    write(batch, 0)
+    assert sorted(scorer.read_predictions(spark, paths).collect()) == first
+    assert scorer.read_rejects(spark, paths).count() + len(first) == records.count()
