@@ -43,7 +43,7 @@ def _positions(df: DataFrame, order: list[Column], name: str = "position") -> Da
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def _newest_first(df: DataFrame) -> list[Column]:
+def _newest_first() -> list[Column]:
     return [F.col("_t").desc_nulls_last(), F.col("review_id").desc(), F.col("product_id").desc(),
             F.col("user_id").desc(), F.col("text").desc(), F.col("predicted_label").desc(),
             F.col("scored_at").desc()]
@@ -54,7 +54,7 @@ def _newest_first(df: DataFrame) -> list[Column]:
 def latest_predictions(store: DataFrame, n: int = FEED_SIZE) -> DataFrame:
     """The ``n`` most recently scored predictions, position 1 the newest."""
     timed = store.select(*PREDICTION_FIELDS, iso_local_time("scored_at").alias("_t"))
-    order = _newest_first(timed)
+    order = _newest_first()
     top = timed.orderBy(*order).limit(n)
     return _positions(top, order).select("position", *PREDICTION_FIELDS)
 

@@ -111,6 +111,7 @@ def save_and_reload_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     path = join_path(fresh_dir(spark, "models"), "best_model")
     fitted = run.pipeline()
     training.save_pipeline(fitted, path)
+    # Saving again must replace the earlier model rather than fail.
     training.save_pipeline(fitted, path)
     reloaded = training.load_pipeline(path)
     val = kept_rows(labeled.where(F.col("split") == "val")).select("review_id", "clean_text")
