@@ -1,6 +1,6 @@
 """Stop-word lists and the noun lexicon as in-expression constants.
 
-Both tables are small reference tables (a few hundred words; a full English
+Both are small lookup tables (a few hundred words; a full English
 noun lexicon is around 120,000).  They are fetched once, after a size check,
 and compiled into the cleaning expression as hash-set lookups, so cleaning a
 corpus of any size needs no join and no shuffle.  A table over the limit is

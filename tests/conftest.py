@@ -41,6 +41,11 @@ def sf_medium() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dir_large() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     odd = data_root() / "odd"

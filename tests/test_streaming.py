@@ -175,3 +175,18 @@ def test_replayed_scorer_trigger_replaces_its_output(spark, odd_dir, tmp_path, m
     write(batch, 0)
     assert sorted(scorer.read_predictions(spark, paths).collect()) == first
     assert scorer.read_rejects(spark, paths).count() + len(first) == records.count()
+
+
+def test_replayed_latest_trigger_gives_same_snapshot(spark, odd_dir, tmp_path):
+    store = spark.read.parquet(f"{odd_dir}/scored_reviews.parquet").drop("oid")
+    first, second = store.randomSplit([0.5, 0.5], seed=3)
+    snapshots = str(tmp_path / "snap")
+    merge = live.latest_merger(snapshots)
+    merge(first, 0)
+    merge(second, 1)
+    once = sorted(runner.read_latest_snapshot(spark, snapshots, live.LATEST_SCHEMA).collect())
+    merge(second, 1)
+    assert sorted(runner.read_latest_snapshot(spark, snapshots, live.LATEST_SCHEMA).collect()) == once
+    want = reports.latest_predictions(store)
+    assert_same_rows(runner.read_latest_snapshot(spark, snapshots, live.LATEST_SCHEMA), want.columns,
+                     [tuple(r) for r in want.collect()])

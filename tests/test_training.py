@@ -174,3 +174,9 @@ def test_retrain_from_raw_counts(spark, odd_dir, tmp_path):
     row = table["logistic_regression"]
     assert row.train_rows + row.val_rows == usable
     assert training.load_pipeline(f"{out}/best_model") is not None
+
+
+def test_logistic_regression_beats_majority_share(spark, data_dir_large):
+    row = training.train_logistic_job(spark, data_dir_large).first()
+    assert row.val_rows > 0 and row.train_rows > row.val_rows
+    assert row.accuracy > row.majority_share
