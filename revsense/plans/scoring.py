@@ -114,10 +114,11 @@ def save_and_reload_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     # Saving again must replace the earlier model rather than fail.
     training.save_pipeline(fitted, path)
     reloaded = training.load_pipeline(path)
-    val = kept_rows(labeled.where(F.col("split") == "val")).select("review_id", "clean_text")
-    a = fitted.transform(val).select("review_id", "clean_text", F.col("prediction").alias("a"))
-    b = reloaded.transform(val).select("review_id", "clean_text", F.col("prediction").alias("b"))
-    differ = a.join(b, ["review_id", "clean_text"]).where(F.col("a") != F.col("b")).limit(1).count()
+    val = kept_rows(labeled.where(F.col("split") == "val")).select("clean_text")
+    # Each row is scored by both models in one plan, so no join is needed.
+    first = fitted.transform(spread_for_cpu(val)).select("clean_text", F.col("prediction").alias("_first"))
+    both = reloaded.transform(first)
+    differ = both.where(F.col("_first") != F.col("prediction")).limit(1).count()
     stages = [(i, type(s).__name__, run.chosen.name, differ == 0) for i, s in enumerate(reloaded.stages)]
     return spark.createDataFrame(stages, "stage int, stage_type string, model string, same_predictions boolean")
 
