@@ -12,9 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def has_shuffle(df: DataFrame) -> bool:
+    """True when the physical plan holds an exchange (its partitions come from a shuffle)."""
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.nodeName() == "AdaptiveSparkPlan" or "Exchange" in plan.toString()
+
+
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cores when it has fewer partitions than cores."""
-    if df.isStreaming:
+    """Round-robin ``df`` over the cores when it has fewer partitions than cores.
+
+    Only a plan without a shuffle is inspected: its partition count is known
+    from planning alone (for a shuffled plan, asking would run the shuffle
+    early), and a shuffled plan already has the shuffle's parallelism.
+    """
+    if df.isStreaming or has_shuffle(df):
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

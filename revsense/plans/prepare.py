@@ -14,6 +14,7 @@ from revsense.config import REQUIRED_RAW_COLUMNS
 from revsense.functions.labels import is_missing, label_from_score
 from revsense.functions.text import WHITESPACE_CLASS, sanitize_for_csv
 from revsense.operators.cleaning import clean_corpus, lemma_table
+from revsense.operators.partitioning import spread_for_cpu
 from revsense.operators.splitting import approx_split, exact_split, split_sizes
 from revsense.operators.vocabulary import Vocabulary, vocabulary_from_tables
 from revsense.session import fresh_dir, join_path
@@ -173,7 +174,9 @@ def prepared_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
     a narrow transform applied afterwards.
     """
     kept = complete_reviews(raw).select("review_id", "product_id", "user_id", "score", "text")
-    split = exact_split(kept, ["review_id"])
+    # Spread before the split so that the rows it labels in place keep enough
+    # tasks for the cleaning that follows.
+    split = exact_split(spread_for_cpu(kept), ["review_id"])
     cleaned = clean_corpus(split, vocab)
     return cleaned.select(
         "review_id", "product_id", "user_id", "score",
