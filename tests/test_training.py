@@ -180,3 +180,9 @@ def test_logistic_regression_beats_majority_share(spark, data_dir_large):
     row = training.train_logistic_job(spark, data_dir_large).first()
     assert row.val_rows > 0 and row.train_rows > row.val_rows
     assert row.accuracy > row.majority_share
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_model_tokens_match_oracle(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_oracle(training.model_tokens_job(spark, tables_dir), tables_dir, "model_tokens")
