@@ -329,6 +329,25 @@ def reviewer_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviewer_sentiment(_store(spark, tables_dir))
 
 
+def product_label_drift(store: DataFrame) -> DataFrame:
+    """Per product and scoring week (starting Monday): predicted-positive share
+    against the positive share the star ratings imply (rating above 3)."""
+    day = F.to_date(day_key("scored_at"))
+    week = F.date_sub(F.next_day(day, "Mon"), 7)
+    counts = store.groupBy("product_id", F.date_format(week, "yyyy-MM-dd").alias("week")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(F.col("predicted_label") == F.lit("positive")).alias("predicted_positive"),
+        _count_if(F.col("score") > 3).alias("rated_positive"))
+    predicted = F.col("predicted_positive") / F.col("rows")
+    rated = F.col("rated_positive") / F.col("rows")
+    return counts.select("product_id", "week", "rows", "predicted_positive", "rated_positive",
+                         (predicted - rated).alias("drift"))
+
+
+def product_label_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_label_drift(_store(spark, tables_dir))
+
+
 # --- archive -------------------------------------------------------------------------------
 
 def archive_predictions_by_day_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -109,3 +109,9 @@ def test_archive_adds_new_days_without_rewriting_old(spark, tmp_path):
 def test_reviewer_sentiment_matches_oracle(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_matches_oracle(reports.reviewer_sentiment_job(spark, tables_dir), tables_dir, "reviewer_sentiment")
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_product_label_drift_matches_oracle(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_matches_oracle(reports.product_label_drift_job(spark, tables_dir), tables_dir, "product_label_drift")
