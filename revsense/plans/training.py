@@ -152,6 +152,8 @@ def naive_bayes_table(labeled: DataFrame, model_stop_words) -> DataFrame:
 
 @dataclass
 class Candidate:
+    """A fitted classifier and how many kept val rows it predicts correctly."""
+
     name: str
     model: object
     rows: int
@@ -164,6 +166,8 @@ class Candidate:
 
 @dataclass
 class TrainingRun:
+    """The fitted feature stages, the candidates and the class counts of one training."""
+
     featurizer: PipelineModel
     train_rows: int
     val_rows: int
@@ -185,10 +189,6 @@ class TrainingRun:
         return min(self.class_rows, key=lambda c: (-self.class_rows[c], c))
 
 
-def _class_counts(df: DataFrame) -> dict[float, int]:
-    return {r.label: r.rows for r in df.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
-
-
 def _correct(model, featurized: DataFrame) -> int:
     scored = model.transform(featurized)
     return scored.agg(F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("c")).first()["c"]
