@@ -213,6 +213,10 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
     idf_model = feat.idf_estimator().fit(train_tf)
     featurizer = PipelineModel(stages=list(term_model.stages) + [idf_model])
     train_features = idf_model.transform(train_tf).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialize the weighted features, then release the term counts: the
+    # iterative fit only reads the feature table.
+    train_features.count()
+    train_tf.unpersist()
     val_features = featurizer.transform(spread_for_cpu(val)).select("label", "features").persist(
         StorageLevel.MEMORY_AND_DISK)
     run = TrainingRun(featurizer, sum(train_classes.values()), sum(val_classes.values()),
@@ -223,7 +227,7 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
             model = estimator.fit(train_features)
             run.candidates[name] = Candidate(name, model, run.val_rows, _correct(model, val_features))
     finally:
-        for table in (train_tf, train_features, val_features):
+        for table in (train_features, val_features):
             table.unpersist()
     return run
 
