@@ -12,15 +12,20 @@ per trigger by ``foreachBatch`` (see ``runner``):
   to a changelog.  No watermark is set, so a row that arrives late for an
   earlier day still counts in that day.
 
-In live use the views refresh every 2 seconds (``runner.LIVE_REFRESH``); the
-``*_job`` functions drain the current input with ``availableNow`` and return
-the final view.
+For live use, ``start_*`` starts a view refreshing every 2 seconds
+(``runner.LIVE_REFRESH``) and returns the running query, and ``read_*``
+returns the view's current state.  ``live_*`` drains the input available now
+(``availableNow``) and returns the final view; the ``*_job`` functions do so
+for the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from revsense.config import CLASS_NAMES, FEED_SIZE
 from revsense.functions.messages import decode_payload, outcome
@@ -52,7 +57,19 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-# --- one-row views -------------------------------------------------------------------------
+def _checkpoint(root: str) -> str:
+    return join_path(root, "checkpoint")
+
+
+def _snapshots(root: str) -> str:
+    return join_path(root, "snapshots")
+
+
+def _changelog(root: str) -> str:
+    return join_path(root, "changelog")
+
+
+# --- aggregates ----------------------------------------------------------------------------
 
 def totals_aggregate(predictions: DataFrame) -> DataFrame:
     label = F.col("predicted_label")
@@ -68,26 +85,19 @@ def accuracy_aggregate(predictions: DataFrame) -> DataFrame:
                       F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"))
 
 
-def _one_row_view(spark: SparkSession, aggregate: DataFrame, root: str, schema: str,
-                  empty_row: tuple, trigger: dict | None) -> DataFrame:
-    snapshots = join_path(root, "snapshots")
-    query = runner.start(aggregate, None, join_path(root, "checkpoint"), trigger, output_mode="complete",
-                         foreach_batch=runner.snapshot_writer(snapshots))
-    runner.run_to_end(query)
-    latest = runner.read_latest_snapshot(spark, snapshots, schema)
-    return latest if latest is not None else spark.createDataFrame([empty_row], schema)
+def daily_counts(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy(day_key("scored_at").alias("date"), F.col("predicted_label").alias("label")).agg(
+        F.count(F.lit(1)).alias("count"))
 
 
-def live_totals(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = prediction_stream(spark, store_path, max_files_per_trigger)
-    return _one_row_view(spark, totals_aggregate(stream), root, TOTALS_SCHEMA, (0, 0, 0, 0), trigger)
+def product_counts(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy("product_id", F.col("predicted_label").alias("label")).agg(
+        F.count(F.lit(1)).alias("count"))
 
 
-def live_accuracy(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = prediction_stream(spark, store_path, max_files_per_trigger)
-    return _one_row_view(spark, accuracy_aggregate(stream), root, ACCURACY_SCHEMA, (0, 0, None), trigger)
+def outcome_counts(records: DataFrame) -> DataFrame:
+    return records.groupBy(outcome(decode_payload("payload").getField("reason")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("records"))
 
 
 # --- the latest-ten feed ---------------------------------------------------------------------
@@ -98,7 +108,7 @@ def _newest_first() -> list[Column]:
             F.col("scored_at").desc()]
 
 
-def latest_merger(snapshots: str, n: int = FEED_SIZE):
+def latest_merger(snapshots: str, n: int = FEED_SIZE) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges a trigger's rows into the newest-``n`` snapshot."""
     columns = [field.split()[0] for field in LATEST_SCHEMA.split(", ")]
 
@@ -121,62 +131,121 @@ def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> Da
     return None if last is None else runner.read_batch(spark, snapshots, last, LATEST_SCHEMA)
 
 
-def live_latest(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    snapshots = join_path(root, "snapshots")
+# --- starting views ----------------------------------------------------------------------------
+
+def _start_snapshots(aggregate: DataFrame, root: str, trigger: dict | None) -> StreamingQuery:
+    return runner.start(aggregate, None, _checkpoint(root), trigger or runner.LIVE_REFRESH,
+                        output_mode="complete", foreach_batch=runner.snapshot_writer(_snapshots(root)))
+
+
+def start_totals(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return _start_snapshots(totals_aggregate(prediction_stream(spark, store_path, max_files_per_trigger)),
+                            root, trigger)
+
+
+def start_accuracy(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return _start_snapshots(accuracy_aggregate(prediction_stream(spark, store_path, max_files_per_trigger)),
+                            root, trigger)
+
+
+def start_latest(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = prediction_stream(spark, store_path, max_files_per_trigger)
-    query = runner.start(stream, None, join_path(root, "checkpoint"), trigger,
-                         foreach_batch=latest_merger(snapshots))
-    runner.run_to_end(query)
-    latest = runner.read_latest_snapshot(spark, snapshots, LATEST_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    return runner.start(stream, None, _checkpoint(root), trigger or runner.LIVE_REFRESH,
+                        foreach_batch=latest_merger(_snapshots(root)))
+
+
+def start_daily_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return _start_snapshots(daily_counts(prediction_stream(spark, store_path, max_files_per_trigger)),
+                            root, trigger)
+
+
+def start_product_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    counts = product_counts(prediction_stream(spark, store_path, max_files_per_trigger))
+    writer = runner.changelog_writer(_changelog(root), ["product_id", "label"], ["count"], PRODUCT_SCHEMA)
+    return runner.start(counts, None, _checkpoint(root), trigger or runner.LIVE_REFRESH, output_mode="update",
+                        foreach_batch=writer)
+
 
+def start_reject_counts(spark: SparkSession, topic: Topic, root: str, trigger: dict | None = None) -> StreamingQuery:
+    return _start_snapshots(outcome_counts(read_record_stream(spark, topic)), root, trigger)
 
-# --- keyed counts -------------------------------------------------------------------------------
 
-def _snapshot_view(spark: SparkSession, counts: DataFrame, schema: str, root: str,
-                   trigger: dict | None) -> DataFrame:
-    """A keyed count with a small key space: the whole result is written per trigger."""
-    snapshots = join_path(root, "snapshots")
-    query = runner.start(counts, None, join_path(root, "checkpoint"), trigger, output_mode="complete",
-                         foreach_batch=runner.snapshot_writer(snapshots))
-    runner.run_to_end(query)
-    latest = runner.read_latest_snapshot(spark, snapshots, schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+# --- reading views -------------------------------------------------------------------------------
 
+def _read_snapshot(spark: SparkSession, root: str, schema: str, empty: list) -> DataFrame:
+    latest = runner.read_latest_snapshot(spark, _snapshots(root), schema)
+    return latest if latest is not None else spark.createDataFrame(empty, schema)
 
-def _keyed_view(spark: SparkSession, counts: DataFrame, keys: list[str], value: str, schema: str,
-                root: str, trigger: dict | None) -> DataFrame:
-    """A keyed count with a large key space: each trigger writes only the keys it changed."""
-    log = join_path(root, "changelog")
-    query = runner.start(counts, None, join_path(root, "checkpoint"), trigger, output_mode="update",
-                         foreach_batch=runner.changelog_writer(log, keys, [value], schema))
-    runner.run_to_end(query)
-    return runner.read_changelog(spark, log, keys, [value], schema)
+
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Current totals; zeros before any row has arrived."""
+    return _read_snapshot(spark, root, TOTALS_SCHEMA, [(0, 0, 0, 0)])
+
+
+def read_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return _read_snapshot(spark, root, ACCURACY_SCHEMA, [(0, 0, None)])
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    return _read_snapshot(spark, root, LATEST_SCHEMA, [])
+
+
+def read_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return _read_snapshot(spark, root, DAILY_SCHEMA, [])
+
+
+def read_product_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return runner.read_changelog(spark, _changelog(root), ["product_id", "label"], ["count"], PRODUCT_SCHEMA)
+
+
+def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _read_snapshot(spark, root, OUTCOME_SCHEMA, [])
+
+
+# --- draining the available input ------------------------------------------------------------------
+
+def live_totals(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    runner.run_to_end(start_totals(spark, store_path, root, trigger or runner.AVAILABLE_NOW, max_files_per_trigger))
+    return read_totals(spark, root)
+
+
+def live_accuracy(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    runner.run_to_end(start_accuracy(spark, store_path, root, trigger or runner.AVAILABLE_NOW,
+                                     max_files_per_trigger))
+    return read_accuracy(spark, root)
+
+
+def live_latest(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    runner.run_to_end(start_latest(spark, store_path, root, trigger or runner.AVAILABLE_NOW, max_files_per_trigger))
+    return read_latest(spark, root)
 
 
 def live_daily_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = prediction_stream(spark, store_path, max_files_per_trigger)
-    counts = stream.groupBy(day_key("scored_at").alias("date"), F.col("predicted_label").alias("label")).agg(
-        F.count(F.lit(1)).alias("count"))
-    return _snapshot_view(spark, counts, DAILY_SCHEMA, root, trigger)
+    runner.run_to_end(start_daily_sentiment(spark, store_path, root, trigger or runner.AVAILABLE_NOW,
+                                            max_files_per_trigger))
+    return read_daily_sentiment(spark, root)
 
 
 def live_product_sentiment(spark: SparkSession, store_path: str, root: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Counts per product and label; the view is a compacted changelog (see ``runner``)."""
-    stream = prediction_stream(spark, store_path, max_files_per_trigger)
-    counts = stream.groupBy("product_id", F.col("predicted_label").alias("label")).agg(
-        F.count(F.lit(1)).alias("count"))
-    return _keyed_view(spark, counts, ["product_id", "label"], "count", PRODUCT_SCHEMA, root, trigger)
+    runner.run_to_end(start_product_sentiment(spark, store_path, root, trigger or runner.AVAILABLE_NOW,
+                                              max_files_per_trigger))
+    return read_product_sentiment(spark, root)
 
 
 def live_reject_counts(spark: SparkSession, topic: Topic, root: str, trigger: dict | None = None) -> DataFrame:
-    records = read_record_stream(spark, topic)
-    counts = records.groupBy(outcome(decode_payload("payload").getField("reason")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("records"))
-    return _snapshot_view(spark, counts, OUTCOME_SCHEMA, root, trigger)
+    runner.run_to_end(start_reject_counts(spark, topic, root, trigger or runner.AVAILABLE_NOW))
+    return read_reject_counts(spark, root)
 
 
 # --- jobs over the tables ------------------------------------------------------------------------

@@ -190,3 +190,24 @@ def test_replayed_latest_trigger_gives_same_snapshot(spark, odd_dir, tmp_path):
     want = reports.latest_predictions(store)
     assert_same_rows(runner.read_latest_snapshot(spark, snapshots, live.LATEST_SCHEMA), want.columns,
                      [tuple(r) for r in want.collect()])
+
+
+def test_live_mode_refreshes_while_running(spark, odd_dir, tmp_path):
+    store = spark.read.parquet(f"{odd_dir}/scored_reviews.parquet").drop("oid")
+    parts = _write_parts(store, str(tmp_path / "parts"), 2)
+    watched = str(tmp_path / "store")
+    root = str(tmp_path / "totals")
+    assert live.read_totals(spark, root).first().total == 0
+    _stage(spark, parts, watched, 0, 1)
+    query = live.start_totals(spark, f"{watched}/*", root)
+    try:
+        query.processAllAvailable()
+        first = live.read_totals(spark, root).first().total
+        _stage(spark, parts, watched, 1, 2)
+        query.processAllAvailable()
+        final = live.read_totals(spark, root).first()
+    finally:
+        query.stop()
+    assert 0 < first < final.total == store.count()
+    want = reports.sentiment_totals(store).first()
+    assert tuple(final) == tuple(want)
