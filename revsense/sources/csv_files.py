@@ -60,16 +60,21 @@ def write_splits_csv(df: DataFrame, path: str, quote_all: bool = False,
     df.write.mode("overwrite").partitionBy(split_col).options(**options).csv(path)
 
 
-def read_splits_csv(spark: SparkSession, path: str, schema: str,
+def read_splits_csv(spark: SparkSession, path: str, schema: str | None,
                     columns: Sequence[str] | None = None) -> DataFrame:
-    """Read split folders written by ``write_splits_csv`` with a declared schema.
-
-    The split column comes back from the folder names.  An empty field
-    written quoted (``""``) reads back as '', an unquoted empty one as null:
-    the parser reports unquoted empties as ``nullValue``, so it is set to a
-    control character that the writer never produces.
+    """Read split folders written by ``write_splits_csv``.
+
+    With a declared ``schema`` (the default way) the header is checked against
+    it; with ``schema=None`` the types are inferred, which costs an extra pass
+    over the files.  The split column comes back from the folder names.  An
+    empty field written quoted (``""``) reads back as '', an unquoted empty
+    one as null: the parser reports unquoted empties as ``nullValue``, so it
+    is set to a control character that the writer never produces.
     """
-    df = (spark.read.options(**_READ_OPTIONS).option("enforceSchema", "false")
-          .option("nullValue", _NULL_MARK).option("emptyValue", "")
-          .schema(schema).csv(path))
+    reader = (spark.read.options(**_READ_OPTIONS).option("nullValue", _NULL_MARK).option("emptyValue", ""))
+    if schema is None:
+        reader = reader.option("inferSchema", "true")
+    else:
+        reader = reader.option("enforceSchema", "false").schema(schema)
+    df = reader.csv(path)
     return df.select(*columns) if columns else df

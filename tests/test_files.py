@@ -71,3 +71,15 @@ def test_sanitized_export_round_trip(spark, tmp_path):
     assert got == [(1, "P1", "U  1", 5, 2.0, "", "train"),
                    (2, "P2", "U2", 1, 0.0, "tea x line", "val"),
                    (3, "P3", "U3", 3, 1.0, "tea", "test")]
+
+
+def test_split_files_read_with_inferred_types(spark, tmp_path):
+    rows = [(1, "P1", "U1", 5, 2.0, "tea", "train"), (2, "P2", "U2", 1, 0.0, "bad tea", "test")]
+    prepared = spark.createDataFrame(rows, prepare.PREPARED_SCHEMA)
+    path = str(tmp_path / "splits")
+    csv_files.write_splits_csv(prepared, path, quote_all=True)
+    back = csv_files.read_splits_csv(spark, path, None, prepare.PREPARED_COLUMNS)
+    types = dict(back.dtypes)
+    assert types["review_id"] in ("int", "bigint") and types["label"] == "double"
+    assert sorted((r.review_id, r.clean_text, r.split) for r in back.collect()) == [
+        (1, "tea", "train"), (2, "bad tea", "test")]
