@@ -3,9 +3,10 @@
 A message is a UTF-8 JSON object with the keys ``Id``, ``ProductId``,
 ``UserId`` (strings), ``Score``, ``label`` (numbers) and ``clean_text``.
 
-Decoding reads the payload twice, both natively: as a map (null unless the
-payload is a JSON object, which also tells a missing key from a null value)
-and as a struct of strings (last key wins, numbers keep their JSON text).
+Decoding parses the payload once, natively, into a map of key to raw value
+text: null unless the payload is one JSON object, a present key with a null
+value for a JSON null, numbers as their JSON text, and the last value when a
+key repeats.
 A record is rejected with the first reason that applies:
 
 * ``empty``      the payload is null
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from revsense.functions.labels import parse_finite
 
 PAYLOAD_FIELDS = ("Id", "ProductId", "UserId", "Score", "label", "clean_text")
-_PAYLOAD_STRUCT = ", ".join(f"`{name}` STRING" for name in PAYLOAD_FIELDS)
 
 EMPTY, MALFORMED, BAD_LABEL, BAD_SCORE = "empty", "malformed", "bad_label", "bad_score"
 ACCEPTED = "accepted"
@@ -38,29 +38,52 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_payload(payload: Column | str) -> Column:
-    """A struct: reason (null when accepted) and the six decoded fields."""
-    raw = _col(payload)
-    as_map = F.from_json(raw, "map<string,string>")
-    fields = F.from_json(raw, _PAYLOAD_STRUCT)
-
-    def bad(key: str) -> Column:
-        return F.map_contains_key(as_map, key) & parse_finite(fields.getField(key)).isNull()
+def parsed_payload(payload: Column | str) -> Column:
+    """The payload as a map of key to raw value text; null unless a JSON object.
 
+    Numbers keep their JSON text, nested values their JSON, and a JSON null
+    is a present key with a null value.
+    """
+    raw = _col(payload)
     # Spark's parser stops after the closing brace; JSON allows only
     # whitespace after it.
     one_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
+    return F.when(one_object, F.from_json(raw, "map<string,string>"))
+
+
+def _key_is(key: str):
+    return lambda entry: entry["key"] == F.lit(key)
+
+
+def payload_values(parsed: Column) -> Column:
+    """Per message key: whether it is present and its last value (last key wins)."""
+    entries = F.map_entries(parsed)
+    fields = [parsed.isNotNull().alias("is_object")]
+    for key in PAYLOAD_FIELDS:
+        matches = F.filter(entries, _key_is(key))
+        fields.append((F.size(matches) > 0).alias(f"has_{key}"))
+        fields.append(F.try_element_at(matches, F.lit(-1)).getField("value").alias(key))
+    return F.struct(*fields)
+
+
+def decode_values(payload: Column | str, values: Column) -> Column:
+    """The decoded struct from the payload and its ``payload_values``."""
+    raw = _col(payload)
+
+    def bad(key: str) -> Column:
+        return values.getField(f"has_{key}") & parse_finite(values.getField(key)).isNull()
+
     reason = (F.when(raw.isNull(), F.lit(EMPTY))
-              .when(as_map.isNull() | ~one_object, F.lit(MALFORMED))
+              .when(~values.getField("is_object"), F.lit(MALFORMED))
               .when(bad("label"), F.lit(BAD_LABEL))
               .when(bad("Score"), F.lit(BAD_SCORE)))
     ok = reason.isNull()
 
     def text(key: str) -> Column:
-        return F.when(ok, F.coalesce(fields.getField(key), F.lit("")))
+        return F.when(ok, F.coalesce(values.getField(key), F.lit("")))
 
     def number(key: str) -> Column:
-        return F.when(ok, F.coalesce(parse_finite(fields.getField(key)), F.lit(0.0)))
+        return F.when(ok, F.coalesce(parse_finite(values.getField(key)), F.lit(0.0)))
 
     return F.struct(
         reason.alias("reason"),
@@ -72,6 +95,21 @@ def decode_payload(payload: Column | str) -> Column:
         text("clean_text").alias("clean_text"))
 
 
+def decode_payload(payload: Column | str) -> Column:
+    """A struct: reason (null when accepted) and the six decoded fields."""
+    return decode_values(payload, payload_values(parsed_payload(payload)))
+
+
+def decode_column(df, payload_col: str = "payload", out_col: str = "_m"):
+    """Add the decoded struct, parsing each payload once.
+
+    The parse and the per-key values are separate projections so that the
+    JSON parser runs once per record however many fields read from it.
+    """
+    parsed = df.withColumn("_values", payload_values(parsed_payload(payload_col)))
+    return parsed.withColumn(out_col, decode_values(F.col(payload_col), F.col("_values"))).drop("_values")
+
+
 def outcome(reason: Column | str) -> Column:
     """'accepted' for a null reason, else the reason."""
     return F.coalesce(_col(reason), F.lit(ACCEPTED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import parse_finite
-from revsense.functions.messages import DECODED_FIELDS, decode_payload, encode_message, outcome
+from revsense.functions.messages import DECODED_FIELDS, decode_column, encode_message, outcome
 from revsense.operators.partitioning import spread_for_cpu
 from revsense.session import fresh_dir, join_path
 from revsense.sources import tables
@@ -15,7 +15,7 @@ from revsense.sources.topic import Topic, publish, read_records
 
 def decode_records(records: DataFrame, keep=("partition_id", "msg_offset")) -> DataFrame:
     """Every record with accepted, reason and the decoded fields (null when rejected)."""
-    decoded = spread_for_cpu(records).select(*keep, decode_payload("payload").alias("_m"))
+    decoded = decode_column(spread_for_cpu(records).select(*keep, "payload"))
     return decoded.select(
         *keep, F.col("_m.reason").isNull().alias("accepted"), F.col("_m.reason").alias("reason"),
         *[F.col(f"_m.{name}").alias(name) for name in DECODED_FIELDS])
@@ -23,14 +23,15 @@ def decode_records(records: DataFrame, keep=("partition_id", "msg_offset")) -> D
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records the scorer cannot use, with payload and reason."""
-    reason = decode_payload("payload").getField("reason")
-    return records.select("partition_id", "msg_offset", "sent_at", "payload", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    decoded = decode_column(records.select("partition_id", "msg_offset", "sent_at", "payload"))
+    return decoded.select("partition_id", "msg_offset", "sent_at", "payload",
+                          F.col("_m.reason").alias("reason")).where(F.col("reason").isNotNull())
 
 
 def reject_counts(records: DataFrame) -> DataFrame:
     """Records per outcome: 'accepted' or the reject reason."""
-    return (records.select(outcome(decode_payload("payload").getField("reason")).alias("outcome"))
+    decoded = decode_column(records.select("payload"))
+    return (decoded.select(outcome(F.col("_m.reason")).alias("outcome"))
             .groupBy("outcome").agg(F.count(F.lit(1)).alias("records")))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revsense.config import CLASS_NAMES, FEED_SIZE
-from revsense.functions.messages import decode_payload, outcome
+from revsense.functions.messages import decode_column, outcome
 from revsense.functions.times import day_key, iso_local_time
 from revsense.plans.reports import PREDICTION_FIELDS
 from revsense.session import fresh_dir, join_path
@@ -96,8 +96,8 @@ def product_counts(predictions: DataFrame) -> DataFrame:
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:
-    return records.groupBy(outcome(decode_payload("payload").getField("reason")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("records"))
+    decoded = decode_column(records.select("payload"))
+    return decoded.groupBy(outcome(F.col("_m.reason")).alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
 
 
 # --- the latest-ten feed ---------------------------------------------------------------------

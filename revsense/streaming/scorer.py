@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import label_name
-from revsense.functions.messages import DECODED_FIELDS, decode_payload
+from revsense.functions.messages import DECODED_FIELDS, decode_column
 from revsense.plans import messages as batch_messages
 from revsense.plans import training
 from revsense.plans.scoring import predict
@@ -61,7 +61,7 @@ class ScorerPaths:
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Records with the decoded message struct ``_m``."""
-    return records.withColumn("_m", decode_payload("payload"))
+    return decode_column(records)
 
 
 def accepted_messages(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
