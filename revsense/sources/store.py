@@ -25,10 +25,19 @@ def typed_predictions(store: DataFrame) -> DataFrame:
                         "predicted_label", ts.alias("scored_at"), F.to_date(ts).alias("day"))
 
 
-def archived_days(spark: SparkSession, path: str) -> DataFrame | None:
+def archived_days(spark: SparkSession, path: str) -> list[str]:
+    """Days present in the archive, from its folder names (no data is read)."""
     if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select(F.col("day").cast("date").alias("day")).distinct()
+        return []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("day=") and name != "day=__HIVE_DEFAULT_PARTITION__":
+            days.append(name[len("day="):])
+    return sorted(days)
 
 
 def archive_by_day(store: DataFrame, path: str) -> DataFrame:
@@ -40,10 +49,9 @@ def archive_by_day(store: DataFrame, path: str) -> DataFrame:
     """
     spark = store.sparkSession
     typed = typed_predictions(store)
-    if path_exists(spark, path):
-        newest = spark.read.parquet(path).agg(F.max(F.col("day").cast("date")).alias("m")).first()["m"]
-        if newest is not None:
-            typed = typed.where(F.col("day") >= F.lit(newest))
+    days = archived_days(spark, path)
+    if days:
+        typed = typed.where(F.col("day") >= F.lit(days[-1]).cast("date"))
     (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return read_archive(spark, path)
