@@ -80,9 +80,13 @@ def feed_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- counts ----------------------------------------------------------------------
 
 def daily_sentiment(store: DataFrame) -> DataFrame:
-    """Predictions per scoring day and predicted label; absent pairs have no row."""
+    """Predictions per scoring day and predicted label, by date; absent pairs have no row.
+
+    The result has a few rows per day, so sorting it after the aggregation
+    is cheap.
+    """
     return (store.groupBy(day_key("scored_at").alias("date"), F.col("predicted_label").alias("label"))
-            .agg(F.count(F.lit(1)).alias("count")))
+            .agg(F.count(F.lit(1)).alias("count")).orderBy("date", "label"))
 
 
 def daily_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +118,9 @@ def sentiment_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sentiment_pivot(store: DataFrame) -> DataFrame:
-    """One row per scoring day with the three class counts side by side."""
-    return store.groupBy(day_key("scored_at").alias("date")).agg(*_class_counts(F.col("predicted_label")))
+    """One row per scoring day, by date, with the three class counts side by side."""
+    return (store.groupBy(day_key("scored_at").alias("date")).agg(*_class_counts(F.col("predicted_label")))
+            .orderBy("date"))
 
 
 def daily_sentiment_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +128,8 @@ def daily_sentiment_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distinct_days(store: DataFrame) -> DataFrame:
-    """The scoring days that have predictions."""
-    return store.select(day_key("scored_at").alias("date")).distinct()
+    """The scoring days that have predictions, in order."""
+    return store.select(day_key("scored_at").alias("date")).distinct().orderBy("date")
 
 
 def distinct_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:

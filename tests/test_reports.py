@@ -115,3 +115,9 @@ def test_reviewer_sentiment_matches_oracle(spark, request, folder):
 def test_product_label_drift_matches_oracle(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_matches_oracle(reports.product_label_drift_job(spark, tables_dir), tables_dir, "product_label_drift")
+
+
+def test_daily_reports_come_by_date(spark, sf_small):
+    for job in (reports.daily_sentiment_job, reports.daily_sentiment_pivot_job, reports.distinct_days_job):
+        dates = [r.date for r in job(spark, sf_small).collect()]
+        assert dates == sorted(dates)
