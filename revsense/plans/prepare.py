@@ -69,7 +69,8 @@ def label_distribution(raw: DataFrame) -> DataFrame:
     """Complete reviews per label, position 1 the most frequent (ties by label)."""
     counts = labelled_reviews(raw).groupBy("label").agg(F.count(F.lit(1)).alias("count"))
     order = Window.orderBy(F.col("count").desc(), F.col("label").asc())
-    return counts.select(F.row_number().over(order).cast("int").alias("position"), "label", "count")
+    return counts.select(F.row_number().over(order).cast("int").alias("position"), "label", "count").orderBy(
+        "position")
 
 
 def score_distribution(raw: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def cleaning_preview(raw: DataFrame, vocab: Vocabulary, n: int = 3) -> DataFrame
     rows = kept.where(F.col("review_id").isin(first_ids)).select("review_id", "text").distinct()
     order = Window.orderBy("review_id", "text")
     numbered = rows.select(F.row_number().over(order).cast("int").alias("position"), "review_id", "text")
-    return clean_corpus(numbered.where(F.col("position") <= n), vocab)
+    return clean_corpus(numbered.where(F.col("position") <= n), vocab).orderBy("position")
 
 
 def build_lemma_table(raw: DataFrame, vocab: Vocabulary) -> DataFrame:

@@ -56,7 +56,7 @@ def latest_predictions(store: DataFrame, n: int = FEED_SIZE) -> DataFrame:
     timed = store.select(*PREDICTION_FIELDS, iso_local_time("scored_at").alias("_t"))
     order = _newest_first()
     top = timed.orderBy(*order).limit(n)
-    return _positions(top, order).select("position", *PREDICTION_FIELDS)
+    return _positions(top, order).select("position", *PREDICTION_FIELDS).orderBy("position")
 
 
 def latest_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def feed_cards(store: DataFrame, n: int = FEED_SIZE) -> DataFrame:
         "position", "product_id",
         F.upper("predicted_label").alias("badge"),
         text_preview("text").alias("preview"),
-        "scored_at")
+        "scored_at").orderBy("position")
 
 
 def feed_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def top_negative_products(store: DataFrame, n: int = 10) -> DataFrame:
               .where(F.col("negative") > 0))
     order = [F.col("negative").desc(), F.col("product_id").asc()]
     top = counts.orderBy(*order).limit(n)
-    return _positions(top, order, "rank").select("rank", "product_id", "negative", "total")
+    return _positions(top, order, "rank").select("rank", "product_id", "negative", "total").orderBy("rank")
 
 
 def top_negative_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def top_terms_by_label(labeled: DataFrame, n: int = 20) -> DataFrame:
     counts = words.where(F.col("word") != "").groupBy("label", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     order = Window.partitionBy("label").orderBy(F.col("occurrences").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= n).select("label", "rank", "word", "occurrences")
+    return ranked.where(F.col("rank") <= n).select("label", "rank", "word", "occurrences").orderBy("label", "rank")
 
 
 # --- features as tables ----------------------------------------------------------------
