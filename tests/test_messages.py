@@ -32,7 +32,7 @@ def test_rejects_table_matches_oracle(spark, odd_dir, tmp_path):
 
 RECORDS = "partition_id int, msg_offset bigint, sent_at timestamp, payload string"
 
-# Hand-written payloads covering each decoding rule.
+# Payloads made up for the test, one or more per decoding rule.
 CASES = [
     ('{"Id": "1", "ProductId": "P", "UserId": "U", "Score": 5.0, "label": 2.0, "clean_text": "tea"}',
      None, ("1", "P", "U", 5.0, 2.0, "tea")),
