@@ -2,8 +2,9 @@
 
 Jobs that write intermediate tables, models or streaming checkpoints put them
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
-shared storage visible to every executor.  Nothing is written to a
-machine-local temporary folder.
+shared storage visible to every executor.  Only a local-mode session, where
+the one machine is the whole cluster, falls back to a temporary folder when
+the setting is absent.
 """
 
 from __future__ import annotations
