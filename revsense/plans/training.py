@@ -10,6 +10,7 @@ regression on ties) is saved as a five-stage ``PipelineModel``.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -221,11 +222,17 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
         StorageLevel.MEMORY_AND_DISK)
     run = TrainingRun(featurizer, sum(train_classes.values()), sum(val_classes.values()),
                       train_classes, val_classes)
+    def fit_one(name: str) -> Candidate:
+        estimator = logistic_regression() if name == LOGISTIC else naive_bayes()
+        model = estimator.fit(train_features)
+        return Candidate(name, model, run.val_rows, _correct(model, val_features))
+
     try:
-        for name in which:
-            estimator = logistic_regression() if name == LOGISTIC else naive_bayes()
-            model = estimator.fit(train_features)
-            run.candidates[name] = Candidate(name, model, run.val_rows, _correct(model, val_features))
+        # The candidates are fitted concurrently: naive Bayes is one pass, and
+        # runs while logistic regression's driver-side steps leave executors idle.
+        with ThreadPoolExecutor(max_workers=len(which)) as pool:
+            for name, candidate in zip(which, pool.map(fit_one, which)):
+                run.candidates[name] = candidate
     finally:
         for table in (train_features, val_features):
             table.unpersist()
