@@ -132,3 +132,11 @@ def test_split_job_covers_every_row(spark, sf_medium):
 def test_helpfulness_matches_oracle(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_matches_oracle(prepare.helpfulness_by_label_job(spark, tables_dir), tables_dir, "helpfulness_by_label")
+
+
+def test_seed_changes_membership_not_sizes(spark):
+    df = spark.range(2000).withColumnRenamed("id", "review_id")
+    a = {r.review_id: r.split for r in splitting.exact_split(df, ["review_id"], seed=42).collect()}
+    b = {r.review_id: r.split for r in splitting.exact_split(df, ["review_id"], seed=7).collect()}
+    assert sorted(a.values()) == sorted(b.values())
+    assert sum(a[k] != b[k] for k in a) > 100
