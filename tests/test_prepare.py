@@ -140,3 +140,14 @@ def test_seed_changes_membership_not_sizes(spark):
     b = {r.review_id: r.split for r in splitting.exact_split(df, ["review_id"], seed=7).collect()}
     assert sorted(a.values()) == sorted(b.values())
     assert sum(a[k] != b[k] for k in a) > 100
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_approx_split_job_within_tolerance(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    out = prepare.approx_split_train_val_test_job(spark, tables_dir)
+    sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    n = spark.read.parquet(f"{tables_dir}/food_reviews.parquet").count()
+    assert sum(sizes.values()) == n
+    for name, p in (("train", 0.8), ("val", 0.1), ("test", 0.1)):
+        assert abs(sizes.get(name, 0) - p * n) <= 4 * math.sqrt(n * p * (1 - p))
