@@ -216,7 +216,7 @@ def daily_label_mix(store: DataFrame) -> DataFrame:
     per_day = store.groupBy(day_key("scored_at").alias("date")).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(name).alias("label"), F.col(f"real_{name}").alias("real"),
                               F.col(f"predicted_{name}").alias("predicted")) for name in CLASS_NAMES])
-    return per_day.select("date", F.inline(rows))
+    return per_day.select("date", F.inline(rows)).orderBy("date", "label")
 
 
 def daily_label_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +246,8 @@ def daily_accuracy(store: DataFrame) -> DataFrame:
     agg = _labelled(store).groupBy(day_key("scored_at").alias("date")).agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("predicted_label") == F.col("real_label")).alias("correct"))
-    return agg.select("date", "rows", "correct", _ratio(F.col("correct"), F.col("rows")).alias("accuracy"))
+    return agg.select("date", "rows", "correct",
+                      _ratio(F.col("correct"), F.col("rows")).alias("accuracy")).orderBy("date")
 
 
 def daily_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
