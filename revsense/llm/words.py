@@ -54,18 +54,19 @@ class TextSlice:
     ends: np.ndarray
     first: np.ndarray     # index of each text's first word, and the number of words
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
-        out = np.empty(len(self.starts), np.uint64)
+    def hashes(self, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of the bytes of each word, or of other parts that follow each other."""
+        starts, ends = (self.starts, self.ends) if starts is None else (starts, ends)
+        out = np.empty(len(starts), np.uint64)
         i = 0
         while i < len(out):
-            low = self.starts[i]
-            j = max(i + 1, int(np.searchsorted(self.ends, low + SLICE_BYTES, "right")))
-            high = self.ends[j - 1]
+            low = starts[i]
+            j = max(i + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
+            high = ends[j - 1]
             power, inverse = _power_tables(int(high - low) + 1)
             total = np.zeros(high - low + 1, np.uint64)
             np.cumsum(BYTE_CODES[self.data[low:high]] * power[:high - low], out=total[1:])
-            start, end = self.starts[i:j] - low, self.ends[i:j] - low
+            start, end = starts[i:j] - low, ends[i:j] - low
             out[i:j] = mix((total[end] - total[start]) * inverse[start])
             i = j
         return out
