@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.words import STEP, TextSlice, mix, run_hashes, slices
-from revsense.llm.work import Stored, stored
+from revsense.llm.work import Stored, extended, stored, whole_rows
 from revsense.sources.tables import read_table
 
 SPAN = 35        # words of an edge
@@ -160,9 +160,17 @@ def remove_repeats(docs: DataFrame, keep: list[str], digest: bool = False) -> Da
     """
     doc = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.select(doc.alias("doc"), "text").where("text is not null"))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
     return (docs.withColumn("doc", doc).join(spans, "doc", "left").select(*keep, "text", "spans")
-            .mapInArrow(_removal(digest), f"{fields}n_words long, n_removed long, kept string"))
+            .mapInArrow(_removal(digest), extended(docs.select(*keep), "n_words long, n_removed long, kept string")))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with what is left of their texts; those without a word left go."""
+    left = remove_repeats(whole_rows(docs), ["document"]).where("n_removed < n_words or n_words = 0")
+    text = F.coalesce("kept", "document.text")
+    changed = {"text": text, "n_chars": F.when(F.col("kept").isNotNull(), F.length(text)).otherwise(F.col("document.n_chars"))}
+    return left.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("document")[c].alias(c)
+                         for c in docs.columns])
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

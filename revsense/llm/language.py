@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.words import STEP, TextSlice, mix, slices
+from revsense.llm.work import extended, whole_rows
 from revsense.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -252,7 +253,6 @@ def _own_entropies(spark: SparkSession, model: LanguageModel) -> Callable:
 
 def predict(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` and ``accepted``."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +274,13 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> Da
                     [*kept.schema.names[:-1], "lang_pred", "score", "accepted"])
 
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
-        run, f"{fields}{', ' if keep else ''}lang_pred string, score double, accepted boolean")
+        run, extended(docs.select(*keep), "lang_pred string, score double, accepted boolean"))
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents that are in one of the languages of their labels."""
+    rows = whole_rows(docs)
+    return predict(rows, fit(rows), ["document"]).where("accepted").select("document.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.words import SPACE, STEP, TextSlice, mix, slices
+from revsense.llm.work import extended
 from revsense.sources.tables import read_table
 
 LEAST_WORDS = 10
@@ -147,9 +148,8 @@ def _judge(with_text: bool):
 
 def judge(docs: DataFrame, keep: list[str], with_text: bool = False) -> DataFrame:
     """Columns ``keep`` of all documents with counts and verdicts, and ``clean_text`` if asked for."""
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
-        _judge(with_text), f"{fields}{COLUMNS}{', clean_text string' if with_text else ''}")
+        _judge(with_text), extended(docs.select(*keep), COLUMNS + ", clean_text string" * with_text))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revsense.llm.work import stored, with_bound
+from revsense.llm.work import stored, whole_rows, with_bound
 from revsense.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,36 +71,39 @@ def _copies_expected(docs: DataFrame, sources: DataFrame) -> DataFrame:
             return rates
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """Copies of each document in the mix.
+def _slim(docs: DataFrame, *keep: str) -> DataFrame:
+    """What a draw needs to know of each document, beside the columns ``keep``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select(*keep, F.xxhash64("doc_id", "text", "source").alias("draw"), size.alias("size"),
+                       F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias(SOURCE))
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns ``doc_id``, ``source``,
-    ``draw`` (a hash of the document), ``size`` in words, ``source_size``, ``target`` of
-    the source and ``copies``.
-    """
-    draw = F.xxhash64("doc_id", "text", "source")
-    slim = stored(docs.select(
-        "doc_id", "source", draw.alias("draw"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias(SOURCE)), "mixing")
-    slim = slim.withColumn("preference", preference(F.col("size")))
-    sizes = slim.groupBy(SOURCE).agg(F.sum("size").alias("source_size"))
-    rates = _copies_expected(slim, stored(source_targets(sizes), "mixing"))
 
-    expected = F.least(F.col("rate") * F.col("preference"), F.lit(float(MOST_COPIES)))
+def _ranked(slim: DataFrame, rates: DataFrame) -> DataFrame:
+    """Documents with ``certain`` copies and their ``rank`` for one more, from 0 to 1."""
+    expected = F.least(F.col("rate") * preference(F.col("size")), F.lit(float(MOST_COPIES)))
     chance = F.least(F.greatest(F.col("expected") - F.col("certain"), F.lit(1e-12)), F.lit(1 - 1e-12))
     random = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
-    ranked = (slim.join(with_bound(rates), SOURCE)
-              .withColumn("expected", expected).withColumn("certain", F.floor("expected"))
-              .withColumn("chance", chance)
-              .withColumn("odds", random / (1 - random) * (1 - F.col("chance")) / F.col("chance"))
-              # A document that has all its copies already comes last and never again.
-              .withColumn("rank", F.when(F.col("certain") < MOST_COPIES, F.col("odds") / (1 + F.col("odds")))))
-    ends = stored(_sample_ends(ranked), "mixing")
+    odds = random / (1 - random) * (1 - chance) / chance
+    return (slim.join(with_bound(rates), SOURCE)
+            .withColumn("expected", expected).withColumn("certain", F.floor("expected"))
+            # A document that has all its copies already isn't drawn.
+            .withColumn("rank", F.when(F.col("certain") < MOST_COPIES, odds / (1 + odds))))
+
+
+def mix(docs: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep``, ``size`` in words, ``source_size``, ``target`` of the source and ``copies``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source``.
+    """
+    slim = stored(_slim(docs, "doc_id"), "mixing")
+    sizes = slim.groupBy(SOURCE).agg(F.sum("size").alias("source_size"))
+    rates = _copies_expected(slim.withColumn("preference", preference(F.col("size"))),
+                             stored(source_targets(sizes), "mixing"))
+    ends = stored(_sample_ends(_ranked(slim, rates)), "mixing")
     extra = F.coalesce((F.col("rank") <= F.col("end")) | (F.col("rank") == F.col("last")), F.lit(False))
-    return (ranked.join(with_bound(ends), SOURCE, "left")
-            .select("doc_id", "source", "draw", "size", "source_size", "target",
-                    (F.col("certain") + extra.cast("long")).alias("copies")))
+    rows = slim if keep == ("doc_id",) else _slim(docs, *keep)
+    return (_ranked(rows, rates).join(with_bound(ends), SOURCE, "left")
+            .select(*keep, "size", "source_size", "target", (F.col("certain") + extra.cast("long")).alias("copies")))
 
 
 def _sample_ends(ranked: DataFrame) -> DataFrame:
@@ -137,13 +140,12 @@ def _sample_ends(ranked: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of every document, beside its source's size and target."""
-    return mix(read_table(spark, tables_dir, "documents")).select(
+    return mix(read_table(spark, tables_dir, "documents"), "doc_id").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents themselves, each as often as the mix takes it."""
-    copies = mix(docs).select("draw", "copies").where("copies > 0").dropDuplicates(["draw"])
-    return (docs.withColumn("draw", F.xxhash64("doc_id", "text", "source")).join(copies, "draw")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    return (mix(whole_rows(docs), "document").where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("document.*"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from revsense.llm.words import large_binary
+from revsense.llm.work import extended
 from revsense.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -248,10 +249,10 @@ def _rows_within(texts: pa.Array, at: int, size: int) -> int:
 
 def encode_documents(docs: DataFrame, keep: list[str], model: bytes | None = None, digest: bool = False) -> DataFrame:
     """Encode ``text``: the columns ``keep``, ``n_tokens``, then ``ids`` and ``decoded`` or their digests."""
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
     out = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, decoded string"
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
-        encoder(docs.sparkSession, model or read_model(), digest), f"{fields}n_tokens long, {out}")
+        encoder(docs.sparkSession, model or read_model(), digest),
+        extended(docs.select(*keep), f"n_tokens long, {out}"))
 
 
 def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

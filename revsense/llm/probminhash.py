@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from revsense.llm.components import components
 from revsense.llm.words import STEP, TextSlice, mix, run_hashes, slices
-from revsense.llm.work import Stored, stored
+from revsense.llm.work import Stored, stored, with_bound
 from revsense.sources.tables import read_table
 
 SHINGLE = 5
@@ -194,18 +194,31 @@ def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float
     return roots
 
 
-def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class of every document: the least id among its near duplicates and copies."""
-    docs = read_table(spark, tables_dir, "documents")
-    return document_classes(docs)
-
-
 def document_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``class_id`` (the least id in its class) and ``class_size`` of every document."""
+    """``doc_id``, ``node`` (key of the text) and ``root`` (key of its class) of every document."""
     roots = near_duplicate_classes(docs, by_count, least)
-    alone = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    keys = docs.select("doc_id", F.when(alone, F.unhex(F.md5(F.concat(F.lit("#"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"))))
-                       .otherwise(text_key(F.col("text"))).alias("node"))
-    placed = stored(keys.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root")), "near-duplicates")
+    alone = F.md5(F.concat(F.lit("#"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"))
+    keys = docs.select("doc_id", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), text_key(F.col("text")))
+                       .otherwise(F.unhex(alone)).alias("node"))
+    return stored(keys.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root")),
+                  "near-duplicates")
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The document with the least id of each class, null first, and all documents without words."""
+    placed = document_classes(docs)
+    first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("one"))
+    gone = placed.join(first, "root").where(~F.struct("doc_id", "node").eqNullSafe(F.col("one")))
+    gone = stored(gone.select("doc_id", "node").distinct(), "near-duplicates")
+    rows = docs.withColumn("__node", text_key(F.col("text")))
+    same = (F.col("__node") == F.col("node")) & rows["doc_id"].eqNullSafe(gone["doc_id"])
+    left = rows.join(with_bound(gone), same, "left_anti").drop("__node")
+    repeated = placed.groupBy("doc_id", "node").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of every document, named by its least id, and the number of documents in it."""
+    placed = document_classes(read_table(spark, tables_dir, "documents"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("doc_id", "class_id", "class_size")

@@ -30,8 +30,8 @@ def sketch(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
     def kept(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))
+        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
         return F.filter(hashes, lambda h: h < THRESHOLD)
 
     # The lambda binds the words, so that they are split once and not once per shingle.

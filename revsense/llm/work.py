@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revsense.session import fresh_dir
 
@@ -32,3 +33,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def with_bound(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is small; else Spark shuffles and splits hot keys."""
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
+def extended(df: DataFrame, fields: str) -> StructType:
+    """The schema of ``df`` with further fields after its own."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, ``source`` and ``lang`` as far as there, beside all columns as one ``document``.
+
+    Operators can then add columns of any name without touching the documents' own.
+    """
+    own = [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), *own)
