@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm.words import STEP, TextSlice, mix, run_hashes, slices
-from revsense.llm.work import Stored, extended, stored, whole_rows
+from revsense.llm.minimisers import minimisers
+from revsense.llm.words import STEP, mix, run_hashes, slices
+from revsense.llm.work import Stored, extended, stored, whole_rows, with_bound
 from revsense.sources.tables import read_table
 
 SPAN = 35        # words of an edge
@@ -36,34 +37,6 @@ MINIMISER = 11   # words of the part that edges share along a path
 PATHS = "anchor long, path long, doc long, start int, edges int"
 
 
-def minimisers(part: TextSlice, codes: np.ndarray, span: int, size: int) -> tuple[np.ndarray, ...]:
-    """Paths of a slice: text, first word, number of edges and minimiser's first word of each.
-
-    An edge is a run of ``span`` words; the leftmost least hash of ``size`` words in it
-    is its minimiser.
-    """
-    starts, hashes = part.windows(codes, size)
-    order = np.full(max(len(codes), 1), np.iinfo(np.uint64).max)
-    order[starts] = (mix(hashes[starts] + STEP) & ~np.uint64(0xFFFFFFFF)) | starts.astype(np.uint64)
-    width, have = span - size + 1, 1
-    while have < width:  # minima over twice as many starts, until they cover an edge
-        step = min(have, width - have)
-        order = np.minimum(order[:max(len(order) - step, 0)], order[step:])
-        have += step
-    edges = _edge_starts(part, span)
-    at = (order[edges] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.searchsorted(part.first, edges, "right") - 1
-    new = np.ones(len(edges), bool)
-    new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    return text[first], edges[first], np.diff(np.append(first, len(edges))), at[first], hashes
-
-
-def _edge_starts(part: TextSlice, span: int) -> np.ndarray:
-    counts = np.maximum(np.diff(part.first) - span + 1, 0)
-    return np.arange(counts.sum()) + np.repeat(part.first[:-1] - (np.cumsum(counts) - counts), counts)
-
-
 def _path_hashes(codes: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hash of the words from each start on, of each length."""
     total = np.zeros(len(start), np.uint64)
@@ -105,19 +78,23 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated edges of ``texts`` (``doc``, ``text``): ``doc`` and ``spans`` of first word and number of edges."""
     paths = Stored(texts.mapInArrow(_paths, PATHS), "paths")
-    anchors = (paths.df.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
-               .where("n > 1").select("anchor", "branches"))
-    shared = stored(paths.df.join(anchors, "anchor"), "paths")
+    # Sums are stored before they are joined: Spark can then split a key with very many rows.
+    anchors = stored(paths.df.groupBy("anchor")
+                     .agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))
+                     .where("n > 1").select("anchor", "branches"), "paths")
+    shared = stored(paths.df.join(with_bound(anchors), "anchor"), "paths")
     paths.drop()
     whole = shared.where("not branches").select("doc", "start", "edges")
     branching = shared.where("branches")
-    kinds = branching.groupBy("path").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "edges")).alias("one"))
-    again = branching.join(kinds.where("copies > 1").select("path"), "path").select("doc", "start", "edges")
+    kinds = stored(branching.groupBy("path").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "edges")).alias("one")), "paths")
+    repeated = with_bound(kinds.where("copies > 1").select("path"))
+    again = branching.join(repeated, "path").select("doc", "start", "edges")
     chosen = (kinds.groupBy("one.doc").agg(F.collect_list(F.struct("one.start", "one.edges", "copies")).alias("paths")))
     edges = stored(texts.dropDuplicates(["doc"]).join(chosen, "doc").select("doc", "text", "paths")
                    .mapInArrow(_edges, "edge long, doc long, start int, copies long"), "paths")
-    counts = edges.groupBy("edge").agg(F.sum("copies").alias("n")).where("n > 1").select("edge")
-    single = edges.where("copies = 1").join(counts, "edge").select("doc", "start", F.lit(1).alias("edges"))
+    counts = stored(edges.groupBy("edge").agg(F.sum("copies").alias("n")).where("n > 1").select("edge"), "paths")
+    single = edges.where("copies = 1").join(with_bound(counts), "edge").select("doc", "start", F.lit(1).alias("edges"))
     return (whole.union(again).union(single).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
 
