@@ -172,7 +172,8 @@ class PieceVocabulary:
         sizes = self.spelled[ids]
         shift = self.spelled_at[ids] - (np.cumsum(sizes) - sizes)
         text = self.spelling[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes()
-        text = text[1:] if text[:1] == b" " else text
+        if text[:1] == b" " and ids[sizes > 0][0] != self.byte_ids[32]:
+            text = text[1:]  # the space that encoding puts before the first word
         try:
             text.decode()
         except UnicodeDecodeError:  # ids that no text encodes to
@@ -218,11 +219,9 @@ def encoder(spark: SparkSession, model: bytes, digest: bool) -> Callable:
         pieces = load(shared.value)
         begin, end = (np.array([i], "<u4").tobytes() for i in (pieces.begin, pieces.end))
         for batch in batches:
-            texts = large_binary(batch.column(batch.num_columns - 1))
             at = 0
-            while at < len(texts):
-                rows = _rows_within(texts, at, 1 << 21)
-                part = [t.decode("utf-8", "replace") for t in texts.slice(at, rows).to_pylist()]
+            for part in texts_within(large_binary(batch.column(batch.num_columns - 1))):
+                rows = len(part)
                 ids = [begin + x + end for x in pieces.encode(part)]
                 decoded = [pieces.decode(np.frombuffer(x, "<u4")) for x in ids]
                 kept = batch.slice(at, rows)
@@ -241,10 +240,14 @@ def encoder(spark: SparkSession, model: bytes, digest: bool) -> Callable:
     return run
 
 
-def _rows_within(texts: pa.Array, at: int, size: int) -> int:
-    """Number of texts from ``at`` on that take at most ``size`` bytes, one at least."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset + at:texts.offset + len(texts) + 1]
-    return max(1, int(np.searchsorted(offsets, offsets[0] + size, "right")) - 1)
+def texts_within(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
+    """Consecutive texts, of at most ``size`` bytes together or one longer text."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield [t.decode("utf-8", "replace") for t in texts.slice(at, end - at).to_pylist()]
+        at = end
 
 
 def encode_documents(docs: DataFrame, keep: list[str], model: bytes | None = None, digest: bool = False) -> DataFrame:
