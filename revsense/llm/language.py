@@ -37,13 +37,34 @@ ALPHABET = 1 << 12        # characters that share the probability left for unsee
 SCORE_CHARACTERS = 20     # length at which the score weighs the evidence
 
 
+class SortedHashes:
+    """A sorted array of hashes, with the place where each leading run of bits begins."""
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
+        heads = np.arange((1 << 64) >> int(self.shift), dtype=np.uint64) << self.shift
+        self.begins = np.searchsorted(keys, heads).astype(np.int32)
+        self.keys = np.append(keys, ~np.uint64(0))  # a search may end behind the last key
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each wanted hash belongs, and whether it is there."""
+        at = self.begins[wanted >> self.shift]
+        here = self.keys[at]
+        behind = np.flatnonzero(here < wanted)
+        while len(behind):
+            at[behind] += 1
+            here[behind] = self.keys[at[behind]]
+            behind = behind[here[behind] < wanted[behind]]
+        return at, here == wanted
+
+
 @dataclass
 class Level:
-    """N-grams of one length: sorted hashes with a column per language."""
+    """N-grams of one length, with a column of each table per language."""
 
-    grams: np.ndarray
+    grams: SortedHashes
     log_p: np.ndarray
-    contexts: np.ndarray
+    contexts: SortedHashes
     log_backoff: np.ndarray
 
 
@@ -90,19 +111,15 @@ def _characters(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes[keep], place[heads], np.diff(np.concatenate([[0], np.cumsum(letter)])[heads])
 
 
-def _gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` characters that end at each position from ``size`` - 1 on."""
-    total = codes[:len(codes) - size + 1].copy()
-    for k in range(1, size):
-        total = total * STEP + codes[k:len(codes) - size + 1 + k]
+def _gram_hashes(codes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` characters up to each end."""
+    total = codes[ends - size + 1]
+    for k in range(size - 2, -1, -1):
+        total *= STEP
+        total += codes[ends - k]
     return mix(total + np.uint64(size))
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
 def cross_entropies(part: TextSlice, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy per character of each text under each language, and its number of letters."""
     codes, heads, letters = _characters(part)
@@ -114,19 +131,17 @@ def cross_entropies(part: TextSlice, model: LanguageModel) -> tuple[np.ndarray,
         level = model.levels[size - 1]
         ready = since[open_] >= size - 1
         now, later = open_[ready], open_[~ready]
-        hashes = _gram_hashes(codes, size)
-        at, found = _find(level.grams, hashes[now - size + 1])
+        at, found = level.grams.find(_gram_hashes(codes, now, size))
         cost[now[found]] -= level.log_p[at[found]]
         rest = now[~found]
         if size > 1 and len(rest):
-            at, known = _find(level.contexts, _gram_hashes(codes, size - 1)[rest - size + 1])
+            at, known = level.contexts.find(_gram_hashes(codes, rest - 1, size - 1))
             cost[rest[known]] -= level.log_backoff[at[known]]
         elif len(rest):
             cost[rest] -= level.log_backoff[0]
         open_ = np.sort(np.concatenate([later, rest]))
-    total = np.concatenate([np.zeros((1, cost.shape[1])), np.cumsum(cost, axis=0, dtype=np.float64)])
-    counted = np.maximum(np.diff(heads) - 1, 1)
-    return (total[heads[1:]] - total[heads[:-1]]) / counted[:, None], letters
+    total = np.add.reduceat(cost, heads[:-1], axis=0, dtype=np.float64)
+    return total / np.maximum(np.diff(heads) - 1, 1)[:, None], letters
 
 
 def _since(heads: np.ndarray, size: int) -> np.ndarray:
@@ -168,7 +183,7 @@ def _learn_levels(counts: pd.DataFrame, languages: list[str]) -> list[Level]:
         backoff = np.zeros((len(contexts), len(languages)), np.float32)
         if size > 1:
             shorter = levels[-1]
-            at, _ = _find(shorter.grams, _row_hashes(codes[:, 1:]))
+            at, _ = shorter.grams.find(_row_hashes(codes[:, 1:]))
             lower = np.exp(shorter.log_p[at].astype(np.float64))
         else:
             lower = np.full(log_p.shape, 1 / ALPHABET)
@@ -191,7 +206,8 @@ def _learn_levels(counts: pd.DataFrame, languages: list[str]) -> list[Level]:
         order = np.argsort(hashes := _row_hashes(codes))
         context_hashes = _row_hashes(contexts.to_numpy(np.uint64)) if size > 1 else np.zeros(1, np.uint64)
         by_context = np.argsort(context_hashes)
-        levels.append(Level(hashes[order], log_p[order], context_hashes[by_context], backoff[by_context]))
+        levels.append(Level(SortedHashes(hashes[order]), log_p[order],
+                            SortedHashes(context_hashes[by_context]), backoff[by_context]))
     return levels
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from revsense.llm.components import components
 from revsense.llm.words import STEP, TextSlice, mix, run_hashes, slices
-from revsense.llm.work import Stored, stored, with_bound
+from revsense.llm.work import Stored, stored, whole_rows, with_bound
 from revsense.sources.tables import read_table
 
 SHINGLE = 5
@@ -210,11 +210,11 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("one"))
     gone = placed.join(first, "root").where(~F.struct("doc_id", "node").eqNullSafe(F.col("one")))
     gone = stored(gone.select("doc_id", "node").distinct(), "near-duplicates")
-    rows = docs.withColumn("__node", text_key(F.col("text")))
-    same = (F.col("__node") == F.col("node")) & rows["doc_id"].eqNullSafe(gone["doc_id"])
-    left = rows.join(with_bound(gone), same, "left_anti").drop("__node")
+    rows = whole_rows(docs).withColumn("key", text_key(F.col("text")))
+    same = (F.col("key") == F.col("gone.node")) & F.col("rows.doc_id").eqNullSafe(F.col("gone.doc_id"))
+    left = rows.alias("rows").join(with_bound(gone).alias("gone"), same, "left_anti")
     repeated = placed.groupBy("doc_id", "node").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    return (left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])).select("document.*")
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

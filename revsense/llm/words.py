@@ -2,7 +2,7 @@
 
 A word is a longest run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return, so words are the same whatever the
-language.  Texts are taken in slices of a few megabytes, so memory in a task
+language.  Texts are taken in small slices, so memory in a task
 depends on its longest text and not on the batch.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18  # arrays over a slice stay in the processor's cache
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 STEP = np.uint64(0x9E3779B97F4A7C15)
