@@ -45,10 +45,11 @@ def parsed_payload(payload: Column | str) -> Column:
     is a present key with a null value.
     """
     raw = _col(payload)
-    # Spark's parser stops after the closing brace; JSON allows only
-    # whitespace after it.
+    # The parser stops at the end of the first value.  As the only element of an
+    # array, that value must be followed by nothing but white space.
     one_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
-    return F.when(one_object, F.from_json(raw, "map<string,string>"))
+    array = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(one_object & (F.size(array) == 1), F.get(array, 0))
 
 
 def _key_is(key: str):
@@ -80,7 +81,11 @@ def decode_values(payload: Column | str, values: Column) -> Column:
     ok = reason.isNull()
 
     def text(key: str) -> Column:
-        return F.when(ok, F.coalesce(values.getField(key), F.lit("")))
+        value = values.getField(key)
+        # A number is kept as the payload spells it, so 1.50 doesn't become 1.5.
+        spelled = F.regexp_extract(raw, f'(?s).*"{key}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)', 1)
+        same = spelled.try_cast("double") == value.try_cast("double")
+        return F.when(ok, F.coalesce(F.when(same, spelled), value, F.lit("")))
 
     def number(key: str) -> Column:
         return F.when(ok, F.coalesce(parse_finite(values.getField(key)), F.lit(0.0)))

@@ -7,7 +7,9 @@ compiled into hash-set lookups (``InSet``).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,14 +107,20 @@ def noun_lemma(word: Column, nouns: Iterable[str], exceptions: Mapping[str, str]
     (``NOUN_ENDINGS``).  The shortest candidate that is a known noun wins,
     the earlier one on ties; with none, the word stays as it is.
 
-    The words this changes are precomputed by ``lemma_changes``; per word the
-    expression is one hash-set probe, plus a lookup for the few that change.
+    The words this changes are precomputed by ``lemma_changes``.  They are a single
+    constant of the plan, divided by a hash of the word into maps of about two
+    entries each, so planning doesn't slow down with the lexicon, nor does the lookup.
     """
     changes = lemma_changes(nouns, exceptions)
     if not changes:
         return word
-    lemma_map = F.create_map(*[F.lit(x) for kv in sorted(changes.items()) for x in kv])
-    return F.when(word.isin(sorted(changes)), F.element_at(lemma_map, word)).otherwise(word)
+    size = max(1, len(changes) // 2)
+    maps: list[dict[str, str]] = [{} for _ in range(size)]
+    for changed, lemma in changes.items():
+        maps[crc32(changed.encode()) % size][changed] = lemma
+    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+    own = F.get(constant, (F.crc32(word.cast("binary")) % size).cast("int"))
+    return F.coalesce(F.try_element_at(own, word), word)
 
 
 def lemmatize_words(words: Column, nouns: Iterable[str], exceptions: Mapping[str, str]) -> Column:

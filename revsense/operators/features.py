@@ -24,8 +24,6 @@ from revsense.operators.partitioning import spread_for_cpu
 
 TEXT_COL = "clean_text"
 
-_SPARSE = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
 
 def tokenizer(text_col: str = TEXT_COL) -> Tokenizer:
     return Tokenizer(inputCol=text_col, outputCol="words")
@@ -66,7 +64,7 @@ def term_frequencies(df: DataFrame, stop_words: Sequence[str], text_col: str = T
 
 def sparse_entries(vector_col: str) -> Column:
     """The non-zero entries of an MLlib vector as ``array<struct<index, value>>``."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE).getField("v")
+    parsed = F.unwrap_udt(F.col(vector_col))
     return F.arrays_zip(parsed.getField("indices").alias("index"), parsed.getField("values").alias("value"))
 
 

@@ -1,10 +1,8 @@
-"""Stop-word lists and the noun lexicon as in-expression constants.
+"""Stop-word lists and the noun lexicon as constants of the cleaning expression.
 
-Both are small lookup tables (a few hundred words; a full English
-noun lexicon is around 120,000).  They are fetched once, after a size check,
-and compiled into the cleaning expression as hash-set lookups, so cleaning a
-corpus of any size needs no join and no shuffle.  A table over the limit is
-refused rather than sent to every task.
+Both hold the words of a language and don't grow with the reviews: a few hundred stop
+words, and about 120,000 nouns for English.  They are fetched once, and cleaning a
+corpus of any size then needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -17,16 +15,6 @@ from pyspark.sql import functions as F
 from revsense.config import CLEANING_LIST, MODEL_LIST
 from revsense.sources import tables
 
-# Largest word table compiled into an expression.
-MAX_WORDS = 200_000
-
-
-def _bounded_rows(df: DataFrame, what: str, limit: int = MAX_WORDS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} holds more than {limit} entries; too large to inline")
-    return rows
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -39,14 +27,13 @@ class Vocabulary:
 
 
 def stop_words(word_lists: DataFrame, list_name: str) -> tuple[str, ...]:
-    rows = _bounded_rows(word_lists.where(F.col("list_name") == list_name).select("word"),
-                         f"stop-word list {list_name!r}")
+    rows = word_lists.where(F.col("list_name") == list_name).select("word").collect()
     return tuple(sorted({r.word for r in rows if r.word is not None}))
 
 
 def all_stop_words(word_lists: DataFrame) -> dict[str, tuple[str, ...]]:
     """Every list of the word_lists table, from one scan."""
-    rows = _bounded_rows(word_lists.select("list_name", "word"), "word_lists")
+    rows = word_lists.select("list_name", "word").collect()
     lists: dict[str, set[str]] = {}
     for r in rows:
         if r.word is not None and r.list_name is not None:
@@ -60,7 +47,7 @@ def noun_tables(lexicon: DataFrame) -> tuple[tuple[str, ...], dict[str, str]]:
     Irregular forms are not nouns in their own right: a form such as 'mice'
     is only a way to reach its lemma 'mouse'.
     """
-    rows = _bounded_rows(lexicon.select("word", "lemma", "kind"), "lexicon")
+    rows = lexicon.select("word", "lemma", "kind").collect()
     nouns = tuple(sorted({r.word for r in rows if r.kind == "noun" and r.word}))
     exceptions = {r.word: r.lemma for r in sorted(rows, key=lambda r: (r.word or "", r.lemma or ""))
                   if r.kind == "exception" and r.word and r.lemma}

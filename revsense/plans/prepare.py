@@ -186,6 +186,24 @@ def prepared_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
         "split")
 
 
+def write_splits(prepared: DataFrame, out_dir: str) -> DataFrame:
+    """Write the prepared rows as Parquet, one folder per split, and read them back."""
+    path = join_path(out_dir, "splits_parquet")
+    prepared.write.mode("overwrite").partitionBy("split").parquet(path)
+    return prepared.sparkSession.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
+
+
+def preparation_counts(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows ``loaded``, ``complete`` and in each split, as ``stage`` and ``rows``.
+
+    Neither count reads a column: all rows come from file footers and folder names.
+    """
+    splits = stored.groupBy("split").agg(F.count("*").alias("rows"))
+    return (raw.agg(F.lit("loaded").alias("stage"), F.count("*").alias("rows"))
+            .union(splits.agg(F.lit("complete"), F.coalesce(F.sum("rows"), F.lit(0))))
+            .union(splits.select("split", "rows")))
+
+
 def write_prepared(prepared: DataFrame, out_dir: str) -> DataFrame:
     """Write the splits as Parquet (for training) and as two CSV exports.
 
@@ -193,9 +211,7 @@ def write_prepared(prepared: DataFrame, out_dir: str) -> DataFrame:
     field; both hold one folder per split and replace earlier output.
     Returns the Parquet copy, read back.
     """
-    parquet_path = join_path(out_dir, "splits_parquet")
-    prepared.write.mode("overwrite").partitionBy("split").parquet(parquet_path)
-    stored = prepared.sparkSession.read.parquet(parquet_path).select(*PREPARED_COLUMNS)
+    stored = write_splits(prepared, out_dir)
     csv_files.write_splits_csv(stored, join_path(out_dir, "splits_csv"))
     csv_files.write_splits_csv(stored, join_path(out_dir, "splits_quoted"), quote_all=True)
     return stored
@@ -211,7 +227,8 @@ def sanitized_export(prepared: DataFrame, out_dir: str) -> DataFrame:
                               for c in PREPARED_COLUMNS])
     path = join_path(out_dir, "sanitized_csv")
     csv_files.write_splits_csv(clean, path, quote_all=True)
-    back = csv_files.read_splits_csv(prepared.sparkSession, path, PREPARED_SCHEMA.replace(", split STRING", ""))
+    back = csv_files.read_splits_csv(prepared.sparkSession, path, PREPARED_SCHEMA.replace(", split STRING", ""),
+                                     line_breaks=False)
     return back.select(*PREPARED_COLUMNS)
 
 
@@ -269,14 +286,21 @@ def approx_split_train_val_test_job(spark: SparkSession, tables_dir: str) -> Dat
     return approx_split_train_val_test(_raw(spark, tables_dir))
 
 
-def prepare_review_splits_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the raw export and write the three splits; returns the written rows."""
+def prepare_review_splits_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              raw_csv: str | None = None) -> DataFrame:
+    """Prepare the raw export and write the three splits; returns the written rows.
+
+    The export is the table ``food_reviews``, or the CSV file ``raw_csv``, which is converted
+    first.  The row counts of all stages are written beside the splits, as ``row_counts``.
+    """
     out_dir = out_dir or fresh_dir(spark, "prepared")
-    prepared = prepared_rows(_raw(spark, tables_dir), vocabulary_from_tables(spark, tables_dir))
-    return write_prepared(prepared, out_dir)
+    raw = csv_files.convert_raw_csv(spark, raw_csv, join_path(out_dir, "raw")) if raw_csv else _raw(spark, tables_dir)
+    stored = write_prepared(prepared_rows(raw, vocabulary_from_tables(spark, tables_dir)), out_dir)
+    preparation_counts(raw, stored).write.mode("overwrite").parquet(join_path(out_dir, "row_counts"))
+    return stored
 
 
 def sanitized_splits_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, "prepared")
-    stored = prepare_review_splits_job(spark, tables_dir, out_dir)
-    return sanitized_export(stored, out_dir)
+    prepared = prepared_rows(_raw(spark, tables_dir), vocabulary_from_tables(spark, tables_dir))
+    return sanitized_export(write_splits(prepared, out_dir), out_dir)

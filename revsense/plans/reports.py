@@ -27,7 +27,7 @@ PREDICTION_FIELDS = ("review_id", "product_id", "user_id", "score", "text",
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.scored_reviews(spark, tables_dir)
+    return prediction_store.report_rows(tables.scored_reviews(spark, tables_dir))
 
 
 def _count_if(cond: Column) -> Column:
@@ -141,11 +141,16 @@ def predicted_share(store: DataFrame, product_id: str = DEFAULT_PRODUCT) -> Data
 
     Both scopes come from one aggregate over the store.
     """
-    in_product = F.col("product_id") == F.lit(product_id)
-    counts = (store.groupBy(F.col("predicted_label").alias("label"))
+    in_product = F.coalesce(F.col("product_id") == F.lit(product_id), F.lit(False))
+    label = F.col("predicted_label")
+    counts = (store.where(in_product | label.isin(list(CLASS_NAMES))).groupBy(label.alias("label"))
               .agg(F.count(F.lit(1)).alias("all_count"), _count_if(in_product).alias("product_count")))
-    overall = (counts.where(F.col("label").isin(list(CLASS_NAMES)))
-               .select(F.lit("all").alias("scope"), "label", F.col("all_count").alias("count")))
+    # The three classes are there even if nothing was predicted to be in them.
+    totals = counts.agg(*[F.coalesce(F.sum(F.when(F.col("label") == name, F.col("all_count"))), F.lit(0)).alias(name)
+                          for name in CLASS_NAMES])
+    overall = totals.select(F.lit("all").alias("scope"), F.explode(F.array(
+        *[F.struct(F.lit(name).alias("label"), F.col(name).alias("count")) for name in CLASS_NAMES])).alias("class")).select(
+        "scope", "class.*")
     product = (counts.where(F.col("product_count") > 0)
                .select(F.lit("product").alias("scope"), "label", F.col("product_count").alias("count")))
     both = overall.unionByName(product)
@@ -296,7 +301,10 @@ REVIEW_FIELDS = ("review_id", "product_id", "user_id", "score", "text", "real_la
 
 def distinct_review_sentiment(store: DataFrame) -> DataFrame:
     """Totals counting each distinct stored version of a review once."""
-    versions = store.where(F.col("review_id") != F.lit("")).select(*REVIEW_FIELDS).distinct()
+    # Only a digest of each version is shuffled, not its text.
+    version = F.sha2(F.to_json(F.struct(*REVIEW_FIELDS), {"ignoreNullFields": "false"}), 256)
+    versions = (store.where(F.col("review_id") != F.lit(""))
+                .select(version.alias("version"), "predicted_label").distinct())
     return versions.agg(F.count(F.lit(1)).alias("reviews"), *_class_counts(F.col("predicted_label")))
 
 

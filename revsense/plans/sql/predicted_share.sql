@@ -1,8 +1,8 @@
 -- Class shares overall (three classes) and for one product (every label present).
 WITH overall AS (
-  SELECT 'all' AS scope, predicted_label AS label, count(*) AS count
-  FROM scored_reviews
-  WHERE predicted_label IN ('negative', 'neutral', 'positive')
+  SELECT 'all' AS scope, label, count(predicted_label) AS count
+  FROM (VALUES ('negative'), ('neutral'), ('positive')) AS classes(label)
+  LEFT JOIN scored_reviews ON predicted_label = label
   GROUP BY 2
 ), product AS (
   SELECT 'product' AS scope, predicted_label AS label, count(*) AS count

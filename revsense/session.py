@@ -9,7 +9,6 @@ the setting is absent.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,19 +87,17 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system knows it.
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    A path without a scheme lies on the session's default file system, as it does for
+    Spark's readers and writers.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder exists, on any Hadoop-supported file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))

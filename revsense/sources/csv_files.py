@@ -61,7 +61,7 @@ def write_splits_csv(df: DataFrame, path: str, quote_all: bool = False,
 
 
 def read_splits_csv(spark: SparkSession, path: str, schema: str | None,
-                    columns: Sequence[str] | None = None) -> DataFrame:
+                    columns: Sequence[str] | None = None, line_breaks: bool = True) -> DataFrame:
     """Read split folders written by ``write_splits_csv``.
 
     With a declared ``schema`` (the default way) the header is checked against
@@ -69,9 +69,10 @@ def read_splits_csv(spark: SparkSession, path: str, schema: str | None,
     over the files.  The split column comes back from the folder names.  An
     empty field written quoted (``""``) reads back as '', an unquoted empty
     one as null: the parser reports unquoted empties as ``nullValue``, so it
-    is set to a control character that the writer never produces.
+    is set to a control character that the writer never produces.  Files whose
+    fields hold no line breaks can be read in parts (``line_breaks=False``).
     """
-    reader = (spark.read.options(**_READ_OPTIONS).option("nullValue", _NULL_MARK).option("emptyValue", ""))
+    reader = (spark.read.options(**_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}).option("nullValue", _NULL_MARK).option("emptyValue", ""))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

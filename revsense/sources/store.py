@@ -8,14 +8,17 @@ read only those days' files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from revsense.functions.times import iso_session_time
 from revsense.session import path_exists
 
 ARCHIVE_COLUMNS = ("review_id", "product_id", "user_id", "score", "text", "real_label",
                    "predicted_label", "scored_at", "day")
+REPORT_COLUMNS = ARCHIVE_COLUMNS[:-1]
 
 
 def typed_predictions(store: DataFrame) -> DataFrame:
@@ -25,33 +28,53 @@ def typed_predictions(store: DataFrame) -> DataFrame:
                         "predicted_label", ts.alias("scored_at"), F.to_date(ts).alias("day"))
 
 
-def archived_days(spark: SparkSession, path: str) -> list[str]:
-    """Days present in the archive, from its folder names (no data is read)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day=") and name != "day=__HIVE_DEFAULT_PARTITION__":
-            days.append(name[len("day="):])
-    return sorted(days)
+def report_rows(store: DataFrame) -> DataFrame:
+    """Stored predictions as the reports take them, with ``scored_at`` as ISO text.
+
+    The stream scorer stores the time as a timestamp and no storage id; other stores
+    hold text.
+    """
+    time = F.col("scored_at")
+    if isinstance(store.schema["scored_at"].dataType, TimestampType):
+        time = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return store.select(*REPORT_COLUMNS[:-1], time.alias("scored_at"))
+
+
+def stored_schema(spark: SparkSession, path: str) -> str:
+    """The columns that reports read from a store, with the type its times are stored in."""
+    time = "string"
+    if path_exists(spark, path):
+        try:
+            time = spark.read.parquet(path).schema["scored_at"].dataType.simpleString()
+        except AnalysisException as error:  # a folder that the scorer hasn't filled yet
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            time = "timestamp"
+    return ("review_id string, product_id string, user_id string, score double, text string, "
+            f"real_label string, predicted_label string, scored_at {time}")
+
+
+def changed_days(typed: DataFrame, archive: DataFrame) -> list:
+    """Days, null included, that don't have as many rows in the archive as in the store."""
+    now = typed.groupBy("day").agg(F.count("*").alias("now"))
+    then = archive.groupBy(F.col("day").alias("archived")).agg(F.count("*").alias("then"))
+    both = now.join(then, F.col("day").eqNullSafe(F.col("archived")), "left")
+    return [r.day for r in both.where("then is null or now != then").collect()]
 
 
 def archive_by_day(store: DataFrame, path: str) -> DataFrame:
     """Write the store into the day-partitioned archive and return the archive.
 
-    Days older than the newest archived day are never rewritten; the newest
-    archived day (which may still have been filling) and any later days are
-    written from ``store``, replacing only those day folders.
+    Predictions are only ever added to the store, so a day whose number of rows is
+    unchanged is left as it is.  All others are replaced: new days, days between
+    archived ones, and old days that got late rows.
     """
     spark = store.sparkSession
     typed = typed_predictions(store)
-    days = archived_days(spark, path)
-    if days:
-        typed = typed.where(F.col("day") >= F.lit(days[-1]).cast("date"))
+    if path_exists(spark, path):
+        days = changed_days(typed, read_archive(spark, path))
+        dated = [d for d in days if d is not None]
+        typed = typed.where(F.col("day").isin(dated) | (F.col("day").isNull() & F.lit(None in days)))
     (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return read_archive(spark, path)

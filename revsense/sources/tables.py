@@ -7,6 +7,7 @@ columns by name so that Parquet prunes everything else at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revsense.session import join_path
 
@@ -40,11 +41,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared columns."""
+    """Read one table with its declared columns; those it lacks are null.
+
+    An export that was converted from CSV, for example, holds only the columns that the
+    preparation needs.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
     if name in SCHEMAS:
-        columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-        df = df.select(*columns)
+        fields = [field.split() for field in SCHEMAS[name].split(", ")]
+        df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in fields])
     return df
 
 

@@ -9,13 +9,12 @@ reader and writer pass its options through unchanged.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.session import is_local_path, local_path, path_exists
+from revsense.session import file_system, path_exists
 from revsense.sources.tables import REVIEW_MESSAGES, SCHEMAS
 
 RECORD_SCHEMA = SCHEMAS[REVIEW_MESSAGES]
@@ -29,10 +28,10 @@ class Topic:
     path: str | None = None
     kafka_topic: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
-    max_files_per_trigger: int | None = None
-    # Spark partitions each trigger is spread over for decoding and scoring:
-    # Kafka splits its topic partitions (no shuffle); a folder topic, whose
-    # trigger may be a single file, is spread round-robin.
+    # Files that one trigger of a folder topic reads at most, so that the first
+    # trigger isn't the whole topic.  Large files are split by the scan itself.
+    max_files_per_trigger: int = 500
+    # Least number of tasks a trigger of a Kafka topic is read with.
     min_partitions: int | None = None
 
     @property
@@ -47,18 +46,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     one-name glob of its folder, because the file source needs a folder as
     its base.
     """
-    if is_local_path(path):
-        if os.path.isfile(local_path(path)):
-            head, name = path.rsplit("/", 1)
-            return f"{head}/[{name[0]}]{name[1:]}"
-        return path
-    if path_exists(spark, path):
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.getFileStatus(hp).isFile():
-            head, name = path.rsplit("/", 1)
-            return f"{head}/[{name[0]}]{name[1:]}"
+    fs, hadoop_path = file_system(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        head, name = path.rsplit("/", 1)
+        return f"{head}/[{name[0]}]{name[1:]}"
     return path
 
 
@@ -80,11 +71,8 @@ def read_record_stream(spark: SparkSession, topic: Topic) -> DataFrame:
         if topic.min_partitions:
             reader = reader.option("minPartitions", str(topic.min_partitions))
         return _from_kafka(reader.load())
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if topic.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
-    records = reader.parquet(stream_path(spark, topic.path)).select(*RECORD_COLUMNS)
-    return records.repartition(topic.min_partitions) if topic.min_partitions else records
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
+    return reader.parquet(stream_path(spark, topic.path)).select(*RECORD_COLUMNS)
 
 
 def _from_kafka(raw: DataFrame) -> DataFrame:

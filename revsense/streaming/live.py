@@ -33,6 +33,7 @@ from revsense.functions.times import day_key, iso_local_time
 from revsense.plans.reports import PREDICTION_FIELDS
 from revsense.session import fresh_dir, join_path
 from revsense.sources import tables
+from revsense.sources.store import report_rows, stored_schema
 from revsense.sources.topic import Topic, read_record_stream, stream_path
 from revsense.streaming import runner
 
@@ -46,11 +47,11 @@ OUTCOME_SCHEMA = "outcome string, records bigint"
 
 
 def prediction_stream(spark: SparkSession, store_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The prediction store read as a stream of new files."""
-    reader = spark.readStream.schema(tables.SCHEMAS[tables.SCORED_REVIEWS])
+    """The prediction store read as a stream of new files, whoever has written it."""
+    reader = spark.readStream.schema(stored_schema(spark, store_path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(spark, store_path))
+    return report_rows(reader.parquet(stream_path(spark, store_path)))
 
 
 def _count_if(cond: Column) -> Column:
@@ -275,6 +276,5 @@ def live_product_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def live_reject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    topic = Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES),
-                  min_partitions=spark.sparkContext.defaultParallelism)
+    topic = Topic(path=tables.table_path(tables_dir, tables.REVIEW_MESSAGES))
     return live_reject_counts(spark, topic, fresh_dir(spark, "live_rejects"))

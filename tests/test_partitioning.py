@@ -11,7 +11,9 @@ from revsense.operators.partitioning import has_shuffle, spread_for_cpu
 def test_single_file_scan_is_spread(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/food_reviews.parquet")
     assert not has_shuffle(raw)
-    spread = spread_for_cpu(raw)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_for_cpu(raw) is raw  # unless it is asked for
+    spread = spread_for_cpu(raw, cores)
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert sorted(spread.select("review_id").collect()) == sorted(raw.select("review_id").collect())
 
@@ -19,7 +21,7 @@ def test_single_file_scan_is_spread(spark, sf_small):
 def test_shuffled_input_is_left_alone(spark, sf_small):
     counts = spark.read.parquet(f"{sf_small}/food_reviews.parquet").groupBy("score").count()
     assert has_shuffle(counts)
-    assert spread_for_cpu(counts) is counts
+    assert spread_for_cpu(counts, 64) is counts
 
 
 def test_wide_scan_is_left_alone(spark, tmp_path):
@@ -28,7 +30,7 @@ def test_wide_scan_is_left_alone(spark, tmp_path):
     scan = spark.read.parquet(str(tmp_path / "wide")).select((F.col("id") * 2).alias("x"))
     assert not has_shuffle(scan)
     assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread_for_cpu(scan) is scan
+    assert spread_for_cpu(scan, parts // 2) is scan
 
 
 def test_split_keeps_rows_that_share_a_key_apart(spark):
