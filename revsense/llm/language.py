@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm.words import STEP, TextSlice, mix, slices
+from revsense.llm.words import STEP, SortedHashes, TextSlice, mix, slices
 from revsense.llm.work import extended, whole_rows
 from revsense.sources.tables import read_table
 
@@ -37,27 +37,6 @@ ALPHABET = 1 << 12        # characters that share the probability left for unsee
 SCORE_CHARACTERS = 20     # length at which the score weighs the evidence
 
 
-class SortedHashes:
-    """A sorted array of hashes, with the place where each leading run of bits begins."""
-
-    def __init__(self, keys: np.ndarray):
-        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
-        heads = np.arange((1 << 64) >> int(self.shift), dtype=np.uint64) << self.shift
-        self.begins = np.searchsorted(keys, heads).astype(np.int32)
-        self.keys = np.append(keys, ~np.uint64(0))  # a search may end behind the last key
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each wanted hash belongs, and whether it is there."""
-        at = self.begins[wanted >> self.shift]
-        here = self.keys[at]
-        behind = np.flatnonzero(here < wanted)
-        while len(behind):
-            at[behind] += 1
-            here[behind] = self.keys[at[behind]]
-            behind = behind[here[behind] < wanted[behind]]
-        return at, here == wanted
-
-
 @dataclass
 class Level:
     """N-grams of one length, with a column of each table per language."""

@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from revsense.llm.words import large_binary
+from revsense.llm.words import SortedHashes, large_binary, mix
 from revsense.llm.work import extended
 from revsense.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-KNOWN_WORDS = 400_000     # words whose ids a task keeps; beyond them it starts anew
+KNOWN_WORDS = 1_000_000     # words whose ids a task keeps; beyond them it starts anew
 ROUND_WORDS = 50_000      # new words merged together
 NO_PAIR = np.iinfo(np.int32).max
 
@@ -71,10 +71,10 @@ class PieceVocabulary:
                     for part in (left, right):
                         eager[part] &= rank[part] < rank[i]
         table = np.array(pairs, np.int64).reshape(-1, 3)
-        keys = table[:, 0] * size + table[:, 1]
+        keys = mix((table[:, 0] * size + table[:, 1]).astype(np.uint64))
         at = np.argsort(keys)
-        self.size, self.pair_keys, self.eager = size, keys[at], eager
-        self.pair_ranks = rank[table[at, 2]].astype(np.int32)
+        self.size, self.pairs, self.eager = size, SortedHashes(keys[at]), eager
+        self.pair_ranks = np.append(rank[table[at, 2]], NO_PAIR).astype(np.int32)
         self.by_rank = np.array(order, np.int64)
         # What each id stands for when decoding.
         spelled = [b"" if special[i] else bytes([int(p[3:5], 16)]) if library.is_byte(i)
@@ -85,10 +85,8 @@ class PieceVocabulary:
         self.known: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        fits = (self.pair_keys[at] == keys) & (left < self.size) & (right < self.size)
-        return np.where(fits, self.pair_ranks[at], NO_PAIR)
+        at, found = self.pairs.find(mix((left * self.size + right).astype(np.uint64)))
+        return np.where(found & (left < self.size) & (right < self.size), self.pair_ranks[at], NO_PAIR)
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of words, each with its leading spaces, as little-endian 32-bit integers."""
@@ -160,12 +158,13 @@ class PieceVocabulary:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        fresh = list({w for words in split for w in words if w not in known})
+        found = [list(map(known.get, words)) for words in split]
+        fresh = list({w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None})
         for k in range(0, len(fresh), ROUND_WORDS):
             some = fresh[k:k + ROUND_WORDS]
             known.update(zip(some, self.merge_words([f"{MARK}{w}".replace(" ", MARK) for w in some])))
-        for words in split:
-            yield b"".join([known[w] for w in words])
+        for words, ids in zip(split, found):
+            yield b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of ids, as the library's ``decode`` gives it."""
