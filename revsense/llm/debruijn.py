@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from revsense.llm.minimisers import minimisers
 from revsense.llm.words import STEP, mix, run_hashes, slices
-from revsense.llm.work import Stored, extended, stored, whole_rows, with_bound
+from revsense.llm.work import Stored, extended, stored, whole_rows, with_bound, with_small_batches
 from revsense.sources.tables import read_table
 
 SPAN = 35        # words of an edge
@@ -77,7 +77,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated edges of ``texts`` (``doc``, ``text``): ``doc`` and ``spans`` of first word and number of edges."""
-    paths = Stored(texts.mapInArrow(_paths, PATHS), "paths")
+    paths = Stored(with_small_batches(texts).mapInArrow(_paths, PATHS), "paths")
     # Sums are stored before they are joined: Spark can then split a key with very many rows.
     anchors = stored(paths.df.groupBy("anchor")
                      .agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("branches"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.words import STEP, SortedHashes, TextSlice, mix, slices
-from revsense.llm.work import extended, whole_rows
+from revsense.llm.work import extended, whole_rows, with_small_batches
 from revsense.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -214,7 +214,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     sample = rows.where(part < share[F.col("lang")]).withColumn("check", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
     schema = "".join(f"c{k} int, " for k in range(ORDER)) + "lang string, n long"
     counted = sample.where(~F.col("check")) if min(sizes.values()) >= 50 else sample
-    counts = (counted.mapInArrow(_count_grams, schema)
+    counts = (with_small_batches(counted).mapInArrow(_count_grams, schema)
               .groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n")).toPandas())
     model = LanguageModel(languages, _learn_levels(counts, languages), np.zeros(len(languages)), np.zeros(len(languages)))
     checks = (sample.where("check") if min(sizes.values()) >= 50 else sample)
@@ -268,7 +268,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> Da
                     [*kept.columns[:-1], pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
                     [*kept.schema.names[:-1], "lang_pred", "score", "accepted"])
 
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
+    return with_small_batches(docs).select(*keep, F.col("text").alias("__text")).mapInArrow(
         run, extended(docs.select(*keep), "lang_pred string, score double, accepted boolean"))
 
 

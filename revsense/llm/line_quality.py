@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.llm.words import SPACE, STEP, TextSlice, mix, slices
-from revsense.llm.work import extended
+from revsense.llm.work import extended, with_small_batches
 from revsense.sources.tables import read_table
 
 LEAST_WORDS = 10
@@ -148,7 +148,7 @@ def _judge(with_text: bool):
 
 def judge(docs: DataFrame, keep: list[str], with_text: bool = False) -> DataFrame:
     """Columns ``keep`` of all documents with counts and verdicts, and ``clean_text`` if asked for."""
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
+    return with_small_batches(docs).select(*keep, F.col("text").alias("__text")).mapInArrow(
         _judge(with_text), extended(docs.select(*keep), COLUMNS + ", clean_text string" * with_text))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revsense.llm.pieces import load, read_model, texts_within
 from revsense.llm.words import large_binary
+from revsense.llm.work import with_small_batches
 from revsense.sources.tables import read_table
 
 ROW_IDS = 2048
@@ -137,7 +138,7 @@ def packed_rows(docs: DataFrame, model: bytes | None = None, row_ids: int = ROW_
         if ids:
             yield from _batches(pack_block(ids, names, row_ids), kind)
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
+    return with_small_batches(docs).select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
         run, "ids binary, positions binary, ends array<int>, doc_ids array<bigint>, offsets array<bigint>")
 
 

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from revsense.llm.words import SortedHashes, large_binary, mix
-from revsense.llm.work import extended
+from revsense.llm.work import extended, with_small_batches
 from revsense.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-KNOWN_WORDS = 1_000_000     # words whose ids a task keeps; beyond them it starts anew
+KNOWN_WORDS = 300_000     # words whose ids a task keeps; beyond them it starts anew
 ROUND_WORDS = 50_000      # new words merged together
 NO_PAIR = np.iinfo(np.int32).max
 
@@ -252,7 +252,7 @@ def texts_within(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
 def encode_documents(docs: DataFrame, keep: list[str], model: bytes | None = None, digest: bool = False) -> DataFrame:
     """Encode ``text``: the columns ``keep``, ``n_tokens``, then ``ids`` and ``decoded`` or their digests."""
     out = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, decoded string"
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(
+    return with_small_batches(docs).select(*keep, F.col("text").alias("__text")).mapInArrow(
         encoder(docs.sparkSession, model or read_model(), digest),
         extended(docs.select(*keep), f"n_tokens long, {out}"))
 

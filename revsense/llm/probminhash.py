@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from revsense.llm.components import components
 from revsense.llm.words import STEP, TextSlice, mix, run_hashes, slices
-from revsense.llm.work import Stored, stored, whole_rows, with_bound
+from revsense.llm.work import Stored, stored, whole_rows, with_bound, with_small_batches
 from revsense.sources.tables import read_table
 
 SHINGLE = 5
@@ -154,7 +154,7 @@ def text_key(text: Column) -> Column:
 def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
     """``node`` (key of a text) and ``root`` (key of its class) of all texts that have a near duplicate."""
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").where("node is not null")
-    sketches = Stored(texts.mapInArrow(_sketch(by_count), "node binary, bands array<long>"), "near-duplicates")
+    sketches = Stored(with_small_batches(texts).mapInArrow(_sketch(by_count), "node binary, bands array<long>"), "near-duplicates")
     members = Stored(sketches.df.dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket")), "near-duplicates")
     sizes = members.df.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = Stored(members.df.join(sizes, "bucket"), "near-duplicates")

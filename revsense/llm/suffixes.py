@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revsense.llm.minimisers import minimisers
 from revsense.llm.words import run_hashes, slices
-from revsense.llm.work import stored, with_bound
+from revsense.llm.work import stored, with_bound, with_small_batches
 from revsense.sources.tables import read_table
 
 LEAST = 50        # words of a repeated passage
@@ -107,7 +107,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shared_runs(texts: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``end`` of runs of words in ``texts`` (``doc``, ``text``) that occur elsewhere too."""
-    suffixes = stored(texts.mapInArrow(_selected, "head long, context long, doc long, at int"), "suffixes")
+    suffixes = stored(with_small_batches(texts).mapInArrow(_selected, "head long, context long, doc long, at int"), "suffixes")
     heads = stored(suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head"), "suffixes")
     some = stored(suffixes.join(with_bound(heads), "head"), "suffixes")
     kinds = stored(some.groupBy("context").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at")).alias("one")), "suffixes")

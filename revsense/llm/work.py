@@ -11,6 +11,23 @@ from revsense.session import fresh_dir
 BROADCAST_ROWS = 50_000
 
 
+BATCH_BYTES = 4 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH = "67108864b"
+
+
+def with_small_batches(df: DataFrame) -> DataFrame:
+    """The same table, whose session hands Python at most ``BATCH_BYTES`` of rows at a time.
+
+    Texts are long, and by default a batch holds 64 MB, several times over in each task.
+    A session that sets another size keeps it.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_CONF) == DEFAULT_BATCH:
+        conf.set(BATCH_CONF, str(BATCH_BYTES))
+    return df
+
+
 class Stored:
     """A table written once, so that losing an executor repeats none of what led to it."""
 
