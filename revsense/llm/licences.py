@@ -74,18 +74,31 @@ SPELLINGS = (
 )
 
 
+# Spellings only differ in texts that hold one of these; others are compared as they are.
+NAMING = ("licen", "under", "gnu", "gpl")
+
+
+def _holds(text: Column, parts: tuple[str, ...]) -> Column:
+    found = F.contains(text, F.lit(parts[0]))
+    for part in parts[1:]:
+        found = found | F.contains(text, F.lit(part))
+    return found
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, without copyright lines and punctuation; empty lines stay."""
-    text = F.regexp_replace(F.lower(text), F.lit(COPYRIGHT_LINE), F.lit(""))
+    text = F.lower(text)
+    text = F.when(_holds(text, ("copyright", "(c)", "©")), F.regexp_replace(text, F.lit(COPYRIGHT_LINE), F.lit(""))).otherwise(text)
     return F.split(F.regexp_replace(text, F.lit(r"[^\p{L}\p{N}\n]+"), F.lit(" ")), "\n")
 
 
 def canonical(words: Column) -> Column:
     """One spelling of lower-case text without punctuation."""
     words = F.trim(F.regexp_replace(words, F.lit(r"\s+"), F.lit(" ")))
+    spelled = words
     for pattern, spelling in SPELLINGS:
-        words = F.regexp_replace(words, F.lit(pattern), F.lit(spelling))
-    return words
+        spelled = F.regexp_replace(spelled, F.lit(pattern), F.lit(spelling))
+    return F.when(_holds(words, NAMING), spelled).otherwise(words)
 
 
 def digest(words: Column) -> Column:
