@@ -94,13 +94,18 @@ def canonical_lines(text: Column) -> Column:
 
 def canonical(words: Column) -> Column:
     """One spelling of lower-case text without punctuation."""
-    words = F.trim(F.regexp_replace(words, F.lit(r"\s+"), F.lit(" ")))
+    words = F.trim(words)
     spelled = words
     for pattern, spelling in SPELLINGS:
         spelled = F.regexp_replace(spelled, F.lit(pattern), F.lit(spelling))
     return F.when(_holds(words, NAMING), spelled).otherwise(words)
 
 
+def one_line(lines: Column) -> Column:
+    """Lines without punctuation as one, with single spaces."""
+    return F.array_join(F.filter(F.transform(lines, F.trim), lambda x: x != ""), " ")
+
+
 def digest(words: Column) -> Column:
     return F.sha2(canonical(words), 256)
 
@@ -114,7 +119,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 def digests(texts: DataFrame) -> DataFrame:
     """``licence`` and ``digest`` of licence texts given as ``licence`` and ``text``."""
-    return (texts.select("licence", digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest"))
+    return (texts.select("licence", digest(one_line(canonical_lines(F.col("text")))).alias("digest"))
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
@@ -123,7 +128,7 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     known = stored(known, "licences")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id",
                        canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-    whole = rows.select("key", "doc_id", digest(F.array_join("lines", " ")).alias("digest"))
+    whole = rows.select("key", "doc_id", digest(one_line(F.col("lines"))).alias("digest"))
     lines = rows.select("key", F.explode("lines").alias("line")).where("trim(line) != ''")
     named = (lines.select("key", digest(F.col("line")).alias("digest")).join(with_bound(known), "digest")
              .groupBy("key").agg(F.sort_array(F.collect_set("licence")).alias("in_lines")))
