@@ -14,11 +14,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from revsense.plans import messages, prepare, reports, scoring, training
+from revsense.plans import messages, prepare, reports, retraining, scoring, training
 from revsense.session import build_session
-from revsense.streaming import live, scorer
+from revsense.streaming import backfill, dashboard, live, scorer
 
-MODULES = (reports, prepare, training, scoring, messages, scorer, live)
+MODULES = (reports, prepare, training, retraining, scoring, messages, scorer, backfill, dashboard, live)
 
 
 def find_job(name: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import parse_finite
@@ -77,6 +77,35 @@ def late_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(_records(spark, tables_dir))
 
 
+def scoring_delay(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Per UTC day of scoring, percentiles of the whole seconds from sending to scoring.
+
+    A percentile is the smallest delay that at least so many percent of the day's scorings
+    don't exceed.  Scorings are counted per day and delay first, so what is ordered within a
+    day is one short row per distinct delay.
+    """
+    position = ["partition_id", "msg_offset"]
+    sent = records.groupBy(*position).agg(F.min("sent_at").alias("sent_at"))
+    scored = log.where(F.col("scored_at").isNotNull()).select(*position, "scored_at").join(sent, position)
+    scored_us, sent_us = F.unix_micros("scored_at"), F.unix_micros("sent_at")
+    delays = scored.groupBy(
+        F.date_from_unix_date(F.floor(scored_us / 86_400_000_000).cast("int")).alias("day"),
+        F.floor((scored_us - sent_us) / 1_000_000).alias("delay")).agg(F.count("*").alias("n"))
+    day = Window.partitionBy("day")
+    running = delays.select("day", "delay", "n", F.sum("n").over(day).alias("_all"),
+                            F.sum("n").over(day.orderBy("delay")).alias("_to_here"))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("_to_here") * 100 >= F.col("_all") * p, F.col("delay"))).alias(f"p{p}_seconds")
+    return running.groupBy("day").agg(
+        F.sum("n").alias("scorings"), percentile(50), percentile(95), percentile(99),
+        F.max("delay").alias("max_seconds"))
+
+
+def scoring_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring_delay(_records(spark, tables_dir), tables.scoring_log(spark, tables_dir))
+
+
 def test_split_messages(labeled: DataFrame, split: str = "test") -> tuple[DataFrame, DataFrame]:
     """(messages, rejected) for one split: a row whose label is not a finite number is rejected."""
     rows = labeled.where(F.col("split") == split).withColumn("_label", parse_finite("label"))

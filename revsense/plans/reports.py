@@ -362,6 +362,35 @@ def product_label_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_label_drift(_store(spark, tables_dir))
 
 
+def product_complaint_words(store: DataFrame, n: int = FEED_SIZE) -> DataFrame:
+    """Per product, the ``n`` words most typical of its negative reviews.
+
+    A word's excess is the share of the product's negative reviews that hold it, less the
+    share of its other reviews that do.  Ranking compares these fractions as whole numbers,
+    so that rounding doesn't break ties.
+    """
+    negative = F.col("predicted_label").eqNullSafe("negative")
+    rows = store.where(F.col("product_id") != "")
+    totals = rows.groupBy("product_id").agg(_count_if(negative).alias("_bad"), _count_if(~negative).alias("_rest"))
+    words = rows.select("product_id", negative.alias("_negative"),
+                        F.explode(F.array_distinct(F.split("text", " +"))).alias("word"))
+    counts = words.where(F.col("word") != "").groupBy("product_id", "word").agg(
+        _count_if(F.col("_negative")).alias("complaints"), _count_if(~F.col("_negative")).alias("others"))
+    complaints, others, bad, rest = [F.col(c).cast("decimal(18,0)") for c in ("complaints", "others", "_bad", "_rest")]
+    # Within a product, (complaints / bad - others / rest) orders words as its multiple by bad * rest does.
+    lead = F.when(F.col("_rest") == 0, complaints).otherwise(complaints * rest - others * bad)
+    typical = (counts.where(F.col("complaints") > 0).join(totals, "product_id")
+               .withColumn("_lead", lead).where(F.col("_lead") > 0))
+    order = Window.partitionBy("product_id").orderBy(F.col("_lead").desc(), F.col("complaints").desc(), "word")
+    excess = F.col("complaints") / F.col("_bad") - F.coalesce(_ratio(F.col("others"), F.col("_rest")), F.lit(0.0))
+    return typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "product_id", "rank", "word", "complaints", "others", excess.alias("excess"))
+
+
+def product_complaint_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_complaint_words(_store(spark, tables_dir))
+
+
 # --- archive -------------------------------------------------------------------------------
 
 def archive_predictions_by_day_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

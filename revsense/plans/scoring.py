@@ -55,6 +55,23 @@ def evaluate_test_split(model: PipelineModel, labeled: DataFrame) -> DataFrame:
                             (F.col("correct") / F.col("rows")).alias("accuracy"))
 
 
+def split_leakage(model: PipelineModel, labeled: DataFrame) -> DataFrame:
+    """Accuracy on val and test rows whose text is also a train row's, and on the others.
+
+    Texts are compared by their SHA-256, and counted per text before they are joined, so
+    that neither texts nor copies are shuffled.
+    """
+    rows = kept_rows(labeled).select("split", "label", "clean_text").withColumn("_text", F.sha2("clean_text", 256))
+    trained = rows.where(F.col("split") == "train").select("_text").distinct().withColumn("_trained", F.lit(True))
+    scored = model.transform(spread_for_cpu(rows.where(F.col("split").isin("val", "test"))))
+    per_text = scored.groupBy("split", "_text").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    seen = F.col("_trained").isNotNull().alias("seen")
+    sums = per_text.join(trained, "_text", "left").groupBy("split", seen).agg(
+        F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
+    return sums.withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
 def rescore_predictions(model: PipelineModel, store: DataFrame) -> DataFrame:
     """How often scoring the stored text again reproduces the stored class."""
     scored = predict(model, store.select("text", "predicted_label").withColumnRenamed(
@@ -88,6 +105,11 @@ def evaluate_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_test_split(model, tables.labeled_splits(spark, tables_dir))
 
 
+def split_leakage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = training.ensure_model(spark, tables_dir)
+    return split_leakage(model, tables.labeled_splits(spark, tables_dir))
+
+
 def rescore_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = training.ensure_model(spark, tables_dir)
     return rescore_predictions(model, tables.scored_reviews(spark, tables_dir))

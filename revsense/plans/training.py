@@ -190,7 +190,8 @@ class TrainingRun:
         return min(self.class_rows, key=lambda c: (-self.class_rows[c], c))
 
 
-def _correct(model, featurized: DataFrame) -> int:
+def correct_rows(model, featurized: DataFrame) -> int:
+    """How many rows a fitted classifier gives their own label."""
     scored = model.transform(featurized)
     return scored.agg(F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("c")).first()["c"]
 
@@ -225,7 +226,7 @@ def fit_candidates(labeled: DataFrame, model_stop_words, which=(LOGISTIC, NAIVE_
     def fit_one(name: str) -> Candidate:
         estimator = logistic_regression() if name == LOGISTIC else naive_bayes()
         model = estimator.fit(train_features)
-        return Candidate(name, model, run.val_rows, _correct(model, val_features))
+        return Candidate(name, model, run.val_rows, correct_rows(model, val_features))
 
     try:
         # The candidates are fitted concurrently: naive Bayes is one pass, and

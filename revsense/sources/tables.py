@@ -15,6 +15,7 @@ FOOD_REVIEWS = "food_reviews"
 LABELED_SPLITS = "labeled_splits"
 REVIEW_MESSAGES = "review_messages"
 SCORED_REVIEWS = "scored_reviews"
+SCORING_LOG = "scoring_log"
 WORD_LISTS = "word_lists"
 LEXICON = "lexicon"
 
@@ -31,6 +32,7 @@ SCHEMAS = {
     SCORED_REVIEWS: (
         "oid STRING, review_id STRING, product_id STRING, user_id STRING, score DOUBLE, "
         "text STRING, real_label STRING, predicted_label STRING, scored_at STRING"),
+    SCORING_LOG: "log_id BIGINT, partition_id INT, msg_offset BIGINT, scored_at TIMESTAMP",
     WORD_LISTS: "word STRING, list_name STRING",
     LEXICON: "word STRING, lemma STRING, kind STRING",
 }
@@ -69,6 +71,10 @@ def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCORED_REVIEWS)
 
 
+def scoring_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SCORING_LOG)
+
+
 def word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WORD_LISTS)
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import label_name
@@ -83,7 +83,8 @@ def prediction_records(accepted: DataFrame, model: PipelineModel) -> DataFrame:
         "predicted_label", "scored_at", F.to_date("scored_at").alias("day"))
 
 
-def _write_trigger(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...]) -> None:
+def write_trigger(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...]) -> None:
+    """Write one trigger's rows to folders of their own, replacing those of an earlier attempt."""
     (df.withColumn(runner.BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, runner.BATCH_COL).parquet(path))
@@ -98,10 +99,10 @@ def scorer_writer(model: PipelineModel | None, paths: ScorerPaths):
             accepted = accepted_messages(batch, extra=("_stamp",))
             if model is not None:
                 out = prediction_records(accepted.withColumnRenamed("_stamp", "scored_at"), model)
-                _write_trigger(out, paths.predictions, batch_id, ("day",))
+                write_trigger(out, paths.predictions, batch_id, ("day",))
             else:
-                _write_trigger(accepted.select(*ARCHIVE_COLUMNS), paths.predictions, batch_id, ())
-            _write_trigger(rejected_messages(batch), paths.rejects, batch_id, ())
+                write_trigger(accepted.select(*ARCHIVE_COLUMNS), paths.predictions, batch_id, ())
+            write_trigger(rejected_messages(batch), paths.rejects, batch_id, ())
         finally:
             batch.unpersist()
     return write
@@ -129,7 +130,8 @@ def score_topic(spark: SparkSession, topic: Topic, model: PipelineModel, paths:
 def _read_trigger_table(spark: SparkSession, path: str, columns: tuple[str, ...], schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*columns)
+    # The schema is declared, as a topic without such records leaves the folder without files.
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 PREDICTION_SCHEMA = ("partition_id int, msg_offset bigint, review_id string, product_id string, "
@@ -184,11 +186,13 @@ def replay_test_split_job(spark: SparkSession, tables_dir: str, root: str | None
     return replay_totals(stored)
 
 
-def replay_totals(stored: DataFrame) -> DataFrame:
+def prediction_counts() -> list[Column]:
+    """Aggregates over stored predictions: all, those of each class, and the correct ones."""
     label = F.col("predicted_label")
-    return stored.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(label == "positive", 1)).alias("positive"),
-        F.count(F.when(label == "neutral", 1)).alias("neutral"),
-        F.count(F.when(label == "negative", 1)).alias("negative"),
-        F.count(F.when(label == F.col("real_label"), 1)).alias("correct"))
+    return [F.count("*").alias("total"),
+            *[F.count_if(label == name).alias(name) for name in ("positive", "neutral", "negative")],
+            F.count_if(label == F.col("real_label")).alias("correct")]
+
+
+def replay_totals(stored: DataFrame) -> DataFrame:
+    return stored.agg(*prediction_counts())
