@@ -10,9 +10,10 @@ its weight, every time in a random one of a text's registers, and a register
 keeps the shingle that came first.  Arrivals are drawn up to the time by which
 all registers are filled, not beyond.  The share of equal registers estimates
 the similarity.  Texts that agree in all registers of a band meet in a bucket,
-where each is compared with the bucket's most connected text only, and what the
+where each is compared with the bucket's most connected text, and what the
 comparison of whole texts confirms is a link.  Documents connected by links form
-a class.
+a class.  Texts of different classes that still meet in a bucket get others to
+compare with; in buckets of up to ``ALL_MEET`` texts, all of these at last.
 
 Equal texts are one text throughout, however many copies there are.  A text of
 fewer than five words is one shingle.  A null text and one without words are like
@@ -37,6 +38,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5       # a pair at the threshold misses all bands once in 14,000 times
 ROUNDS = 4                # times that texts still apart in a bucket get another to compare with
+ALL_MEET = 128            # texts in a bucket up to which all that are then still apart are compared
 
 
 def shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +153,25 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def pairs_with_heads(placed: DataFrame, k: int) -> DataFrame:
+    """Pairs of one text of each bucket with those of other classes in it."""
+    # Later rounds also try texts that are less connected.
+    turn = (F.xxhash64("root", F.lit(k)) % 4 == 0) & F.lit(k > 0)
+    heads = (placed.groupBy("bucket")
+             .agg(F.max(F.struct(turn.alias("turn"), "degree", "node", "root")).alias("head"),
+                  F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high"))
+    return placed.join(heads.select("bucket", "head.node", "head.root").toDF("bucket", "other", "other_root"), "bucket").where(
+        "root != other_root")
+
+
+def pairs_in_small_buckets(placed: DataFrame) -> DataFrame:
+    """Pairs of all texts of different classes in buckets of up to ``ALL_MEET`` texts."""
+    small = placed.where(F.col("size") <= ALL_MEET).select("bucket", "node", "root")
+    others = small.toDF("other_bucket", "other", "other_root")
+    return small.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("root") < F.col("other_root")))
+
+
 def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
     """``node`` (key of a text) and ``root`` (key of its class) of all texts that have a near duplicate."""
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").where("node is not null")
@@ -164,18 +185,12 @@ def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float
     degree = shared.df.groupBy("node").agg(F.sum("size").alias("degree"))
     nodes = stored(texts.join(degree, "node").dropDuplicates(["node"]), "near-duplicates")
     roots = shared.df.select("node").distinct().withColumn("root", F.col("node"))
-    links = None
-    tried = None
-    for k in range(ROUNDS):
-        placed = shared.df.select("bucket", "node").join(nodes.select("node", "degree"), "node").join(roots, "node")
-        # Later rounds also try texts that are less connected.
-        turn = (F.xxhash64("root", F.lit(k)) % 4 == 0) & F.lit(k > 0)
-        heads = (placed.groupBy("bucket")
-                 .agg(F.max(F.struct(turn.alias("turn"), "degree", "node", "root")).alias("head"),
-                      F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low < high"))
-        pairs = (placed.join(heads.select("bucket", "head.node", "head.root").toDF("bucket", "b", "other_root"), "bucket")
-                 .where("root != other_root").select(F.col("node").alias("a"), "b").distinct())
+    links = tried = None
+    k = 0
+    while k <= ROUNDS:
+        placed = shared.df.join(nodes.select("node", "degree"), "node").join(roots, "node")
+        met = pairs_with_heads(placed, k) if k < ROUNDS else pairs_in_small_buckets(placed)
+        pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         checked = stored(
@@ -187,10 +202,12 @@ def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float
         links = found if links is None else links.union(found)
         tried = checked.select("a", "b") if tried is None else tried.union(checked.select("a", "b"))
         if found.isEmpty():
-            break
+            k = max(k + 1, ROUNDS)
+            continue
         roots = shared.df.select("node").distinct().join(components(links), "node", "left").select(
             "node", F.coalesce("root", "node").alias("root"))
         roots = stored(roots, "near-duplicates")
+        k += 1
     return roots
 
 
