@@ -13,7 +13,9 @@ the similarity.  Texts that agree in all registers of a band meet in a bucket,
 where each is compared with the bucket's most connected text, and what the
 comparison of whole texts confirms is a link.  Documents connected by links form
 a class.  Texts of different classes that still meet in a bucket get others to
-compare with; in buckets of up to ``ALL_MEET`` texts, all of these at last.
+compare with; in buckets of up to ``ALL_MEET`` texts, all of these at last.  In larger
+ones, texts are compared if they share a shingle that is rare enough: two texts that
+are alike share so many that not all of these can be among their most frequent.
 
 Equal texts are one text throughout, however many copies there are.  A text of
 fewer than five words is one shingle.  A null text and one without words are like
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5       # a pair at the threshold misses all bands once in 14,000 times
 ROUNDS = 4                # times that texts still apart in a bucket get another to compare with
 ALL_MEET = 128            # texts in a bucket up to which all that are then still apart are compared
+SLOTS = 1 << 21           # counters that shingles share, by hash, to be put in order of frequency
 
 
 def shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -172,6 +176,70 @@ def pairs_in_small_buckets(placed: DataFrame) -> DataFrame:
     return small.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("root") < F.col("other_root")))
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            _, items, _ = counted(*shingles(part))
+            slots, n = np.unique(items % np.uint64(SLOTS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
+
+
+def leading(of: np.ndarray, items: np.ndarray, weights: np.ndarray, frequency: np.ndarray, by_count: bool,
+            least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each text's rarest items, as many as one that is ``least`` alike can lack all but the last of.
+
+    Beside it, how much of the text is left from that item on, and the text's size.  By count, what is left is a
+    share of the text and sizes are 0.
+    """
+    order = np.lexsort((items, frequency[(items % np.uint64(SLOTS)).astype(np.int64)], of))
+    of = of[order]
+    weights = weights[order] if by_count else np.ones(len(of))
+    total = np.bincount(of, weights)[of] if len(of) else weights
+    before = np.cumsum(weights) - weights
+    heads = np.searchsorted(of, of)
+    left = total - (before - before[heads])
+    kept = left >= least * total - 1e-6
+    return order[kept], (left / total if by_count else left)[kept], (np.zeros(len(of)) if by_count else total)[kept]
+
+
+def _leading(by_count: bool, least: float, frequency: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                of, items, weights = counted(*shingles(part))
+                at, left, size = leading(of, items, weights, frequency.value, by_count, least)
+                rows = batch.slice(part.begin, part.end - part.begin).select(["node", "root"]).take(pa.array(of[at]))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(items[at].view(np.int64)), pa.array(left), pa.array(size)],
+                    ["node", "root", "item", "left", "size"])
+    return run
+
+
+def pairs_by_rare_shingles(texts: DataFrame, by_count: bool, least: float) -> DataFrame:
+    """Pairs of different classes among ``texts`` (``node``, ``root``, ``text``), with all that are ``least`` alike.
+
+    All texts have their shingles in one order, rare ones first.  From the first shingle that two texts share, each
+    has at least as many left as they share, so pairs with fewer left there are not alike.
+    """
+    spark = texts.sparkSession
+    counts = (with_small_batches(texts.select("text")).mapInArrow(_slot_counts, "slot int, n long")
+              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counts["slot"]] = counts["n"]
+    rare = stored(texts.select("node", "root", "text").mapInArrow(
+        _leading(by_count, least, spark.sparkContext.broadcast(frequency)),
+        "node binary, root binary, item long, left double, size double"), "near-duplicates")
+    # What lies in one class only has no one to meet.
+    mixed = stored(rare.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("item"), "near-duplicates")
+    rare = stored(rare.join(with_bound(mixed), "item"), "near-duplicates")
+    shared = least if by_count else least / (1 + least) * (F.col("x.size") + F.col("y.size"))
+    return (rare.alias("x").join(rare.alias("y"), (F.col("x.item") == F.col("y.item")) & (F.col("x.node") < F.col("y.node"))
+                                 & (F.col("x.root") != F.col("y.root"))
+                                 & (F.least("x.left", "y.left") >= shared - F.lit(1e-6)))
+            .select("x.node", F.col("y.node").alias("other")))
+
+
 def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
     """``node`` (key of a text) and ``root`` (key of its class) of all texts that have a near duplicate."""
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").where("node is not null")
@@ -189,7 +257,14 @@ def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float
     k = 0
     while k <= ROUNDS:
         placed = shared.df.join(nodes.select("node", "degree"), "node").join(roots, "node")
-        met = pairs_with_heads(placed, k) if k < ROUNDS else pairs_in_small_buckets(placed)
+        if k < ROUNDS:
+            met = pairs_with_heads(placed, k)
+        else:
+            large = placed.where(F.col("size") > ALL_MEET)
+            mixed = large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+            open_ = stored(large.join(mixed, "bucket").select("node", "root").distinct(), "near-duplicates")
+            met = pairs_in_small_buckets(placed).select("node", "other").union(
+                pairs_by_rare_shingles(nodes.join(open_, "node"), by_count, least))
         pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")

@@ -6,10 +6,12 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from revsense.llm import debruijn, probminhash, suffixes
 from revsense.llm.components import components
+from revsense.llm.words import slices
 
 
 def split(text):
@@ -88,6 +90,27 @@ def test_texts_still_apart_in_a_small_bucket_all_meet(spark):
     assert sorted(map(tuple, met)) == [("a", "c"), ("b", "c"), ("c", "d")]
 
 
+@pytest.mark.parametrize("by_count", [False, True])
+def test_pairs_on_one_template_are_found_in_large_buckets(spark, monkeypatch, by_count):
+    monkeypatch.setattr(probminhash, "ALL_MEET", 1)
+    monkeypatch.setattr(probminhash, "ROUNDS", 1)
+    rng = np.random.default_rng(3)
+    template = [f"w{k}" for k in rng.integers(0, 250, 400)]
+    texts = []
+    for page in range(40):
+        for changes in (12, 3):
+            own = list(template if changes == 12 else texts[-1].split())
+            for at in rng.choice(400, changes, replace=False):
+                own[at] = f"p{page}-{changes}-{at}"
+            texts.append(" ".join(own))
+    items = [probminhash.shingles(next(slices(pa.array([t]))))[1] for t in texts]
+    near = {(a, b) for a in range(80) for b in range(a) if probminhash.similarity(items[a], items[b], by_count) >= 0.8}
+    assert {(a, a - 1) for a in range(1, 80, 2)} <= near
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root = {r.doc_id: bytes(r.root) for r in probminhash.document_classes(docs, by_count).collect()}
+    assert [(a, b) for a, b in near if root[a] != root[b]] == []
+
+
 def test_nothing_in_nothing_out(no_docs):
     assert debruijn.without_repeats(no_docs).count() == 0
     assert suffixes.repeated_passages(no_docs).count() == 0
