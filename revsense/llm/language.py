@@ -35,6 +35,7 @@ ORDER = 4                 # characters of the longest n-grams
 SAMPLE_PER_LANGUAGE = 600  # labelled documents that a language's model is learned from
 ALPHABET = 1 << 12        # characters that share the probability left for unseen ones
 SCORE_CHARACTERS = 20     # length at which the score weighs the evidence
+LEAST_APART = 0.1         # cross-entropy that texts of one language may differ by, however long they are
 
 
 @dataclass
@@ -52,14 +53,15 @@ class LanguageModel:
     languages: list[str]
     levels: list[Level]           # by length, from 1
     mean: np.ndarray              # cross-entropy of each language's own texts
-    spread: np.ndarray            # how far they lie above it, times the root of their length
+    apart: np.ndarray             # how far long ones lie above it, by topic and style
+    spread: np.ndarray            # how far all lie above it, times the root of their length
 
     def predict(self, entropy: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
         """Index of the best language, score and acceptance for rows of cross-entropies."""
         best = entropy.argmin(axis=1)
         low = entropy[np.arange(len(best)), best]
         score = 1 / np.exp(SCORE_CHARACTERS * (low[:, None] - entropy)).sum(axis=1)
-        limit = self.mean[best] + self.spread[best] / np.sqrt(np.maximum(length, 1))
+        limit = self.mean[best] + self.apart[best] + self.spread[best] / np.sqrt(np.maximum(length, 1))
         return best, score, low <= limit
 
 
@@ -216,20 +218,27 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     counted = sample.where(~F.col("check")) if min(sizes.values()) >= 50 else sample
     counts = (with_small_batches(counted).mapInArrow(_count_grams, schema)
               .groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n")).toPandas())
-    model = LanguageModel(languages, _learn_levels(counts, languages), np.zeros(len(languages)), np.zeros(len(languages)))
+    model = LanguageModel(languages, _learn_levels(counts, languages), *np.zeros((3, len(languages))))
     checks = (sample.where("check") if min(sizes.values()) >= 50 else sample)
     scored = checks.mapInArrow(_own_entropies(rows.sparkSession, model), "lang string, entropy double, letters long").toPandas()
     for k, language in enumerate(languages):
         own = scored[scored["lang"] == language]
         if len(own):
             model.mean[k] = own["entropy"].median()
-            above = (own["entropy"] - model.mean[k]) * np.sqrt(own["letters"])
-            model.spread[k] = 2 * max(above.max(), 5.0)
+            above = own["entropy"] - model.mean[k]
+            long = own["letters"] >= own["letters"].median()
+            model.apart[k] = max(2 * _nearly_highest(above[long]), LEAST_APART)
+            model.spread[k] = 2 * max(_nearly_highest(above * np.sqrt(own["letters"])), 5.0)
         else:
-            model.mean[k], model.spread[k] = np.inf, 0
+            model.mean[k] = np.inf
     return model
 
 
+def _nearly_highest(values: pd.Series) -> float:
+    """A high quantile that a single odd text doesn't move."""
+    return float(values.quantile(0.99, interpolation="lower"))
+
+
 def _own_entropies(spark: SparkSession, model: LanguageModel) -> Callable:
     shared = spark.sparkContext.broadcast(model)
 

@@ -7,11 +7,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from revsense.llm import language, licences, line_quality, mixing, packing, pieces, scaled_sketch
+from revsense.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -140,6 +143,21 @@ def test_language_on_held_out_documents(spark, tables, sf_medium):
     assert language.identify_languages(spark, tables[1]).count() == 0
 
 
+def test_very_long_texts_are_accepted(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang is not null")
+    model = language.fit(docs.where(~language.held_out(F.col("doc_id"))))
+    own = docs.where(language.held_out(F.col("doc_id"))).select("lang", "text").toPandas()
+    parts = [next(slices(pa.array([text]))) for text in own["text"]]
+    own["entropy"] = [language.cross_entropies(p, model)[0][0, model.languages.index(k)] for p, k in zip(parts, own["lang"])]
+    long = []
+    for name, texts in own.groupby("lang"):
+        above = texts[texts["entropy"].rank(pct=True).between(0.6, 0.9)]
+        text = " ".join(above["text"])
+        long.append((name, " ".join([text] * (1 + 1_000_000 // len(text)))))
+    got = language.predict(spark.createDataFrame(long, "lang string, text string"), model, ["lang"]).collect()
+    assert len(got) == 4 and all(r.lang_pred == r.lang and r.accepted for r in got)
+
+
 def test_pipeline_stages(spark, tables):
     for name in tables:
         docs = spark.read.parquet(f"{name}/documents.parquet")
