@@ -23,11 +23,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.llm.words import STEP, SortedHashes, TextSlice, mix, slices
-from revsense.llm.work import extended, whole_rows, with_small_batches
+from revsense.llm.work import extended, stored, whole_rows, with_small_batches
 from revsense.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -35,6 +35,8 @@ ORDER = 4                 # characters of the longest n-grams
 SAMPLE_PER_LANGUAGE = 600  # labelled documents that a language's model is learned from
 ALPHABET = 1 << 12        # characters that share the probability left for unseen ones
 SCORE_CHARACTERS = 20     # length at which the score weighs the evidence
+FEW = 50                  # documents below which a language's own are held out in turn
+FOLDS = 5
 LEAST_APART = 0.1         # cross-entropy that texts of one language may differ by, however long they are
 
 
@@ -204,7 +206,9 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
 
     The sample is chosen by a hash of the text, so it is the same on every run.
     A fifth of it isn't counted but sets how far a text may lie from its
-    language before it is rejected.  Without any labelled text there is no model.
+    language before it is rejected.  A language of fewer than ``FEW`` documents is learned
+    from all of them, and each is also scored by a model of the others to set that limit.
+    Without any labelled text there is no model.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -213,14 +217,13 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     languages = sorted(sizes)
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    sample = rows.where(part < share[F.col("lang")]).withColumn("check", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
-    schema = "".join(f"c{k} int, " for k in range(ORDER)) + "lang string, n long"
-    counted = sample.where(~F.col("check")) if min(sizes.values()) >= 50 else sample
-    counts = (with_small_batches(counted).mapInArrow(_count_grams, schema)
-              .groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n")).toPandas())
-    model = LanguageModel(languages, _learn_levels(counts, languages), *np.zeros((3, len(languages))))
-    checks = (sample.where("check") if min(sizes.values()) >= 50 else sample)
-    scored = checks.mapInArrow(_own_entropies(rows.sparkSession, model), "lang string, entropy double, letters long").toPandas()
+    few = F.col("lang").isin([k for k, n in sizes.items() if n < FEW])
+    sample = stored(rows.where(part < share[F.col("lang")]), "languages")
+    check = ~few & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
+    model = _learn(sample.where(~check), languages)
+    scored = _scored(sample.where(check), model)
+    if min(sizes.values()) < FEW:
+        scored = pd.concat([scored, _scored_in_turn(sample.where(few))])
     for k, language in enumerate(languages):
         own = scored[scored["lang"] == language]
         if len(own):
@@ -234,6 +237,38 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     return model
 
 
+def _learn(texts: DataFrame, languages: list[str]) -> LanguageModel:
+    """A model of ``text`` by ``lang``, still without limits."""
+    schema = "".join(f"c{k} int, " for k in range(ORDER)) + "lang string, n long"
+    counts = (with_small_batches(texts).mapInArrow(_count_grams, schema)
+              .groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n")).toPandas())
+    return LanguageModel(languages, _learn_levels(counts, languages), *np.zeros((3, len(languages))))
+
+
+def _scored(texts: DataFrame, model: LanguageModel) -> pd.DataFrame:
+    """``lang``, ``entropy`` under its model and number of ``letters`` of each text."""
+    return texts.select("lang", "text").mapInArrow(
+        _own_entropies(texts.sparkSession, model), "lang string, entropy double, letters long").toPandas()
+
+
+def _scored_in_turn(texts: DataFrame) -> pd.DataFrame:
+    """The same for languages of few texts, each text under a model of others; a single text is cut in half."""
+    by_language = Window.partitionBy("lang")
+    half = F.ceil(F.length("text") / 2).cast("int")
+    halves = F.array(F.substring("text", F.lit(1), half), F.substring("text", half + 1, F.length("text")))
+    parts = (texts.withColumn("alone", F.count("*").over(by_language) == 1)
+             .select("lang", F.explode(F.when(F.col("alone"), halves).otherwise(F.array("text"))).alias("text")))
+    turns = stored(parts.select("lang", "text", F.least(F.count("*").over(by_language), F.lit(FOLDS)).alias("turns"),
+                                F.row_number().over(by_language.orderBy(F.xxhash64("text"))).alias("place"))
+                   .select("lang", "text", "turns", (F.col("place") % F.col("turns")).alias("turn")), "languages")
+    # The texts that are left in a turn are a language of their own.
+    others = (turns.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1))).where("other != turn")
+              .select(F.concat_ws("#", "lang", "other").alias("lang"), "text"))
+    names = sorted(r["lang"] for r in others.select("lang").distinct().collect())
+    scored = _scored(turns.select(F.concat_ws("#", "lang", "turn").alias("lang"), "text"), _learn(others, names))
+    return scored.assign(lang=scored["lang"].str.rsplit("#", n=1).str[0])
+
+
 def _nearly_highest(values: pd.Series) -> float:
     """A high quantile that a single odd text doesn't move."""
     return float(values.quantile(0.99, interpolation="lower"))

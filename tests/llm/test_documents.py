@@ -158,6 +158,16 @@ def test_very_long_texts_are_accepted(spark, sf_medium):
     assert len(got) == 4 and all(r.lang_pred == r.lang and r.accepted for r in got)
 
 
+def test_a_rare_label_leaves_other_languages_alone(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang in ('en', 'de')").select("lang", "text")
+    before = language.fit(docs)
+    rare = spark.createDataFrame([("xx", "qu zorv qu zemb, ilk zorv ambel qu"), ("yy", "oma tari no"), ("yy", "tari oma vel no")], docs.schema)
+    after = language.fit(docs.union(rare))
+    assert after.languages == ["de", "en", "xx", "yy"] and np.isfinite(after.mean).all()
+    for name in ("mean", "apart", "spread"):
+        assert np.allclose(getattr(before, name), getattr(after, name)[:2], rtol=1e-4)
+
+
 def test_pipeline_stages(spark, tables):
     for name in tables:
         docs = spark.read.parquet(f"{name}/documents.parquet")
