@@ -204,21 +204,22 @@ def _row_hashes(codes: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of about ``per_language`` documents of each language.
 
-    The sample is chosen by a hash of the text, so it is the same on every run.
+    The sample is chosen by a hash of the text, so it is the same on every run; copies count once.
     A fifth of it isn't counted but sets how far a text may lie from its
     language before it is rejected.  A language of fewer than ``FEW`` documents is learned
     from all of them, and each is also scored by a model of the others to set that limit.
     Without any labelled text there is no model.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", F.xxhash64("text").alias("key")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     few = F.col("lang").isin([k for k, n in sizes.items() if n < FEW])
-    sample = stored(rows.where(part < share[F.col("lang")]), "languages")
+    sample = stored(rows.where(part < share[F.col("lang")]).distinct(), "languages")
     check = ~few & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
     model = _learn(sample.where(~check), languages)
     scored = _scored(sample.where(check), model)

@@ -168,6 +168,13 @@ def test_a_rare_label_leaves_other_languages_alone(spark, sf_medium):
         assert np.allclose(getattr(before, name), getattr(after, name)[:2], rtol=1e-4)
 
 
+def test_copies_count_once_for_languages(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang = 'en'").select("lang", "text").distinct()
+    copies = docs.orderBy("text").limit(1).crossJoin(spark.range(20_000)).select("lang", "text")
+    once, often = language.fit(docs), language.fit(docs.union(copies))
+    assert len(once.levels[-1].log_p) == len(often.levels[-1].log_p) and np.allclose(once.mean, often.mean)
+
+
 def test_pipeline_stages(spark, tables):
     for name in tables:
         docs = spark.read.parquet(f"{name}/documents.parquet")
