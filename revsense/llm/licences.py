@@ -11,6 +11,8 @@ each get its result; with no known licences, or no documents, nothing is found.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ NOTICES = (
     "This software is licensed under {}", "This software is released under {}", "This program is distributed under {}",
     "SPDX-License-Identifier: {}",
 )
+# Texts by licence and edition; they differ in addresses, links and appendices.
+TEXTS_DIR = Path(__file__).parent / "licence_texts"
 FULL_TEXTS = {
     "MIT": """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -103,17 +107,28 @@ def canonical(words: Column) -> Column:
 
 def one_line(lines: Column) -> Column:
     """Lines without punctuation as one, with single spaces."""
-    return F.array_join(F.filter(F.transform(lines, F.trim), lambda x: x != ""), " ")
+    return F.array_join(F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != ""), " ")
 
 
 def digest(words: Column) -> Column:
     return F.sha2(canonical(words), 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their whole texts; short ones without a title and with each of their names as title."""
+    files = [(path.stem.split("_")[0], path.read_text("utf-8")) for path in sorted(TEXTS_DIR.glob("*.txt"))]
+    found = [*FULL_TEXTS.items(), *files]
+    for licence, text in [x for x in found if len(x[1]) < 2000]:
+        title, _, rest = text.partition("\n")
+        body = rest if title.strip().endswith("License") else text
+        found += [(licence, body), *[(licence, f"{name}{end}\n{body}") for name in NAMES[licence] for end in ("", " License")]]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``digest`` of the full texts and notices listed here."""
+    """``licence`` and ``digest`` of the full texts and notices known here."""
     texts = [(k, n.format(name + end)) for k, names in NAMES.items() for name in names for n in NOTICES for end in ("", " License")]
-    frame = spark.createDataFrame([*texts, *FULL_TEXTS.items()], "licence string, text string")
+    frame = spark.createDataFrame([*texts, *full_texts()], "licence string, text string")
     return digests(frame)
 
 

@@ -114,6 +114,17 @@ def test_licences(spark):
     assert [got[k].licences for k in range(2, 7)] == [["Apache-2.0"], [], [], ["ISC", "MIT"], []]
 
 
+def test_whole_licence_texts(spark):
+    texts = licences.full_texts()
+    assert {k for k, _ in texts} == set(licences.NAMES) - {"AGPL-3.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"}
+    rows = [(i, k, "Copyright (c) 2021 Some Body\n\n" + text.upper()) for i, (k, text) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, own string, text string")
+    got = {r.doc_id: r.licence for r in licences.scan(docs, licences.known_licences(spark)).collect()}
+    assert [k for i, k, _ in rows if got[i] != k] == []
+    bare = spark.createDataFrame([(1, licences.FULL_TEXTS["MIT"].partition("\n")[2])], "doc_id long, text string")
+    assert licences.scan(bare, licences.known_licences(spark)).first().licence == "MIT"
+
+
 def test_sketches(spark, tables, odd_rows):
     for name in tables:
         rows = spark.read.parquet(f"{name}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
