@@ -240,6 +240,11 @@ def pairs_by_rare_shingles(texts: DataFrame, by_count: bool, least: float) -> Da
             .select("x.node", F.col("y.node").alias("other")))
 
 
+def with_degree(texts: DataFrame, degree: DataFrame) -> DataFrame:
+    """One row of each text that has a degree; copies are reduced within each task before any text moves."""
+    return texts.dropDuplicates(["node"]).join(degree, "node")
+
+
 def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
     """``node`` (key of a text) and ``root`` (key of its class) of all texts that have a near duplicate."""
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").where("node is not null")
@@ -251,7 +256,7 @@ def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float
     members.drop()
     # A text that meets many others is the best one to compare them with.
     degree = shared.df.groupBy("node").agg(F.sum("size").alias("degree"))
-    nodes = stored(texts.join(degree, "node").dropDuplicates(["node"]), "near-duplicates")
+    nodes = stored(with_degree(texts, degree), "near-duplicates")
     roots = shared.df.select("node").distinct().withColumn("root", F.col("node"))
     links = tried = None
     k = 0

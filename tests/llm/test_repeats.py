@@ -111,6 +111,13 @@ def test_pairs_on_one_template_are_found_in_large_buckets(spark, monkeypatch, by
     assert [(a, b) for a, b in near if root[a] != root[b]] == []
 
 
+def test_copies_of_a_text_are_reduced_before_they_are_joined(spark):
+    texts = spark.createDataFrame([(b"a", "x")] * 50 + [(b"b", "y")], "node binary, text string")
+    found = probminhash.with_degree(texts, spark.createDataFrame([(b"a", 3)], "node binary, degree long"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate") and [tuple(r) for r in found.collect()] == [(b"a", "x", 3)]
+
+
 def test_nothing_in_nothing_out(no_docs):
     assert debruijn.without_repeats(no_docs).count() == 0
     assert suffixes.repeated_passages(no_docs).count() == 0
