@@ -222,6 +222,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     sample = stored(rows.where(part < share[F.col("lang")]).distinct(), "languages")
     check = ~few & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
     model = _learn(sample.where(~check), languages)
+    if model is None:
+        return None
     scored = _scored(sample.where(check), model)
     if min(sizes.values()) < FEW:
         scored = pd.concat([scored, _scored_in_turn(sample.where(few))])
@@ -238,11 +240,13 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     return model
 
 
-def _learn(texts: DataFrame, languages: list[str]) -> LanguageModel:
-    """A model of ``text`` by ``lang``, still without limits."""
+def _learn(texts: DataFrame, languages: list[str]) -> LanguageModel | None:
+    """A model of ``text`` by ``lang``, still without limits; none if all texts are too short."""
     schema = "".join(f"c{k} int, " for k in range(ORDER)) + "lang string, n long"
     counts = (with_small_batches(texts).mapInArrow(_count_grams, schema)
               .groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return None
     return LanguageModel(languages, _learn_levels(counts, languages), *np.zeros((3, len(languages))))
 
 
@@ -266,7 +270,10 @@ def _scored_in_turn(texts: DataFrame) -> pd.DataFrame:
     others = (turns.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1))).where("other != turn")
               .select(F.concat_ws("#", "lang", "other").alias("lang"), "text"))
     names = sorted(r["lang"] for r in others.select("lang").distinct().collect())
-    scored = _scored(turns.select(F.concat_ws("#", "lang", "turn").alias("lang"), "text"), _learn(others, names))
+    model = _learn(others, names)
+    if model is None:
+        return pd.DataFrame({"lang": [], "entropy": [], "letters": []})
+    scored = _scored(turns.select(F.concat_ws("#", "lang", "turn").alias("lang"), "text"), model)
     return scored.assign(lang=scored["lang"].str.rsplit("#", n=1).str[0])
 
 
