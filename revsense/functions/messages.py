@@ -38,6 +38,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A text field that holds a number, at any depth.
+_NUMBER_IN_TEXT_FIELD = r'"(Id|ProductId|UserId|clean_text)"[ \t\n\r]*:[ \t\n\r]*-?[0-9]'
+# The next number that is the value of a key, and all before it.  Strings are passed over whole, so that
+# nothing in them counts, and no character is looked at twice.
+_NUMBER_VALUE = (r'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?![ \t\n\r]*+-?[0-9]))*+:[ \t\n\r]*+)'
+                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\n\r,}])')
+
+
+def numbers_as_written(payload: Column | str) -> Column:
+    """The payload with its numbers in quotes if a text field holds one.
+
+    The parser would turn the number 1.50 into the text 1.5.
+    """
+    raw = _col(payload)
+    return F.when(raw.rlike(_NUMBER_IN_TEXT_FIELD), F.regexp_replace(raw, F.lit(_NUMBER_VALUE), F.lit('$1"$2"'))).otherwise(raw)
+
+
 def parsed_payload(payload: Column | str) -> Column:
     """The payload as a map of key to raw value text; null unless a JSON object.
 
@@ -49,7 +66,8 @@ def parsed_payload(payload: Column | str) -> Column:
     # array, that value must be followed by nothing but white space.
     one_object = raw.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
     array = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(one_object & (F.size(array) == 1), F.get(array, 0))
+    # The lambda binds the parsed array, so that it is parsed once.
+    return F.get(F.transform(F.array(F.when(one_object, array)), lambda a: F.when(F.size(a) == 1, F.get(a, 0))), 0)
 
 
 def _key_is(key: str):
@@ -81,11 +99,7 @@ def decode_values(payload: Column | str, values: Column) -> Column:
     ok = reason.isNull()
 
     def text(key: str) -> Column:
-        value = values.getField(key)
-        # A number is kept as the payload spells it, so 1.50 doesn't become 1.5.
-        spelled = F.regexp_extract(raw, f'(?s).*"{key}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)', 1)
-        same = spelled.try_cast("double") == value.try_cast("double")
-        return F.when(ok, F.coalesce(F.when(same, spelled), value, F.lit("")))
+        return F.when(ok, F.coalesce(values.getField(key), F.lit("")))
 
     def number(key: str) -> Column:
         return F.when(ok, F.coalesce(parse_finite(values.getField(key)), F.lit(0.0)))
@@ -100,19 +114,15 @@ def decode_values(payload: Column | str, values: Column) -> Column:
         text("clean_text").alias("clean_text"))
 
 
-def decode_payload(payload: Column | str) -> Column:
-    """A struct: reason (null when accepted) and the six decoded fields."""
-    return decode_values(payload, payload_values(parsed_payload(payload)))
-
-
 def decode_column(df, payload_col: str = "payload", out_col: str = "_m"):
-    """Add the decoded struct, parsing each payload once.
+    """Add the decoded struct: reason (null when accepted) and the six decoded fields.
 
-    The parse and the per-key values are separate projections so that the
+    The parse, the per-key values and the fields are separate projections so that the
     JSON parser runs once per record however many fields read from it.
     """
-    parsed = df.withColumn("_values", payload_values(parsed_payload(payload_col)))
-    return parsed.withColumn(out_col, decode_values(F.col(payload_col), F.col("_values"))).drop("_values")
+    parsed = df.withColumn("_json", numbers_as_written(payload_col)).withColumn("_parsed", parsed_payload("_json"))
+    values = parsed.withColumn("_values", payload_values(F.col("_parsed")))
+    return values.withColumn(out_col, decode_values(payload_col, F.col("_values"))).drop("_json", "_parsed", "_values")
 
 
 def outcome(reason: Column | str) -> Column:

@@ -6,14 +6,11 @@ each row's key, so the result depends neither on row order nor on
 partitioning.  Rows are ordered by the hash; train takes the first positions,
 then val, then test.
 
-The plan never sorts the whole table.  Rows are bucketed by the top 16 bits
-of the hash; a count per bucket (at most 65,536 rows) gives each bucket's
-offset, and every bucket that lies wholly inside one split is labelled by a
-broadcast lookup of that small table.  Only the at most two buckets that
-straddle a cut are ranked exactly.  Those rows are first collapsed into
-distinct rows with a copy count, so a key repeated millions of times is one
-row in the ranking, and the copies are re-created afterwards in bounded
-chunks spread over tasks.
+The plan never sorts the whole table, and never moves whole rows.  Hashes are counted by
+their top 16 bits, and in the one or two of these buckets in which a split ends, by their
+full value.  That gives the hash at which each split ends, and all rows are labelled where
+they lie by comparing hashes.  Only if copies of one row must be divided between two splits
+are these collapsed into a count and made anew, in bounded chunks spread over tasks.
 
 ``approx_split`` draws each row independently (probability 0.8 / 0.1 / 0.1)
 from a hash of its key and its copy number, again independent of order.
@@ -73,52 +70,69 @@ def split_sizes(total: Column) -> tuple[Column, Column, Column]:
     return total - holdout, holdout - test, test
 
 
+def _cut_points(hashes: DataFrame) -> list[tuple[int, int, int]]:
+    """Where train and val end in the order of hashes (``_h``), rows counted from the least hash.
+
+    For each of the two: the hash at that place, how many of its rows come before the place, and the row
+    number at which its rows begin.  Only hashes are looked at.
+    """
+    bucket = F.shiftright(F.col("_h"), 64 - BUCKET_BITS).cast("int")
+    counts = hashes.groupBy(bucket.alias("_b")).agg(F.count("*").alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    n_train, n_val, _ = split_sizes(total)
+
+    def holding_a_cut(counted: DataFrame, order: Window, start: Column) -> DataFrame:
+        first = start + F.sum("_n").over(order) - F.col("_n")
+        cuts = counted.withColumn("_first", first).withColumn("_cut", F.explode("_cuts"))
+        return cuts.where((F.col("_cut") >= F.col("_first")) & (F.col("_cut") < F.col("_first") + F.col("_n")))
+
+    # At most 2^BUCKET_BITS rows are put in order here, and then the distinct hashes of one or two buckets.
+    edges = holding_a_cut(counts.withColumn("_cuts", F.array(n_train, n_train + n_val)),
+                          Window.orderBy("_b"), F.lit(0)).collect()
+    if not edges:
+        return []
+    first_rows = {r["_b"]: r["_first"] for r in edges}
+    start = F.create_map(*[F.lit(x) for item in first_rows.items() for x in item])
+    within = (hashes.withColumn("_b", bucket).where(F.col("_b").isin(list(first_rows)))
+              .groupBy("_b", "_h").agg(F.count("*").alias("_n"))
+              .withColumn("_cuts", F.array(*[F.lit(r["_cut"]) for r in edges])))
+    found = holding_a_cut(within, Window.partitionBy("_b").orderBy("_h"), start[F.col("_b")]).collect()
+    return sorted((r["_h"], r["_cut"] - r["_first"], r["_first"]) for r in found)
+
+
 def exact_split(df: DataFrame, key_cols: Sequence[str], seed: int = SPLIT_SEED,
                 split_col: str = "split") -> DataFrame:
     """Add ``split_col`` with exact 80/10/10 sizes (see module notes).
 
     Rows that share the key columns should be copies of one another; rows that
-    differ elsewhere are still kept apart and ordered by their content.
+    differ elsewhere are still kept apart and ordered by their content.  Two passes
+    over the key columns run at once, to find where the splits end; ``df`` must give the same rows each time.
     """
-    cols = df.columns
-    keyed = df.withColumn("_h", _seeded_hash(key_cols, seed)).withColumn(
-        "_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS).cast("int"))
-
-    # At most 2^BUCKET_BITS rows: the size bound for the broadcasts below.
-    buckets = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        "_b", "_n",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start"),
-        F.sum("_n").over(Window.partitionBy()).cast("long").alias("_total"))
-    n_train, n_val, _ = split_sizes(F.col("_total"))
-    cut1, cut2 = n_train, n_train + n_val
-    start, end = F.col("_start"), F.col("_start") + F.col("_n")
-    buckets = buckets.select(
-        "_b", "_start", F.col("_total"),
-        F.when(end <= cut1, F.lit(TRAIN))
-         .when((start >= cut1) & (end <= cut2), F.lit(VAL))
-         .when(start >= cut2, F.lit(TEST)).alias("_whole"))
-
-    labelled = keyed.join(F.broadcast(buckets.where(F.col("_whole").isNotNull()).select("_b", "_whole")), "_b")
-    whole = labelled.select(*cols, F.col("_whole").alias(split_col))
-
-    # Straddling buckets: collapse copies, rank distinct rows, re-create copies.
-    edge = keyed.join(F.broadcast(buckets.where(F.col("_whole").isNull())), "_b")
-    groups = edge.groupBy("_b", "_h", "_start", "_total", *cols).agg(F.count(F.lit(1)).alias("_c"))
-    order = Window.partitionBy("_b").orderBy("_h", *cols).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_g", F.col("_start") + F.coalesce(F.sum("_c").over(order), F.lit(0)))
+    cols, h = df.columns, _seeded_hash(key_cols, seed)
+    points = _cut_points(df.select(h.alias("_h")))
+    if not points:
+        return df.withColumn(split_col, F.lit(TRAIN))
+    (train_end, _, _), (val_end, _, _) = points
+    side = F.when(h < train_end, F.lit(TRAIN)).when(h < val_end, F.lit(VAL)).otherwise(F.lit(TEST))
+    divided = {key: first for key, before, first in points if before}
+    if not divided:
+        return df.withColumn(split_col, side)
+    whole = df.where(~h.isin(list(divided))).withColumn(split_col, side)
+
+    # Copies of a row that lie on both sides of an end: collapsed, ranked by content and made anew.
+    cuts = [first + before for _, before, first in points]
+    start = F.create_map(*[F.lit(x) for item in divided.items() for x in item])
+    groups = df.withColumn("_h", h).where(F.col("_h").isin(list(divided))).groupBy("_h", *cols).agg(
+        F.count("*").alias("_c"))
+    order = Window.partitionBy("_h").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_g", start[F.col("_h")] + F.coalesce(F.sum("_c").over(order), F.lit(0)))
     g, c = F.col("_g"), F.col("_c")
-    n_train, n_val, _ = split_sizes(F.col("_total"))
-    cut1, cut2 = n_train, n_train + n_val
-    in_train = F.greatest(F.lit(0), F.least(c, cut1 - g))
-    in_val = F.greatest(F.lit(0), F.least(g + c, cut2) - F.greatest(g, cut1))
-    in_test = c - in_train - in_val
-    parts = F.array(*[F.struct(F.lit(name).alias(split_col), cnt.cast("long").alias("_k"))
-                      for name, cnt in ((TRAIN, in_train), (VAL, in_val), (TEST, in_test))])
-    per_split = groups.select(*cols, "_h", F.inline(parts))
-    edge_rows = expand_counts(per_split, "_k", spread_cols=("_h",)).select(*cols, split_col)
-    return whole.unionByName(edge_rows)
+    in_train = F.greatest(F.lit(0), F.least(c, cuts[0] - g))
+    in_val = F.greatest(F.lit(0), F.least(g + c, F.lit(cuts[1])) - F.greatest(g, F.lit(cuts[0])))
+    parts = F.array(*[F.struct(F.lit(name).alias(split_col), n.cast("long").alias("_k"))
+                      for name, n in ((TRAIN, in_train), (VAL, in_val), (TEST, c - in_train - in_val))])
+    again = expand_counts(groups.select(*cols, "_h", F.inline(parts)), "_k", spread_cols=("_h",))
+    return whole.unionByName(again.select(*cols, split_col))
 
 
 def approx_split(df: DataFrame, key_cols: Sequence[str], seed: int = SPLIT_SEED,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import parse_finite
@@ -36,13 +38,20 @@ def reject_counts(records: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Payloads seen at two or more positions, with copies and the first position."""
+    """Payloads seen at two or more positions, with copies and the first position.
+
+    Payloads are counted by their SHA-256.  Only those of the first positions, one for each repeated payload,
+    are then fetched.
+    """
     first = F.min(F.struct("partition_id", "msg_offset"))
-    grouped = (records.where(F.col("payload").isNotNull())
-               .groupBy("payload").agg(F.count(F.lit(1)).alias("copies"), first.alias("_first")))
-    return grouped.where(F.col("copies") >= 2).select(
-        "payload", "copies", F.col("_first.partition_id").alias("first_partition"),
-        F.col("_first.msg_offset").alias("first_offset"))
+    sent = records.where(F.col("payload").isNotNull())
+    repeated = (sent.groupBy(F.sha2("payload", 256).alias("_digest"))
+                .agg(F.count("*").alias("copies"), first.alias("_first")).where("copies >= 2")
+                .select("copies", F.col("_first.partition_id").alias("first_partition"),
+                        F.col("_first.msg_offset").alias("first_offset")))
+    at_first = (F.col("partition_id") == F.col("first_partition")) & (F.col("msg_offset") == F.col("first_offset"))
+    return (sent.select("partition_id", "msg_offset", "payload").join(repeated, at_first)
+            .select("payload", "copies", "first_partition", "first_offset"))
 
 
 # Offsets per block when finding late records: the largest group one task sorts.
@@ -106,23 +115,32 @@ def scoring_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_delay(_records(spark, tables_dir), tables.scoring_log(spark, tables_dir))
 
 
-def test_split_messages(labeled: DataFrame, split: str = "test") -> tuple[DataFrame, DataFrame]:
-    """(messages, rejected) for one split: a row whose label is not a finite number is rejected."""
+def split_messages(labeled: DataFrame, split: str = "test") -> DataFrame:
+    """``review_id`` and ``value``, the message, of one split's rows; null if the label is not a finite number."""
     rows = labeled.where(F.col("split") == split).withColumn("_label", parse_finite("label"))
-    sendable = rows.where(F.col("_label").isNotNull())
-    messages = sendable.select(
-        "review_id",
-        encode_message(F.col("review_id"), F.col("product_id"), F.col("user_id"), F.col("score"),
-                       F.col("_label"), F.col("clean_text")).alias("value"))
-    rejected = rows.where(F.col("_label").isNull()).drop("_label")
-    return messages, rejected
+    message = encode_message(F.col("review_id"), F.col("product_id"), F.col("user_id"), F.col("score"),
+                             F.col("_label"), F.col("clean_text"))
+    return rows.select("review_id", F.when(F.col("_label").isNotNull(), message).alias("value"))
+
+
+@dataclass(frozen=True)
+class Published:
+    """Rows that were sent to a topic, and rows that could not be."""
 
+    sent: int
+    rejected: int
 
-def publish_test_split(labeled: DataFrame, topic: Topic, split: str = "test") -> int:
-    """Send every sendable row of a split to the topic; returns the number rejected."""
-    messages, rejected = test_split_messages(labeled, split)
-    publish(messages, topic)
-    return rejected.count()
+
+def publish_test_split(labeled: DataFrame, topic: Topic, split: str = "test") -> Published:
+    """Send every row of a split that has a finite label to the topic.
+
+    Both counts are taken while the messages are written.
+    """
+    counts = Observation()
+    messages = split_messages(labeled, split).observe(
+        counts, F.count("value").alias("sent"), F.count_if(F.col("value").isNull()).alias("rejected"))
+    publish(messages.where(F.col("value").isNotNull()), topic)
+    return Published(**counts.get)
 
 
 # --- jobs over the tables ----------------------------------------------------------------
@@ -150,10 +168,18 @@ def duplicate_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_payloads(_records(spark, tables_dir))
 
 
-def publish_review_messages_job(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Publish the test split to a topic and return the messages read back from it."""
-    topic = topic or Topic(path=join_path(fresh_dir(spark, "topics"), "reviews"))
-    publish_test_split(tables.labeled_splits(spark, tables_dir), topic)
+def publish_review_messages_job(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
+                                counts_dir: str | None = None) -> DataFrame:
+    """Publish the test split to a topic and return the messages read back from it.
+
+    One row with the numbers of rows ``sent`` and ``rejected`` is written to ``counts_dir``, by default
+    a folder of this run.
+    """
+    run_dir = fresh_dir(spark, "topics")
+    topic = topic or Topic(path=join_path(run_dir, "reviews"))
+    published = publish_test_split(tables.labeled_splits(spark, tables_dir), topic)
+    (spark.createDataFrame([(published.sent, published.rejected)], "sent bigint, rejected bigint")
+     .write.mode("overwrite").parquet(counts_dir or join_path(run_dir, "counts")))
     records = read_records(spark, topic)
     return records.select(F.get_json_object("payload", "$.Id").cast("long").alias("review_id"),
                           F.col("payload").alias("value"))

@@ -14,7 +14,6 @@ from revsense.config import REQUIRED_RAW_COLUMNS
 from revsense.functions.labels import is_missing, label_from_score
 from revsense.functions.text import WHITESPACE_CLASS, sanitize_for_csv
 from revsense.operators.cleaning import clean_corpus, lemma_table
-from revsense.operators.partitioning import spread_for_cpu
 from revsense.operators.splitting import approx_split, exact_split, split_sizes
 from revsense.operators.vocabulary import Vocabulary, vocabulary_from_tables
 from revsense.session import fresh_dir, join_path
@@ -171,14 +170,11 @@ def approx_split_train_val_test(raw: DataFrame, key: str = "review_id") -> DataF
 def prepared_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Complete reviews, labelled, cleaned and split.
 
-    The split runs on the raw complete rows (cheap columns first); cleaning is
-    a narrow transform applied afterwards.
+    The split labels the raw rows where they lie; cleaning is a narrow transform
+    applied afterwards.
     """
     kept = complete_reviews(raw).select("review_id", "product_id", "user_id", "score", "text")
-    # Spread before the split so that the rows it labels in place keep enough
-    # tasks for the cleaning that follows.
-    split = exact_split(spread_for_cpu(kept), ["review_id"])
-    cleaned = clean_corpus(split, vocab)
+    cleaned = clean_corpus(exact_split(kept, ["review_id"]), vocab)
     return cleaned.select(
         "review_id", "product_id", "user_id", "score",
         label_from_score("score").alias("label"),

@@ -28,12 +28,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "revsense",
+def build_session(master: str | None = "local[*]", app_name: str = "revsense",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``master`` of None leaves the choice to spark-submit.  ``checkpoint_dir`` takes the place of a folder
+    that the cluster's settings name; a session that runs already keeps the one it has.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

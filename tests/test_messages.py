@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from revsense.plans import messages
+from revsense.sources.tables import SCHEMAS
 from revsense.sources.topic import Topic, read_records
 from tests.oracle import assert_matches_oracle
 
@@ -54,6 +56,13 @@ CASES = [
     (None, "empty", None),
     ('{"clean_text": null}', None, ("", "", "", 0.0, 0.0, "")),
     ('{"label": 1, "label": 0}', None, ("", "", "", 0.0, 0.0, "")),
+    # Numbers keep their spelling, whatever other objects hold under the same key.
+    ('{"Id": 1.50, "ProductId": -0, "UserId": 1e5, "clean_text": 5.00}', None, ("1.50", "-0", "1e5", 0.0, 0.0, "5.00")),
+    ('{"Id": "7", "meta": {"Id": 7.0}}', None, ("7", "", "", 0.0, 0.0, "")),
+    ('{"clean_text": "5", "meta": {"clean_text": 5.00}}', None, ("", "", "", 0.0, 0.0, "5")),
+    ('{"Id": 1.0, "clean_text": "a\\"b\\": 2.0, \\\\"}', None, ("1.0", "", "", 0.0, 0.0, 'a"b": 2.0, \\')),
+    ('{"Id": 01}', "malformed", None),
+    ('{"Id": 1.2.3}', "malformed", None),
 ]
 
 
@@ -67,6 +76,27 @@ def test_decoding_rules(spark):
         assert got == (fields or (None,) * 6), payload
 
 
+def test_long_payloads_decode_in_linear_time(spark, tmp_path):
+    text = 'said: 1.5 \n" ' * 8000
+    rows = [(0, i, None, json.dumps({"Id": i + 0.5, "clean_text": text})) for i in range(100)]
+    start = time.perf_counter()
+    out = messages.decode_records(spark.createDataFrame(rows, RECORDS)).where(F.col("clean_text") == text)
+    assert sorted(float(r.review_id) for r in out.select("review_id").collect()) == [i + 0.5 for i in range(100)]
+    assert time.perf_counter() - start < 30
+
+
+def test_published_rows_are_counted(spark, tmp_path):
+    rows = [(1, "P", "U", 5, "2.0", "tea", "test"), (2, "P", None, 1, "nan", None, "test"), (3, "P", "U", 1, None, "x", "test"),
+            (4, "P", "U", 1, " 7 ", None, "test"), (5, "P", "U", 1, "0.0", "x", "train")]
+    labeled = spark.createDataFrame(rows, SCHEMAS["labeled_splits"])
+    topic = Topic(path=str(tmp_path / "topic"))
+    assert messages.publish_test_split(labeled, topic) == messages.Published(sent=2, rejected=2)
+    assert read_records(spark, topic).count() == 2
+    labeled.write.parquet(str(tmp_path / "tables" / "labeled_splits.parquet"))
+    messages.publish_review_messages_job(spark, str(tmp_path / "tables"), topic, str(tmp_path / "counts"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "counts")).collect()] == [(2, 2)]
+
+
 def test_counts_cover_every_record(spark, odd_dir):
     counts = messages.message_reject_counts_job(spark, odd_dir)
     total = spark.read.parquet(f"{odd_dir}/review_messages.parquet").count()

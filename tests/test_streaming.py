@@ -122,7 +122,7 @@ def test_archive_matches_decoder(spark, odd_dir, tmp_path):
 def test_replay_totals(spark, sf_small, tmp_path):
     out = scorer.replay_test_split_job(spark, sf_small, str(tmp_path / "replay")).first()
     labeled = spark.read.parquet(f"{sf_small}/labeled_splits.parquet")
-    sendable, _ = messages.test_split_messages(labeled)
+    sendable = messages.split_messages(labeled).where("value is not null")
     assert out.total == sendable.count()
     assert out.positive + out.neutral + out.negative == out.total
     assert 0 <= out.correct <= out.total
