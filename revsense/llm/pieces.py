@@ -3,9 +3,9 @@
 The vocabulary comes from a byte-pair model file of the sentencepiece library
 that leaves text as it is apart from writing spaces as U+2581.  Pieces hold that
 mark only at their start, so each word (with the spaces before it) is merged on
-its own: all new words of a slice lie in one flat array of symbols, and in each
-round every word merges the pair its vocabulary ranks first, leftmost first,
-until no word has a pair left.  Words that were merged before are looked up.
+its own, all new words of a slice at once.  Short words that were merged before are looked up.
+Texts without spaces are taken apart where two characters meet that no piece holds
+side by side.
 
 A null text counts as empty: it has only the begin and end ids.  Texts are
 encoded whole, one by one, so repeated rows give equal ids and an empty table
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from revsense.llm.merges import PairMerges
 from revsense.llm.words import SortedHashes, large_binary, mix
 from revsense.llm.work import extended, with_small_batches
 from revsense.sources.tables import read_table
@@ -34,8 +35,8 @@ from revsense.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 KNOWN_WORDS = 300_000     # words whose ids a task keeps; beyond them it starts anew
+KNOWN_LENGTH = 32         # characters of the longest word that is kept
 ROUND_WORDS = 50_000      # new words merged together
-NO_PAIR = np.iinfo(np.int32).max
 
 
 class PieceVocabulary:
@@ -55,27 +56,19 @@ class PieceVocabulary:
         self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         # Characters without a piece get numbers above the pieces; no pair holds them.
         self.by_character = np.arange(size, size + sys.maxunicode + 1)
-        rank = np.zeros(size, np.int64)
-        order = sorted(ids.values(), key=lambda i: -library.get_score(i))
-        rank[order] = np.arange(len(order))
-        pairs, eager = [], np.ones(size, bool)
+        pairs, beside = [], set()
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.by_character[ord(piece)] = i
+            beside.update(zip(piece, piece[1:]))
             for cut in range(1, len(piece)):
                 left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs.append((left, right, i))
-                    # A piece may rank before one of its parts: then that part's merges
-                    # must be made one at a time, as the longer piece may come first.
-                    for part in (left, right):
-                        eager[part] &= rank[part] < rank[i]
-        table = np.array(pairs, np.int64).reshape(-1, 3)
-        keys = mix((table[:, 0] * size + table[:, 1]).astype(np.uint64))
-        at = np.argsort(keys)
-        self.size, self.pairs, self.eager = size, SortedHashes(keys[at]), eager
-        self.pair_ranks = np.append(rank[table[at, 2]], NO_PAIR).astype(np.int32)
-        self.by_rank = np.array(order, np.int64)
+        order = sorted(ids.values(), key=lambda i: -library.get_score(i))
+        self.size, self.merges = size, PairMerges(size, np.array(pairs), np.array(order), max(map(len, ids)))
+        # Characters that lie side by side in some piece; between others no merge is possible.
+        self.beside = SortedHashes(np.sort(mix(np.array([ord(a) << 32 | ord(b) for a, b in beside], np.uint64))))
         # What each id stands for when decoding.
         spelled = [b"" if special[i] else bytes([int(p[3:5], 16)]) if library.is_byte(i)
                    else p.replace(MARK, " ").encode() for i, p in enumerate(names)]
@@ -84,57 +77,19 @@ class PieceVocabulary:
         self.spelled_at = np.cumsum(self.spelled) - self.spelled
         self.known: dict[str, bytes] = {}
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        at, found = self.pairs.find(mix((left * self.size + right).astype(np.uint64)))
-        return np.where(found & (left < self.size) & (right < self.size), self.pair_ranks[at], NO_PAIR)
-
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of words, each with its leading spaces, as little-endian 32-bit integers."""
-        text = "".join(words)
-        symbols = self.by_character[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        done_symbols, done_words = [], []
-        ranks = np.full(len(symbols), NO_PAIR, np.int32)
-        inner = word[1:] == word[:-1]
-        ranks[:-1][inner] = self._ranks(symbols[:-1][inner], symbols[1:][inner])
-        while len(symbols):
-            heads = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            best = np.minimum.reduceat(ranks, heads)
-            lengths = np.diff(np.append(heads, len(word)))
-            if (over := best == NO_PAIR).any():
-                rest = np.repeat(~over, lengths)
-                done_symbols.append(symbols[~rest])
-                done_words.append(word[~rest])
-                symbols, word, ranks = symbols[rest], word[rest], ranks[rest]
-                best, lengths = best[~over], lengths[~over]
-                if not len(symbols):
-                    break
-                heads = np.cumsum(lengths) - lengths
-            hits = np.flatnonzero(ranks == np.repeat(best, lengths))
-            own = word[hits]
-            opens = np.concatenate([[True], own[1:] != own[:-1]])
-            # In a chain of overlapping pairs every other one merges, from the left.
-            chain = np.concatenate([[True], (np.diff(hits) > 1) | opens[1:]])
-            place = np.arange(len(hits))
-            place -= np.maximum.accumulate(np.where(chain, place, 0))
-            merged = self.by_rank[ranks[hits]]
-            take = np.where(self.eager[merged], place % 2 == 0, opens)
-            hits, merged = hits[take], merged[take]
-            symbols[hits] = merged
-            keep = np.ones(len(symbols), bool)
-            keep[hits + 1] = False
-            at = (np.cumsum(keep) - 1)[hits]
-            symbols, word, ranks = symbols[keep], word[keep], ranks[keep]
-            for left in (at - 1, at):  # only the pairs beside a merge have changed
-                left = left[(left >= 0) & (left < len(symbols) - 1)]
-                same = word[left] == word[left + 1]
-                ranks[left] = np.where(same, self._ranks(symbols[left], symbols[left + 1]), NO_PAIR)
-            ranks[-1] = NO_PAIR
-        if not done_words:
-            return []
-        symbols, word = np.concatenate(done_symbols), np.concatenate(done_words)
-        order = np.argsort(word, kind="stable")
-        symbols, word = self._spell_unknown(symbols[order], word[order])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        if not len(codes):
+            return [b""] * len(words)
+        first = np.cumsum([0, *map(len, words)])
+        # Parts of a word that no piece can join are merged each on its own.
+        cut = np.ones(len(codes), bool)
+        cut[1:] = ~self.beside.find(mix(codes[:-1] << np.uint64(32) | codes[1:]))[1]
+        cut[first[:-1]] = True
+        symbols, part = self.merges.merge(self.by_character[codes], np.cumsum(cut) - 1)
+        word = (np.searchsorted(first, np.flatnonzero(cut), "right") - 1)[part]
+        symbols, word = self._spell_unknown(symbols, word)
         bounds = (np.searchsorted(word, np.arange(len(words) + 1)) * 4).tolist()
         ids = symbols.astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
@@ -160,11 +115,13 @@ class PieceVocabulary:
         known = self.known
         found = [list(map(known.get, words)) for words in split]
         fresh = list({w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None})
+        new: dict[str, bytes] = {}
         for k in range(0, len(fresh), ROUND_WORDS):
             some = fresh[k:k + ROUND_WORDS]
-            known.update(zip(some, self.merge_words([f"{MARK}{w}".replace(" ", MARK) for w in some])))
+            new.update(zip(some, self.merge_words([f"{MARK}{w}".replace(" ", MARK) for w in some])))
+        known.update((w, ids) for w, ids in new.items() if len(w) <= KNOWN_LENGTH)
         for words, ids in zip(split, found):
-            yield b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+            yield b"".join([new[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of ids, as the library's ``decode`` gives it."""
