@@ -20,16 +20,17 @@ def components(links: DataFrame) -> DataFrame:
     edges = Stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "components")
     while True:
         both = edges.df.union(edges.df.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
-        large = Stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-                       .union(least.select("u", F.col("least").alias("v"))).distinct(), "components")
+        # Minima are stored before they are joined: Spark can then split a node with very many links.
+        least = Stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least")), "components")
+        large = Stored(both.where("v > u").join(least.df, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+                       .union(least.df.select("u", F.col("least").alias("v"))).distinct(), "components")
         down = large.df.where("v <= u")
-        least = down.groupBy("u").agg(F.min("v").alias("least"))
-        small = Stored(down.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-                       .union(least.select("u", F.col("least").alias("v"))).where("v <= u").distinct(), "components")
+        lower = Stored(down.groupBy("u").agg(F.min("v").alias("least")), "components")
+        small = Stored(down.join(lower.df, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+                       .union(lower.df.select("u", F.col("least").alias("v"))).where("v <= u").distinct(), "components")
         same = small.df.exceptAll(edges.df).isEmpty() and edges.df.exceptAll(small.df).isEmpty()
-        edges.drop()
-        large.drop()
+        for table in (edges, least, large, lower):
+            table.drop()
         edges = small
         if same:
             return edges.df.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))

@@ -12,10 +12,9 @@ all registers are filled, not beyond.  The share of equal registers estimates
 the similarity.  Texts that agree in all registers of a band meet in a bucket,
 where each is compared with the bucket's most connected text, and what the
 comparison of whole texts confirms is a link.  Documents connected by links form
-a class.  Texts of different classes that still meet in a bucket get others to
-compare with; in buckets of up to ``ALL_MEET`` texts, all of these at last.  In larger
-ones, texts are compared if they share a shingle that is rare enough: two texts that
-are alike share so many that not all of these can be among their most frequent.
+a class.  Where texts of different classes still meet in a bucket, they are compared if
+they share a shingle that is rare enough: two texts that are alike share so many that not
+all of these can be among their most frequent.  What is found then links whole classes.
 
 Equal texts are one text throughout, however many copies there are.  A text of
 fewer than five words is one shingle.  A null text and one without words are like
@@ -40,8 +39,6 @@ from revsense.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5       # a pair at the threshold misses all bands once in 14,000 times
-ROUNDS = 4                # times that texts still apart in a bucket get another to compare with
-ALL_MEET = 128            # texts in a bucket up to which all that are then still apart are compared
 SLOTS = 1 << 21           # counters that shingles share, by hash, to be put in order of frequency
 
 
@@ -148,32 +145,30 @@ def _confirm(by_count: bool, least: float):
                 a, b = np.searchsorted(of, np.arange(n + 1)), np.searchsorted(other_of, np.arange(n + 1))
                 near[at:at + n] = [similarity(items[a[i]:a[i + 1]], others[b[i]:b[i + 1]], by_count) >= least for i in range(n)]
                 at += n
-            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(near)], ["a", "b", "near"])
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
+def links(pairs: DataFrame, nodes: DataFrame, by_count: bool, least: float) -> DataFrame:
+    """Classes ``a`` and ``b`` of the pairs (``node``, ``other``, ``root``, ``other_root``) whose texts are alike."""
+    texts = nodes.select("node", "text")
+    both = pairs.distinct().join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    return stored(both.select(F.col("root").alias("a"), F.col("other_root").alias("b"), "text", "other_text")
+                  .mapInArrow(_confirm(by_count, least), "a binary, b binary").distinct(), "near-duplicates")
+
+
 def text_key(text: Column) -> Column:
     """Key of a whole text; equal texts share it."""
     return F.unhex(F.md5(text.cast("binary")))
 
 
-def pairs_with_heads(placed: DataFrame, k: int) -> DataFrame:
-    """Pairs of one text of each bucket with those of other classes in it."""
-    # Later rounds also try texts that are less connected.
-    turn = (F.xxhash64("root", F.lit(k)) % 4 == 0) & F.lit(k > 0)
-    heads = (placed.groupBy("bucket")
-             .agg(F.max(F.struct(turn.alias("turn"), "degree", "node", "root")).alias("head"),
-                  F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high"))
-    return placed.join(heads.select("bucket", "head.node", "head.root").toDF("bucket", "other", "other_root"), "bucket").where(
-        "root != other_root")
-
-
-def pairs_in_small_buckets(placed: DataFrame) -> DataFrame:
-    """Pairs of all texts of different classes in buckets of up to ``ALL_MEET`` texts."""
-    small = placed.where(F.col("size") <= ALL_MEET).select("bucket", "node", "root")
-    others = small.toDF("other_bucket", "other", "other_root")
-    return small.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("root") < F.col("other_root")))
+def pairs_with_heads(placed: DataFrame) -> DataFrame:
+    """Pairs of the most connected text of each bucket with all others in it; each text is its own class."""
+    heads = stored(placed.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("head"))
+                   .select("bucket", F.col("head.node").alias("other")), "near-duplicates")
+    pairs = placed.join(with_bound(heads), "bucket").where("node != other").select(
+        F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+    return pairs.select("node", "other", F.col("node").alias("root"), F.col("other").alias("other_root"))
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +232,7 @@ def pairs_by_rare_shingles(texts: DataFrame, by_count: bool, least: float) -> Da
     return (rare.alias("x").join(rare.alias("y"), (F.col("x.item") == F.col("y.item")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.root") != F.col("y.root"))
                                  & (F.least("x.left", "y.left") >= shared - F.lit(1e-6)))
-            .select("x.node", F.col("y.node").alias("other")))
+            .select("x.node", F.col("y.node").alias("other"), "x.root", F.col("y.root").alias("other_root")))
 
 
 def with_degree(texts: DataFrame, degree: DataFrame) -> DataFrame:
@@ -246,49 +241,29 @@ def with_degree(texts: DataFrame, degree: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
-    """``node`` (key of a text) and ``root`` (key of its class) of all texts that have a near duplicate."""
+    """``node`` (key of a text) and ``root`` (key of its class) of all texts that may have a near duplicate."""
     texts = docs.select(text_key(F.col("text")).alias("node"), "text").where("node is not null")
     sketches = Stored(with_small_batches(texts).mapInArrow(_sketch(by_count), "node binary, bands array<long>"), "near-duplicates")
     members = Stored(sketches.df.dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket")), "near-duplicates")
-    sizes = members.df.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = Stored(members.df.join(sizes, "bucket"), "near-duplicates")
+    # Sums are stored before they are joined: Spark can then split a key with very many rows.
+    sizes = stored(members.df.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "near-duplicates")
+    shared = stored(members.df.join(with_bound(sizes), "bucket"), "near-duplicates")
     sketches.drop()
     members.drop()
     # A text that meets many others is the best one to compare them with.
-    degree = shared.df.groupBy("node").agg(F.sum("size").alias("degree"))
+    degree = shared.groupBy("node").agg(F.sum("size").alias("degree"))
     nodes = stored(with_degree(texts, degree), "near-duplicates")
-    roots = shared.df.select("node").distinct().withColumn("root", F.col("node"))
-    links = tried = None
-    k = 0
-    while k <= ROUNDS:
-        placed = shared.df.join(nodes.select("node", "degree"), "node").join(roots, "node")
-        if k < ROUNDS:
-            met = pairs_with_heads(placed, k)
-        else:
-            large = placed.where(F.col("size") > ALL_MEET)
-            mixed = large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            open_ = stored(large.join(mixed, "bucket").select("node", "root").distinct(), "near-duplicates")
-            met = pairs_in_small_buckets(placed).select("node", "other").union(
-                pairs_by_rare_shingles(nodes.join(open_, "node"), by_count, least))
-        pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        checked = stored(
-            pairs.join(nodes.select(F.col("node").alias("a"), "text"), "a")
-            .join(nodes.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
-            .select("a", "b", "text", "other_text").mapInArrow(_confirm(by_count, least), "a binary, b binary, near boolean"),
-            "near-duplicates")
-        found = checked.where("near").select("a", "b")
-        links = found if links is None else links.union(found)
-        tried = checked.select("a", "b") if tried is None else tried.union(checked.select("a", "b"))
-        if found.isEmpty():
-            k = max(k + 1, ROUNDS)
-            continue
-        roots = shared.df.select("node").distinct().join(components(links), "node", "left").select(
-            "node", F.coalesce("root", "node").alias("root"))
-        roots = stored(roots, "near-duplicates")
-        k += 1
-    return roots
+    keys = nodes.select("node", "degree")
+    found = components(links(pairs_with_heads(shared.join(keys, "node")), nodes, by_count, least))
+    roots = stored(keys.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "near-duplicates")
+
+    placed = stored(shared.select("bucket", "node").join(roots, "node"), "near-duplicates")
+    mixed = stored(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("bucket"), "near-duplicates")
+    apart = stored(placed.join(with_bound(mixed), "bucket").select("node", "root").distinct(), "near-duplicates")
+    pairs = pairs_by_rare_shingles(nodes.select("node", "text").join(apart, "node"), by_count, least)
+    joined = stored(components(links(pairs, nodes, by_count, least)).toDF("root", "joined"), "near-duplicates")
+    return roots.join(with_bound(joined), "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
 
 
 def document_classes(docs: DataFrame, by_count: bool = False, least: float = SIMILARITY) -> DataFrame:
@@ -304,8 +279,8 @@ def document_classes(docs: DataFrame, by_count: bool = False, least: float = SIM
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """The document with the least id of each class, null first, and all documents without words."""
     placed = document_classes(docs)
-    first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("one"))
-    gone = placed.join(first, "root").where(~F.struct("doc_id", "node").eqNullSafe(F.col("one")))
+    first = stored(placed.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("one")), "near-duplicates")
+    gone = placed.join(with_bound(first), "root").where(~F.struct("doc_id", "node").eqNullSafe(F.col("one")))
     gone = stored(gone.select("doc_id", "node").distinct(), "near-duplicates")
     rows = whole_rows(docs).withColumn("key", text_key(F.col("text")))
     same = (F.col("key") == F.col("gone.node")) & F.col("rows.doc_id").eqNullSafe(F.col("gone.doc_id"))
@@ -317,5 +292,6 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of every document, named by its least id, and the number of documents in it."""
     placed = document_classes(read_table(spark, tables_dir, "documents"))
-    classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(classes, "root").select("doc_id", "class_id", "class_size")
+    classes = stored(placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")),
+                     "near-duplicates")
+    return placed.join(with_bound(classes), "root").select("doc_id", "class_id", "class_size")

@@ -82,18 +82,8 @@ def test_near_duplicate_classes(documents):
     assert probminhash.one_of_each_class(documents).count() == len(want)
 
 
-def test_texts_still_apart_in_a_small_bucket_all_meet(spark):
-    rows = [(1, "a", "r", 3), (1, "b", "r", 3), (1, "c", "s", 3), (2, "c", "s", 2), (2, "d", "t", 2),
-            *[(3, node, node, probminhash.ALL_MEET + 1) for node in "ab"]]
-    placed = spark.createDataFrame(rows, "bucket long, node string, root string, size long")
-    met = probminhash.pairs_in_small_buckets(placed).select("node", "other").collect()
-    assert sorted(map(tuple, met)) == [("a", "c"), ("b", "c"), ("c", "d")]
-
-
 @pytest.mark.parametrize("by_count", [False, True])
-def test_pairs_on_one_template_are_found_in_large_buckets(spark, monkeypatch, by_count):
-    monkeypatch.setattr(probminhash, "ALL_MEET", 1)
-    monkeypatch.setattr(probminhash, "ROUNDS", 1)
+def test_pairs_on_one_template_are_found(spark, by_count):
     rng = np.random.default_rng(3)
     template = [f"w{k}" for k in rng.integers(0, 250, 400)]
     texts = []
