@@ -152,22 +152,29 @@ class PhraseTrie:
     """A double-array trie of word codes.  Every part of a phrase from its start on is a phrase too.
 
     From state ``s`` the word numbered ``w`` leads to state ``base[s] + w`` if that has ``s`` as its ``check``.
-    State 0 is the root, and where no phrase goes on.
+    State 0 is the root, and where no phrase goes on.  Frequent words have low numbers, so that
+    the words behind a state lie close together.
     """
 
     def __init__(self, phrases: list[np.ndarray]):
         """``phrases`` holds a matrix of codes for each length, from one word on."""
         words = np.sort(np.unique(phrases[0][:, 0]))
         self.words = SortedHashes(words)
-        self.base = np.zeros(len(words) + 1, np.int64)
-        self.check = np.full(len(words) + 1, -1, np.int64)
-        self.base[0], self.check[1:] = 1, 0
+        uses = np.bincount(np.searchsorted(words, np.concatenate([p[:, -1] for p in phrases])), minlength=len(words))
+        self.number = np.empty(len(words) + 1, np.int32)  # a search may end behind the last word
+        self.number[np.append(np.argsort(-uses, kind="stable"), len(words))] = np.arange(len(words) + 1)
+        self.end = len(words) + 1
+        self.base = np.zeros(self.end + sum(map(len, phrases)), np.int32)
+        self.check = np.full(len(self.base), -1, np.int32)
+        self.base[0], self.check[1:self.end] = 1, 0
         for size in range(2, len(phrases) + 1):
             if len(phrases[size - 1]):
-                numbers = np.searchsorted(words, phrases[size - 1])
+                numbers = self.number[np.searchsorted(words, phrases[size - 1])]
                 states = self.walk(numbers[:, :-1])
                 order = np.lexsort((numbers[:, -1], states))
                 self._add(states[order], numbers[order, -1])
+        # Any word may be tried from any state.
+        self._reserve(self.end + len(words) + 1)
 
     def walk(self, numbers: np.ndarray) -> np.ndarray:
         """The state behind each row of word numbers."""
@@ -176,37 +183,43 @@ class PhraseTrie:
             state = self.base[state] + numbers[:, k]
         return state
 
+    def _reserve(self, size: int) -> None:
+        if size > len(self.check):
+            more = max(size, len(self.check) * 5 // 4) - len(self.check)
+            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
+
     def _add(self, states: np.ndarray, words: np.ndarray) -> None:
         """Put the children of each state where all their places are free, states with the most children first."""
         heads = np.flatnonzero(np.concatenate([[True], states[1:] != states[:-1]]))
         counts = np.diff(np.append(heads, len(states)))
-        end = len(self.check)
-        room = end + int(sum(int(words[h + n - 1] - words[h]) + 1 for h, n in zip(heads, counts)))
-        self.base = np.concatenate([self.base, np.zeros(room - end, np.int64)])
-        self.check = np.concatenate([self.check, np.full(room - end, -1)])
-        tries = np.arange(64)
-        free = 1
-        for i in np.argsort(-counts, kind="stable"):
+        block, at, last = np.arange(512), 1, 0
+        for i in np.argsort(-counts, kind="stable")[:int((counts > 1).sum())]:
             own = words[heads[i]:heads[i] + counts[i]]
-            span = int(own[-1] - own[0]) + 1
-            while free < end and self.check[free] != -1:
-                free += 1
-            first = free + tries
-            first = first[first + span <= end]
-            fits = np.flatnonzero((self.check[first[:, None] + (own - own[0])] == -1).all(axis=1)) if len(first) else first
-            at = int(first[fits[0]]) if len(fits) else end
+            places = own - own[0]
+            # Where a state did not fit, others with as many children are not tried again.
+            at, last = (at if counts[i] == last else 1), counts[i]
+            while True:
+                self._reserve(at + len(block) + int(places[-1]) + 1)
+                fits = np.flatnonzero((self.check[(at + block)[:, None] + places] == -1).all(axis=1))
+                if len(fits):
+                    at += int(fits[0])
+                    break
+                at += len(block)
             self.base[states[heads[i]]] = at - own[0]
-            self.check[at + own - own[0]] = states[heads[i]]
-            end = max(end, at + span)
-        # Any word may be tried from any state.
-        pad = len(self.words.keys)
-        self.base = np.concatenate([self.base[:end], np.zeros(pad, np.int64)])
-        self.check = np.concatenate([self.check[:end], np.full(pad, -1)])
+            self.check[at + places] = states[heads[i]]
+            self.end = max(self.end, at + int(places[-1]) + 1)
+        only = heads[counts == 1]
+        self._reserve(self.end + len(only) + 1)
+        free = np.flatnonzero(self.check[1:] == -1)[:len(only)] + 1
+        self.base[states[only]] = free - words[only]
+        self.check[free] = states[only]
+        self.end = max(self.end, int(free.max(initial=0)) + 1)
 
     def advance(self, codes: np.ndarray, bounds: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Start and state of every place that is still on a phrase after one word, two words and so on."""
         at, found = self.words.find(codes)
-        numbers = np.where(found, at, -1)
+        numbers = np.where(found, self.number[at], -1)
         start = np.flatnonzero(found)
         state = numbers[start] + 1
         left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(codes))  # words from here to the end of the piece

@@ -39,7 +39,8 @@ from revsense.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5       # a pair at the threshold misses all bands once in 14,000 times
-SLOTS = 1 << 21           # counters that shingles share, by hash, to be put in order of frequency
+MOST_COUNTED = (1 << 31) - 1  # a counter stops here; the order beyond it changes no result
+SLOTS = 1 << 20           # counters that shingles share, by hash, to be put in order of frequency
 
 
 def shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -218,9 +219,9 @@ def pairs_by_rare_shingles(texts: DataFrame, by_count: bool, least: float) -> Da
     """
     spark = texts.sparkSession
     counts = (with_small_batches(texts.select("text")).mapInArrow(_slot_counts, "slot int, n long")
-              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    frequency = np.zeros(SLOTS, np.int64)
-    frequency[counts["slot"]] = counts["n"]
+              .groupBy("slot").agg(F.least(F.sum("n"), F.lit(MOST_COUNTED)).cast("int").alias("n")).toArrow())
+    frequency = np.zeros(SLOTS, np.int32)
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     rare = stored(texts.select("node", "root", "text").mapInArrow(
         _leading(by_count, least, spark.sparkContext.broadcast(frequency)),
         "node binary, root binary, item long, left double, size double"), "near-duplicates")

@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import chain
@@ -44,15 +43,16 @@ KNOWN_LENGTH = 32        # characters of the longest that is kept
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def recent_letters() -> regex.Pattern:
-    """Letters and numbers that one Unicode edition has and an older one lacks.
+def recent_letters() -> np.ndarray:
+    """Whether each character is a letter or number that one Unicode edition has and an older one lacks.
 
     The tokenizer library may know them or not, so texts with one of them are split by the library itself.
     """
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     known = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
-    recent = "".join(c for c in known if unicodedata.category(c) == "Cn")
-    return re.compile(f"[{recent}]" if recent else "(?!)")
+    recent = np.zeros(0x110000, bool)
+    recent[[ord(c) for c in known if unicodedata.category(c) == "Cn"]] = True
+    return recent
 
 
 def byte_characters() -> list[str]:
@@ -108,7 +108,7 @@ class TokenCounter:
 
     def pre_tokens(self, text: str) -> list[str]:
         """The parts of a text that are merged each on its own."""
-        if text.isascii() or not self.recent.search(text):
+        if text.isascii() or not self.recent[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any():
             return PRE_TOKEN.findall(text)
         return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
 
