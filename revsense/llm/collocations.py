@@ -193,7 +193,7 @@ class PhraseTrie:
         """Put the children of each state where all their places are free, states with the most children first."""
         heads = np.flatnonzero(np.concatenate([[True], states[1:] != states[:-1]]))
         counts = np.diff(np.append(heads, len(states)))
-        block, at, last = np.arange(512), 1, 0
+        block, at, last = np.arange(4096), 1, 0
         for i in np.argsort(-counts, kind="stable")[:int((counts > 1).sum())]:
             own = words[heads[i]:heads[i] + counts[i]]
             places = own - own[0]
@@ -201,9 +201,13 @@ class PhraseTrie:
             at, last = (at if counts[i] == last else 1), counts[i]
             while True:
                 self._reserve(at + len(block) + int(places[-1]) + 1)
-                fits = np.flatnonzero((self.check[(at + block)[:, None] + places] == -1).all(axis=1))
+                fits = at + block
+                for k in range(0, len(places), 4):  # most places are ruled out by the first children
+                    fits = fits[(self.check[fits[:, None] + places[k:k + 4]] == -1).all(axis=1)]
+                    if not len(fits):
+                        break
                 if len(fits):
-                    at += int(fits[0])
+                    at = int(fits[0])
                     break
                 at += len(block)
             self.base[states[heads[i]]] = at - own[0]
