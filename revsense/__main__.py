@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import argparse
 
-from revsense.plans import messages, prepare, reports, retraining, scoring, training
+from revsense.plans import label_quality, messages, prepare, reports, retraining, scoring, training, trends, wording
 from revsense.session import build_session
-from revsense.streaming import backfill, dashboard, live, scorer
+from revsense.streaming import backfill, dashboard, live, overdue, scorer
 
-MODULES = (reports, prepare, training, retraining, scoring, messages, scorer, backfill, dashboard, live)
+MODULES = (reports, trends, prepare, wording, training, retraining, label_quality, scoring, messages, scorer, backfill,
+           overdue, dashboard, live)
 
 
 def find_job(name: str):
