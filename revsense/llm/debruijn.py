@@ -102,10 +102,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def _removal(digest: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept_columns = [n for n in batch.schema.names if n not in ("text", "spans")]
-            for part in slices(batch.column("text")):
+            *kept_columns, text, found = batch.schema.names
+            for part in slices(batch.column(text)):
                 rows = batch.slice(part.begin, part.end - part.begin)
-                spans = rows.column("spans")
+                spans = rows.column(found)
                 lengths = np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 base = np.repeat(part.first[:-1], lengths)
                 start, edges = (spans.flatten().field(k).to_numpy() for k in range(2))
@@ -137,7 +137,8 @@ def remove_repeats(docs: DataFrame, keep: list[str], digest: bool = False) -> Da
     """
     doc = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.select(doc.alias("doc"), "text").where("text is not null"))
-    return (docs.withColumn("doc", doc).join(spans, "doc", "left").select(*keep, "text", "spans")
+    rows = docs.select(*keep, F.col("text").alias("__text"), doc.alias("__doc"))
+    return (rows.join(spans.toDF("__doc", "__spans"), "__doc", "left").select(*keep, "__text", "__spans")
             .mapInArrow(_removal(digest), extended(docs.select(*keep), "n_words long, n_removed long, kept string")))
 
 

@@ -68,7 +68,7 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 # A line that states whose the work is; licence texts only mention the word within sentences.
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\b\s*(\(c\)|©|\d|by\b)|\(c\)\s*\d|©).*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\b\s*(\(c\)|©|\d|by\b)|\(c\)\s*\d|©).*$"
 # Spellings that mean the same, in order; they apply to lower-case words with single spaces.
 SPELLINGS = (
     (r"\blicen[cs](e|es|ed|ing)\b", "licens$1"), (r"\bsub licens", "sublicens"), (r"\bnon (infringement|commercial)\b", "non$1"),

@@ -102,10 +102,11 @@ def assess(part: TextSlice) -> dict[str, np.ndarray]:
     menu = _counts(SEPARATORS[part.data], start, end)
     marks = _counts(PUNCTUATION[part.data], start, end)
     boilerplate = np.zeros(len(start), bool)
-    found = [m.start() for m in BOILERPLATE.finditer(part.data.tobytes().lower())]
-    if found:
-        at = np.searchsorted(start, found, "right") - 1
-        boilerplate[at[at >= 0]] = True
+    found = np.array([m.span() for m in BOILERPLATE.finditer(part.data.tobytes().lower())], np.int64).reshape(-1, 2)
+    if len(found) and len(start):
+        at = np.searchsorted(start, found[:, 0], "right") - 1
+        # Texts lie end to end here: a phrase may begin in one and end in the next.
+        boilerplate[at[(at >= 0) & (found[:, 1] <= end[at])]] = True
     drop = (copy | ((menu >= 2) & (5 * menu >= line_words)) | (4 * marks > _counts(solid, start, end))
             | (boilerplate & (line_words <= BOILERPLATE_WORDS)) | (~closed & (line_words >= OPEN_ENDED)))
 

@@ -4,9 +4,9 @@ A sketch holds every hash of five consecutive words that lies below a quarter of
 the range of hashes.  As the threshold is the same for all texts, the sketch of several
 texts together is the union of theirs, and the share of one sketch found in
 another estimates how much of a text another one holds, however different their
-lengths.  A text of fewer than five words is one shingle.  A text none of
-whose shingles is kept has the hash of the whole text instead, so that equal texts,
-and in practice only those, have equal sketches.  A null text counts as empty.
+lengths.  A text of up to ``WHOLE`` different shingles keeps them all, and is thinned by the same threshold only to
+be compared with a longer one.  A text of fewer than five words is one shingle.  Beside its hashes a sketch
+has one of the whole text, so that equal texts, and no others, have equal fingerprints.  A null text counts as empty.
 
 Everything here is a column expression or a join; texts move once per join.
 """
@@ -21,43 +21,60 @@ from revsense.sources.tables import read_table
 
 SHINGLE = 5
 KEPT_FRACTION = 0.25
+WHOLE = 128  # shingles up to which all are kept
 WORD = r"[^\x20\x09-\x0D]+"
 THRESHOLD = int((2 * KEPT_FRACTION - 1) * (1 << 63))  # hashes are signed 64-bit integers
 
 
+def _thinned(hashes: Column) -> Column:
+    return F.filter(hashes, lambda h: h < THRESHOLD)
+
+
 def sketch(text: Column) -> Column:
-    """Sorted array of the kept shingle hashes of a text."""
+    """Hash of the whole ``text``, whether all shingle hashes are kept (``full``), and the sorted ``hashes``."""
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
-    def kept(words: Column) -> Column:
+    def shingles(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))
-        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-        return F.filter(hashes, lambda h: h < THRESHOLD)
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)])))
+
+    def kept(hashes: Column) -> Column:
+        full = F.size(hashes) <= WHOLE
+        return F.struct(F.xxhash64(text).alias("text"), full.alias("full"),
+                        F.array_sort(F.when(full, hashes).otherwise(_thinned(hashes))).alias("hashes"))
 
-    # The lambda binds the words, so that they are split once and not once per shingle.
-    found = F.array_sort(F.array_distinct(F.element_at(F.transform(F.array(words), kept), 1)))
-    return F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(F.array(F.xxhash64(text))))[0]
+    # The lambdas bind the words and hashes, so that they are made once and not once per use.
+    return F.transform(F.transform(F.array(words), shingles), kept)[0]
 
 
 def fingerprint(sketch: Column) -> Column:
-    """A sketch as text: its hashes in hexadecimal, least first."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), " ")
+    """A sketch as text: the whole text's hash, then those of its shingles, least first, in hexadecimal."""
+    hashes = F.concat(F.array(sketch["text"]), sketch["hashes"])
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), " ")
+
+
+def _on_one_scale(a: Column, b: Column) -> tuple[Column, Column]:
+    """The hashes of two sketches, kept by the same threshold."""
+    full = a["full"] & b["full"]
+    return tuple(F.when(full | ~x["full"], x["hashes"]).otherwise(_thinned(x["hashes"])) for x in (a, b))
 
 
 def resemblance(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of the texts of two sketches."""
-    common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+    x, y = _on_one_scale(a, b)
+    common = F.size(F.array_intersect(x, y))
+    return F.coalesce(F.try_divide(common, F.size(x) + F.size(y) - common), F.lit(0.0))
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the first sketch's text that is in the second's."""
-    return F.size(F.array_intersect(a, b)) / F.size(a)
+    x, y = _on_one_scale(a, b)
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(x, y)), F.size(x)), F.lit(0.0))
 
 
 def merged(a: Column, b: Column) -> Column:
-    """Sketch of two texts together, but for shingles over their border."""
-    return F.array_sort(F.array_union(a, b))
+    """Hashes of two texts together, but for shingles over their border."""
+    return F.array_sort(F.array_union(*_on_one_scale(a, b)))
 
 
 def successors(docs: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ def test_line_rules(spark):
     assert [got[k].kept for k in (1, 2, 3, 4)] == [True, True, True, False]
 
 
+def test_phrases_do_not_reach_into_the_next_document(spark):
+    words = "The harbour was quiet and the cook had baked bread with raisins for all its cookie"
+    docs = spark.createDataFrame([(1, words + " "), (2, "policy is what the owner calls it.")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_lost_words for r in line_quality.judge(docs, ["doc_id"]).collect()} == {1: 0, 2: 0}
+
+
 def test_mix_meets_its_targets(spark, tables, sf_medium):
     got = mixing.mix_sources(spark, sf_medium).collect()
     again = mixing.mix_sources(spark, sf_medium).collect()
@@ -114,6 +120,13 @@ def test_licences(spark):
     assert [got[k].licences for k in range(2, 7)] == [["Apache-2.0"], [], [], ["ISC", "MIT"], []]
 
 
+def test_only_the_copyright_line_is_left_out(spark):
+    mit = licences.FULL_TEXTS["MIT"]
+    rows = [(1, "这是一篇关于渡轮的文章\n港口很安静\n© 2020 Some Body\n" + mit), (2, "-- © 2020 Some Body --\n" + mit), (3, "\n" * 20_000 + "(c)")]
+    got = {r.doc_id: r.licence for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()}
+    assert got == {1: None, 2: "MIT", 3: None}
+
+
 def test_whole_licence_texts(spark):
     texts = licences.full_texts()
     assert {k for k, _ in texts} == set(licences.NAMES) - {"AGPL-3.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"}
@@ -145,6 +158,25 @@ def test_sketches(spark, tables, odd_rows):
     assert scaled_sketch.fingerprint_documents(spark, tables[0]).count() == len(odd_rows)
 
 
+def shingle_set(text):
+    words = WORD.findall(text)
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+
+def test_likeness_against_whole_shingle_sets(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    order = sorted(texts)
+    after = dict(zip(order, order[1:] + order[:1]))
+    for r in scaled_sketch.compare_with_edits(docs).collect():
+        text, n = texts[r.doc_id], len(texts[r.doc_id]) // 4
+        own, new = shingle_set(text), shingle_set(text[:len(text) - n] + texts[after[r.doc_id]][:n])
+        exact = len(own & new) / len(own | new)
+        if max(len(own), len(new)) <= scaled_sketch.WHOLE:
+            assert r.near_edited == pytest.approx(exact)
+        assert abs(r.near_edited - exact) < 0.35 and (r.near_edited > 0) == (exact > 0)
+
+
 def test_language_on_held_out_documents(spark, tables, sf_medium):
     got = language.identify_languages(spark, sf_medium).where("held_out")
     known = got.join(spark.read.parquet(f"{sf_medium}/documents.parquet").select("doc_id", "lang"), "doc_id").where("lang is not null").collect()
@@ -192,4 +224,6 @@ def test_pipeline_stages(spark, tables):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             after = stage(spark, docs, name)
             assert after.columns == docs.columns and after.dtypes == docs.dtypes
-        assert corpus_pipeline.run(spark, name).count() >= 0
+        encoded = corpus_pipeline.run(spark, name)
+        assert encoded.isEmpty() == docs.isEmpty()
+        assert encoded.where("n_tokens != size(ids) or decoded is null").isEmpty()

@@ -38,6 +38,12 @@ def test_words_left_after_removal(documents):
     assert Counter((str(r.doc_id), *r[1:]) for r in got) == Counter(want)
 
 
+def test_removal_leaves_columns_of_any_name_alone(odd_docs):
+    named = odd_docs.withColumnsRenamed({"score": "spans", "copies": "doc"})
+    got = debruijn.remove_repeats(named, ["doc_id", "spans", "doc", "node"])
+    assert Counter(map(tuple, got.select("spans", "doc", "node").collect())) == {("own",) * 3: odd_docs.count()}
+
+
 def test_suffixes_find_the_same_passages(documents):
     rows = documents.select("doc_id", "text").where("doc_id is not null").dropDuplicates().collect()
     once = {r.doc_id: split(r.text) for r in rows}
