@@ -82,11 +82,15 @@ class Tally:
         self.keys, self.counts, self.runs = [keys], [counts], [np.concatenate(self.runs)[first]]
         return len(keys)
 
-    def rows(self) -> pa.RecordBatch:
-        runs = self.runs[0]
-        bounds = np.arange(0, runs.size + 1, runs.shape[1], dtype=np.int32)
-        words = pa.ListArray.from_arrays(pa.array(bounds), pa.array(runs.ravel().view(np.int64)))
-        return pa.RecordBatch.from_arrays([words, pa.array(self.counts[0])], ["words", "n"])
+    def rows(self, longest: int) -> pa.RecordBatch:
+        """A column for each word of the longest run, and the sums."""
+        runs = self.runs[0].view(np.int64)
+        words = [pa.array(runs[:, k]) if k < runs.shape[1] else pa.nulls(len(runs), pa.int64()) for k in range(longest)]
+        return pa.RecordBatch.from_arrays([*words, pa.array(self.counts[0])], [*word_columns(longest), "n"])
+
+
+def word_columns(longest: int) -> list[str]:
+    return [f"word_{k}" for k in range(1, longest + 1)]
 
 
 def run_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -121,12 +125,12 @@ def _count_runs(sizes: tuple[int, ...], known: SortedHashes | None, known_size:
                     if waiting[size] > 2 * TALLY_ROWS:
                         waiting[size] = tallies[size].reduce()
                         if waiting[size] > TALLY_ROWS:
-                            yield tallies[size].rows()
+                            yield tallies[size].rows(sizes[-1])
                             tallies[size], waiting[size] = Tally(), 0
         for tally in tallies.values():
             if tally.keys:
                 tally.reduce()
-                yield tally.rows()
+                yield tally.rows(sizes[-1])
     return run
 
 
@@ -144,8 +148,9 @@ def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_runs(sizes, shared.value, known_size)(batches)
 
-    return stored(texts.mapInArrow(run, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= least), "collocations")
+    names = word_columns(sizes[-1])
+    sums = texts.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
+    return stored(sums.where(F.col("n") >= least).select(F.array_compact(F.array(*names)).alias("words"), "n"), "collocations")
 
 
 class PhraseTrie:
@@ -265,27 +270,26 @@ def _count_phrases(trie: PhraseTrie, longest: int) -> Callable:
 
 
 def phrase_counts(texts: DataFrame, candidates: list[DataFrame]) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and exact ``n`` of candidates, given as tables of one, two and more words."""
-    longest = len(candidates)
+    """``lang``, ``phrase``, ``size`` and exact ``n`` of candidates and their words, given as tables of two words, three and so on."""
+    longest = len(candidates) + 1
     shards = max(1, -(-sum(c.count() for c in candidates) // TRIE_PHRASES))
     counted = None
     for shard in range(shards):
         # Phrases go by their first word, so that all their beginnings are in the same trie.
         mine = F.pmod(F.xxhash64(F.get("words", 0)), F.lit(shards)) == shard
-        rows = [c.where(mine | (F.size("words") == 1)).select("words").toArrow().column("words").combine_chunks()
-                for c in candidates]
-        trie = PhraseTrie([np.concatenate([r.flatten().to_numpy().view(np.uint64), np.empty(0, np.uint64)]).reshape(len(r), -1)
-                           if len(r) else np.empty((0, size), np.uint64) for size, r in enumerate(rows, 1)])
-        shared = texts.sparkSession.sparkContext.broadcast(trie)
+        rows = [c.where(mine).select("words").toArrow().column("words").combine_chunks().flatten() for c in candidates]
+        phrases = [r.to_numpy().view(np.uint64).reshape(-1, size) for size, r in enumerate(rows, 2)]
+        words = np.unique(np.concatenate([p.ravel() for p in phrases]))
+        shared = texts.sparkSession.sparkContext.broadcast(PhraseTrie([words[:, None], *phrases]))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             return _count_phrases(shared.value, longest)(batches)
 
         part = texts.mapInArrow(run, "lang string, phrase string, size int, n long")
         part = part.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-        part = part if shard == 0 else part.where("size > 1")
         counted = part if counted is None else counted.union(part)
-    return stored(counted, "collocations")
+    # A word can be in several tries, with the same count in each.
+    return stored(counted if shards == 1 else counted.distinct(), "collocations")
 
 
 def scored_phrases(counts: DataFrame, totals: DataFrame, best: int = BEST) -> DataFrame:
@@ -323,7 +327,7 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     totals = stored(texts.mapInArrow(_count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")), "collocations")
     pairs = frequent_runs(texts, (2,), least, words)
     longer = frequent_runs(texts, tuple(range(3, LONGEST + 1)), least, pairs)
-    candidates = [words, pairs, *[longer.where(F.size("words") == k) for k in range(3, LONGEST + 1)]]
+    candidates = [pairs, *[longer.where(F.size("words") == k) for k in range(3, LONGEST + 1)]]
     return scored_phrases(phrase_counts(texts, candidates), totals, best)
 
 
