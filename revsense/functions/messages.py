@@ -47,12 +47,19 @@ _NUMBER_VALUE = (r'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?![ \t\n\r]*+-?[0-9]
 
 
 def numbers_as_written(payload: Column | str) -> Column:
-    """The payload with its numbers in quotes if a text field holds one.
+    """The payload with its numbers in quotes, behind a mark, if a text field holds one.
 
     The parser would turn the number 1.50 into the text 1.5.
     """
     raw = _col(payload)
-    return F.when(raw.rlike(_NUMBER_IN_TEXT_FIELD), F.regexp_replace(raw, F.lit(_NUMBER_VALUE), F.lit('$1"$2"'))).otherwise(raw)
+    quoted = F.regexp_replace(raw, F.lit(_NUMBER_VALUE), F.lit('$1"\\\\u0001$2"'))
+    return F.when(raw.rlike(_NUMBER_IN_TEXT_FIELD), quoted).otherwise(raw)
+
+
+def without_marks(parsed: Column) -> Column:
+    """The values of a payload whose numbers were marked, without marks; in nested values, without quotes too."""
+    return F.transform_values(parsed, lambda _, value: F.ltrim(
+        F.regexp_replace(value, r'"\\u0001([^"]+)"', "$1"), F.lit("\x01")))
 
 
 def parsed_payload(payload: Column | str) -> Column:
@@ -121,7 +128,8 @@ def decode_column(df, payload_col: str = "payload", out_col: str = "_m"):
     JSON parser runs once per record however many fields read from it.
     """
     parsed = df.withColumn("_json", numbers_as_written(payload_col)).withColumn("_parsed", parsed_payload("_json"))
-    values = parsed.withColumn("_values", payload_values(F.col("_parsed")))
+    marked = F.when(F.col("_json") != F.col(payload_col), without_marks(F.col("_parsed"))).otherwise(F.col("_parsed"))
+    values = parsed.withColumn("_parsed", marked).withColumn("_values", payload_values(F.col("_parsed")))
     return values.withColumn(out_col, decode_values(payload_col, F.col("_values"))).drop("_json", "_parsed", "_values")
 
 
