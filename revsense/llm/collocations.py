@@ -6,8 +6,8 @@ them.  Its score says how much more often they meet than their parts would by ch
 No phrase is more frequent than a part of it.  So words are counted first, then pairs of frequent words, then longer runs
 of frequent pairs.  These sums go by hashes; what reaches the threshold is a candidate.  The candidates become a
 double-array trie, in which each state is a phrase.  Every task walks it from all places in its texts at once, one word
-further at a time, and counts in which states it arrives.  The sums over all tasks are the exact counts, and the phrases come
-back as they are spelled.
+further at a time, and counts in which states it arrives.  The sums over all tasks are the exact counts.  Tasks hand on
+their counts in blocks of states, and spell single words only.
 
 Frequent words and pairs are only sent to the tasks up to ``MOST_CODES``; beyond that runs are summed without that
 filter, which takes more shuffling but changes no result.  Candidates beyond ``TRIE_PHRASES`` are dealt out to several tries,
@@ -20,6 +20,7 @@ often as they are there.  Equal scores are ordered by occurrences, then by spell
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsense.llm.words import STEP, SortedHashes, TextSlice, inner_starts, large_binary, mix, slices
-from revsense.llm.work import stored, with_small_batches
+from revsense.llm.work import stored, with_bound, with_small_batches
 from revsense.sources.tables import read_table
 
 LEAST = 100              # occurrences of a phrase
@@ -36,6 +37,7 @@ BEST = 2000              # phrases that are kept for each language
 MOST_CODES = 4_000_000   # frequent words or pairs that are sent to every task
 TRIE_PHRASES = 2_000_000 # phrases of one trie
 TALLY_ROWS = 1 << 20     # different runs that a task sums before it hands them on
+BLOCK = 64               # states of a trie whose counts share a row
 
 # Every byte in lower case, with one sign for all that ends a piece and one for what parts words.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -65,32 +67,57 @@ def words_of(batch: pa.RecordBatch) -> Iterator[tuple[TextSlice, np.ndarray, np.
 
 
 class Tally:
-    """Sums of runs of codes, with the codes of each run."""
+    """Sums of runs, with the labels of each run."""
 
     def __init__(self):
-        self.keys, self.counts, self.runs = [], [], []
+        self.keys, self.counts, self.labels = [], [], []
 
-    def add(self, keys: np.ndarray, counts: np.ndarray, runs: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
         self.keys.append(keys)
         self.counts.append(counts)
-        self.runs.append(runs)
+        self.labels.append(labels)
 
     def reduce(self) -> int:
         """Add up equal runs; how many different ones there are."""
         keys, first, at = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
         counts = np.bincount(at, np.concatenate(self.counts), len(keys)).astype(np.int64)
-        self.keys, self.counts, self.runs = [keys], [counts], [np.concatenate(self.runs)[first]]
+        self.keys, self.counts, self.labels = [keys], [counts], [np.concatenate(self.labels)[first]]
         return len(keys)
 
-    def rows(self, longest: int) -> pa.RecordBatch:
-        """A column for each word of the longest run, and the sums."""
-        runs = self.runs[0].view(np.int64)
-        words = [pa.array(runs[:, k]) if k < runs.shape[1] else pa.nulls(len(runs), pa.int64()) for k in range(longest)]
-        return pa.RecordBatch.from_arrays([*words, pa.array(self.counts[0])], [*word_columns(longest), "n"])
+    def rows(self, size: int, names: list[str]) -> pa.RecordBatch:
+        """The size of the runs, a column for each label, and the sums."""
+        labels = self.labels[0].view(np.int64)
+        columns = [pa.array(labels[:, k]) if k < labels.shape[1] else pa.nulls(len(labels), pa.int64()) for k in range(len(names))]
+        sizes = pa.array(np.full(len(labels), size, np.int32))
+        return pa.RecordBatch.from_arrays([sizes, *columns, pa.array(self.counts[0])], ["size", *names, "n"])
 
 
-def word_columns(longest: int) -> list[str]:
-    return [f"word_{k}" for k in range(1, longest + 1)]
+class KnownRuns:
+    """Frequent runs of one size.  A longer run is named by the places of the known ones that cover it, two in a label."""
+
+    def __init__(self, codes: np.ndarray):
+        """``codes`` has a row for each run."""
+        self.size = codes.shape[1]
+        keys = run_keys(codes.ravel(), np.arange(0, codes.size, self.size), self.size)
+        order = np.argsort(keys)
+        self.codes, self.keys = codes[order], SortedHashes(keys[order])
+
+    def offsets(self, size: int) -> list[int]:
+        """Where the known runs begin that cover one of ``size`` words."""
+        return [*range(0, size - self.size, self.size), size - self.size]
+
+    def labels(self, places: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        parts = [places[starts + k].astype(np.uint64) for k in self.offsets(size)]
+        parts += [np.zeros(len(starts), np.uint64)] * (len(parts) % 2)
+        return np.stack([a << np.uint64(32) | b for a, b in zip(parts[::2], parts[1::2])], axis=1)
+
+    def words(self, labels: np.ndarray, size: int) -> np.ndarray:
+        """The codes of runs of ``size`` words from their labels."""
+        out = np.empty((len(labels), size), np.uint64)
+        for i, k in enumerate(self.offsets(size)):
+            places = labels[:, i // 2] >> np.uint64(0 if i % 2 else 32) & np.uint64(0xFFFFFFFF)
+            out[:, k:k + self.size] = self.codes[places.astype(np.int64)]
+        return out
 
 
 def run_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -101,56 +128,77 @@ def run_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def _count_runs(sizes: tuple[int, ...], known: SortedHashes | None, known_size: int) -> Callable:
+def _count_runs(sizes: tuple[int, ...], known: KnownRuns | None, names: list[str]) -> Callable:
     """Sums over a task of all runs of some sizes; with ``known``, only of those all of whose parts are in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {size: Tally() for size in sizes}
         waiting = dict.fromkeys(sizes, 0)
         for batch in batches:
             for _, codes, bounds in words_of(batch):
-                good = np.ones(len(codes), bool)
                 if known is not None:
-                    good[:] = False
-                    starts = inner_starts(bounds, known_size)
-                    good[starts] = known.find(run_keys(codes, starts, known_size))[1]
+                    good, places = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
+                    inner = inner_starts(bounds, known.size)
+                    places[inner], good[inner] = known.keys.find(run_keys(codes, inner, known.size))
                 for size in sizes:
                     starts = inner_starts(bounds, size)
-                    for k in range(size - known_size + 1):
-                        starts = starts[good[starts + k]]
+                    if known is not None:
+                        for k in range(size - known.size + 1):
+                            starts = starts[good[starts + k]]
                     if not len(starts):
                         continue
                     keys, first, counts = np.unique(run_keys(codes, starts, size), return_index=True, return_counts=True)
-                    tallies[size].add(keys, counts, codes[starts[first][:, None] + np.arange(size)])
+                    starts = starts[first]
+                    labels = codes[starts[:, None] + np.arange(size)] if known is None else known.labels(places, starts, size)
+                    tallies[size].add(keys, counts, labels)
                     waiting[size] += len(keys)
                     if waiting[size] > 2 * TALLY_ROWS:
                         waiting[size] = tallies[size].reduce()
                         if waiting[size] > TALLY_ROWS:
-                            yield tallies[size].rows(sizes[-1])
+                            yield tallies[size].rows(size, names)
                             tallies[size], waiting[size] = Tally(), 0
-        for tally in tallies.values():
+        for size, tally in tallies.items():
             if tally.keys:
                 tally.reduce()
-                yield tally.rows(sizes[-1])
+                yield tally.rows(size, names)
+    return run
+
+
+def _words_of_runs(known: KnownRuns | None, names: list[str]) -> Callable:
+    """The codes of the words of labelled runs, as ``words``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            labels = np.stack([batch.column(name).fill_null(0).to_numpy() for name in names], axis=1).view(np.uint64)
+            for size in np.unique(sizes).tolist():
+                mine = sizes == size
+                words = labels[mine, :size] if known is None else known.words(labels[mine], size)
+                bounds = pa.array(np.arange(0, words.size + 1, size, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(bounds, pa.array(words.ravel().view(np.int64))), batch.column("n").filter(pa.array(mine))],
+                    ["words", "n"])
     return run
 
 
 def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None) -> DataFrame:
     """``words`` (codes) and ``n`` of the runs that occur ``least`` times; ``parts`` are the frequent runs of one size less."""
-    known, known_size = None, 1
+    known = None
     if parts is not None:
-        known_size = sizes[0] - 1
         rows = parts.select("words").limit(MOST_CODES + 1).toArrow().column("words").combine_chunks()
         if len(rows) <= MOST_CODES:
-            codes = rows.flatten().to_numpy().view(np.uint64)
-            known = SortedHashes(np.sort(run_keys(codes, np.arange(0, len(codes), known_size), known_size)))
+            known = KnownRuns(rows.flatten().to_numpy().view(np.uint64).reshape(-1, sizes[0] - 1))
     shared = texts.sparkSession.sparkContext.broadcast(known)
+    columns = sizes[-1] if known is None else (len(known.offsets(sizes[-1])) + 1) // 2
+    names = [f"label_{k}" for k in range(1, columns + 1)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_runs(sizes, shared.value, known_size)(batches)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_runs(sizes, shared.value, names)(batches)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _words_of_runs(shared.value, names)(batches)
 
-    names = word_columns(sizes[-1])
-    sums = texts.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
-    return stored(sums.where(F.col("n") >= least).select(F.array_compact(F.array(*names)).alias("words"), "n"), "collocations")
+    sums = texts.mapInArrow(count, ", ".join(["size int", *[f"{name} long" for name in names], "n long"]))
+    frequent = sums.groupBy("size", *names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return stored(frequent.mapInArrow(spell, "words array<long>, n long"), "collocations")
 
 
 class PhraseTrie:
@@ -181,6 +229,10 @@ class PhraseTrie:
         # Any word may be tried from any state.
         self._reserve(self.end + len(words) + 1)
 
+    def numbers(self, phrases: np.ndarray) -> np.ndarray:
+        """The numbers of words that are all in the trie."""
+        return self.number[self.words.find(phrases.ravel())[0]].reshape(phrases.shape)
+
     def walk(self, numbers: np.ndarray) -> np.ndarray:
         """The state behind each row of word numbers."""
         state = numbers[:, 0] + 1
@@ -244,28 +296,50 @@ class PhraseTrie:
             yield start, state
 
 
-def _count_phrases(trie: PhraseTrie, longest: int) -> Callable:
-    """Language, spelling, size and occurrences of each phrase of a trie in a task's texts."""
+def _count_states(trie: PhraseTrie, longest: int) -> Callable:
+    """How often a task arrives in each state, in blocks, and the language and spelling of each single word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(trie.check), np.int64)
-        known = np.zeros(len(trie.check), bool)
-        spelled: list[tuple] = []
+        total = np.zeros(-(-len(trie.check) // BLOCK) * BLOCK, np.int64)
+        spelled: dict[int, tuple[str, str]] = {}
         for batch in batches:
             for part, codes, bounds in words_of(batch):
                 for size, (start, state) in enumerate(trie.advance(codes, bounds, longest), 1):
+                    if size == 1:
+                        new, first = np.unique(state[total[state] == 0], return_index=True)
+                        first = start[total[state] == 0][first]
+                        texts = np.searchsorted(part.first, first, "right") - 1 + part.begin
+                        for s, i, t in zip(new.tolist(), first.tolist(), texts.tolist()):
+                            word = part.data[part.starts[i]:part.ends[i]].tobytes().decode()
+                            spelled[s] = batch.column("lang")[t].as_py(), word
                     total += np.bincount(state, minlength=len(total))
-                    new, first = np.unique(state[~known[state]], return_index=True)
-                    known_starts = start[~known[state]][first]
-                    known[new] = True
-                    texts = np.searchsorted(part.first, known_starts, "right") - 1 + part.begin
-                    for s, i, t in zip(new.tolist(), known_starts.tolist(), texts.tolist()):
-                        words = [part.data[a:b].tobytes() for a, b in zip(part.starts[i:i + size], part.ends[i:i + size])]
-                        spelled.append((s, batch.column("lang")[t].as_py(), b" ".join(words).decode(), size))
-        if spelled:
-            states, languages, phrases, sizes = zip(*spelled)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(languages, pa.string()), pa.array(phrases, pa.string()), pa.array(sizes, pa.int32()),
-                 pa.array(total[list(states)])], ["lang", "phrase", "size", "n"])
+        blocks = total.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        bounds = pa.array(np.arange(0, len(used) * BLOCK + 1, BLOCK, dtype=np.int32))
+        counts = pa.ListArray.from_arrays(bounds, pa.array(blocks[used].ravel()))
+        names = ["block", "counts", "state", "lang", "word"]
+        none = pa.nulls(len(used), pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), counts, pa.nulls(len(used), pa.int32()), none, none], names)
+        languages, words = zip(*spelled.values()) if spelled else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(len(words), pa.int32()), pa.nulls(len(words), counts.type), pa.array(list(spelled), pa.int32()),
+             pa.array(languages, pa.string()), pa.array(words, pa.string())], names)
+    return run
+
+
+def _states_of_phrases(trie: PhraseTrie) -> Callable:
+    """The state of each phrase, and those of its words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases = batch.column("words")
+            sizes = np.diff(phrases.offsets.to_numpy())
+            for size in np.unique(sizes).tolist():
+                codes = phrases.filter(pa.array(sizes == size)).flatten().to_numpy().view(np.uint64).reshape(-1, size)
+                numbers = trie.numbers(codes)
+                bounds = pa.array(np.arange(0, codes.size + 1, size, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(trie.walk(numbers).astype(np.int32)),
+                     pa.ListArray.from_arrays(bounds, pa.array((numbers.ravel() + 1).astype(np.int32)))], ["state", "words"])
     return run
 
 
@@ -276,17 +350,31 @@ def phrase_counts(texts: DataFrame, candidates: list[DataFrame]) -> DataFrame:
     counted = None
     for shard in range(shards):
         # Phrases go by their first word, so that all their beginnings are in the same trie.
-        mine = F.pmod(F.xxhash64(F.get("words", 0)), F.lit(shards)) == shard
-        rows = [c.where(mine).select("words").toArrow().column("words").combine_chunks().flatten() for c in candidates]
+        mine = [c.where(F.pmod(F.xxhash64(F.get("words", 0)), F.lit(shards)) == shard).select("words") for c in candidates]
+        rows = [c.toArrow().column("words").combine_chunks().flatten() for c in mine]
         phrases = [r.to_numpy().view(np.uint64).reshape(-1, size) for size, r in enumerate(rows, 2)]
         words = np.unique(np.concatenate([p.ravel() for p in phrases]))
         shared = texts.sparkSession.sparkContext.broadcast(PhraseTrie([words[:, None], *phrases]))
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            return _count_phrases(shared.value, longest)(batches)
-
-        part = texts.mapInArrow(run, "lang string, phrase string, size int, n long")
-        part = part.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            return _count_states(shared.value, longest)(batches)
+
+        def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            return _states_of_phrases(shared.value)(batches)
+
+        tasks = stored(texts.mapInArrow(count, "block int, counts array<long>, state int, lang string, word string"), "collocations")
+        sums = (tasks.where("block is not null").groupBy("block")
+                .agg(*[F.sum(F.get("counts", F.lit(k))).alias(f"n_{k}") for k in range(BLOCK)])
+                .select("block", F.posexplode(F.array(*[f"n_{k}" for k in range(BLOCK)])).alias("k", "n"))
+                .where("n > 0").select((F.col("block") * BLOCK + F.col("k")).alias("state"), "n"))
+        single = stored(tasks.where("state is not null").groupBy("state").agg(F.first("lang").alias("lang"), F.first("word").alias("word")),
+                        "collocations")
+        found = reduce(DataFrame.union, mine).mapInArrow(find, "state int, words array<int>")
+        spelled = (found.select(F.col("state").alias("to"), F.posexplode("words").alias("k", "state"))
+                   .join(with_bound(single), "state").groupBy(F.col("to").alias("state"))
+                   .agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("k", "word"))).alias("words"))
+                   .select("state", "lang", F.array_join("words.word", " ").alias("phrase"), F.size("words").alias("size")))
+        part = spelled.union(single.select("state", "lang", "word", F.lit(1))).join(sums, "state").drop("state")
         counted = part if counted is None else counted.union(part)
     # A word can be in several tries, with the same count in each.
     return stored(counted if shards == 1 else counted.distinct(), "collocations")
