@@ -37,6 +37,7 @@ ALPHABET = 1 << 12        # characters that share the probability left for unsee
 SCORE_CHARACTERS = 20     # length at which the score weighs the evidence
 FEW = 50                  # documents below which a language's own are held out in turn
 FOLDS = 5
+PART = 1 << 18            # characters scored at a time, so that long texts take no column per language
 LEAST_APART = 0.1         # cross-entropy that texts of one language may differ by, however long they are
 
 
@@ -106,25 +107,36 @@ def _gram_hashes(codes: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 def cross_entropies(part: TextSlice, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy per character of each text under each language, and its number of letters."""
     codes, heads, letters = _characters(part)
-    cost = np.zeros((len(codes), len(model.languages)), np.float32)
     # The first characters of a text are scored with the shorter contexts they have.
     since = _since(heads, len(codes))
-    open_ = np.flatnonzero(since > 0)
+    total = np.zeros((len(letters), len(model.languages)))
+    for low in range(0, len(codes), PART):
+        cost = _costs(codes, since, low, min(low + PART, len(codes)), model)
+        first = np.searchsorted(heads[:-1], low, "right") - 1
+        last = np.searchsorted(heads[:-1], low + len(cost))
+        starts = np.maximum(heads[first:last], low) - low
+        total[first:last] += np.add.reduceat(cost, starts, axis=0, dtype=np.float64)
+    return total / np.maximum(np.diff(heads) - 1, 1)[:, None], letters
+
+
+def _costs(codes: np.ndarray, since: np.ndarray, low: int, high: int, model: LanguageModel) -> np.ndarray:
+    """Negative log-probability of the characters from ``low`` to ``high`` under each language."""
+    cost = np.zeros((high - low, len(model.languages)), np.float32)
+    open_ = np.flatnonzero(since[low:high] > 0) + low
     for size in range(len(model.levels), 0, -1):
         level = model.levels[size - 1]
         ready = since[open_] >= size - 1
         now, later = open_[ready], open_[~ready]
         at, found = level.grams.find(_gram_hashes(codes, now, size))
-        cost[now[found]] -= level.log_p[at[found]]
+        cost[now[found] - low] -= level.log_p[at[found]]
         rest = now[~found]
         if size > 1 and len(rest):
             at, known = level.contexts.find(_gram_hashes(codes, rest - 1, size - 1))
-            cost[rest[known]] -= level.log_backoff[at[known]]
+            cost[rest[known] - low] -= level.log_backoff[at[known]]
         elif len(rest):
-            cost[rest] -= level.log_backoff[0]
+            cost[rest - low] -= level.log_backoff[0]
         open_ = np.sort(np.concatenate([later, rest]))
-    total = np.add.reduceat(cost, heads[:-1], axis=0, dtype=np.float64)
-    return total / np.maximum(np.diff(heads) - 1, 1)[:, None], letters
+    return cost
 
 
 def _since(heads: np.ndarray, size: int) -> np.ndarray:

@@ -201,6 +201,18 @@ def test_very_long_texts_are_accepted(spark, sf_medium):
     assert len(got) == 4 and all(r.lang_pred == r.lang and r.accepted for r in got)
 
 
+@pytest.mark.parametrize("size", [1, 7, 64])
+def test_texts_scored_in_parts_equal_whole_ones(spark, sf_small, monkeypatch, size):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("lang is not null")
+    model = language.fit(docs)
+    texts = ["", "one", None, "?", *[r.text for r in docs.select("text").limit(12).collect()], ""]
+    part = next(slices(pa.array([t and t[:400] for t in texts])))
+    whole, letters = language.cross_entropies(part, model)
+    monkeypatch.setattr(language, "PART", size)
+    again, same = language.cross_entropies(part, model)
+    assert np.allclose(whole, again) and (letters == same).all() and whole[4:-1].all()
+
+
 def test_a_rare_label_leaves_other_languages_alone(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang in ('en', 'de')").select("lang", "text")
     before = language.fit(docs)
