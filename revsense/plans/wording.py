@@ -1,4 +1,4 @@
-"""Words of the reviews: likely misspellings, and phrases that single words miss."""
+"""Words of the reviews: likely misspellings, phrases that single words miss, and drift away from the training texts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.operators.cleaning import clean_corpus
-from revsense.operators.vocabulary import Vocabulary, vocabulary_from_tables
+from revsense.operators.features import term_frequencies
+from revsense.operators.validation import kept_rows
+from revsense.operators.vocabulary import MODEL_LIST, Vocabulary, stop_words, vocabulary_from_tables
+from revsense.plans.messages import decode_records
 from revsense.sources import tables
 
 LEAST_LETTERS = 4      # of a word that can be misspelt
@@ -71,3 +74,53 @@ def misspelt_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def characteristic_phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return characteristic_phrases(tables.labeled_splits(spark, tables_dir))
+
+
+# --- drift of incoming words -------------------------------------------------------------------
+
+def model_words(rows: DataFrame, model_stop_words, *keep: str) -> DataFrame:
+    """Each occurrence of a word that the model sees in ``clean_text``; a null text has none."""
+    texts = rows.select(*keep, F.coalesce("clean_text", F.lit("")).alias("clean_text"))
+    tokens = term_frequencies(texts, model_stop_words)
+    return tokens.select(*keep, F.explode("filtered").alias("word")).where("word != ''")
+
+
+def weekly_text_drift(labeled: DataFrame, records: DataFrame, model_stop_words) -> DataFrame:
+    """Per week (from Monday, UTC), how far the words of usable messages are from the training texts.
+
+    ``divergence`` is the Jensen-Shannon divergence in bits: 0 for equal shares of all words, 1 if none is shared.
+    A training word that a week lacks adds half its share, so only the week's own words are joined, and the rest follows from
+    what they leave of the training shares.  Words are counted before they are shuffled.
+    """
+    train = kept_rows(labeled.where("split = 'train'"))
+    known = model_words(train, model_stop_words).groupBy("word").agg(F.count("*").alias("trained"))
+    # Null if nothing was trained on, as is then the divergence.
+    trained = known.agg(F.sum("trained").alias("all_trained"))
+
+    day = F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / 86_400_000_000).cast("int"))
+    monday = F.date_sub(F.next_day(day, "Mon"), 7)
+    accepted = decode_records(records.where(F.col("sent_at").isNotNull()), ["sent_at"]).where("accepted")
+    incoming = accepted.select(monday.alias("week"), "clean_text")
+    weeks = incoming.groupBy("week").agg(F.count("*").alias("messages"))
+    counts = model_words(incoming, model_stop_words, "week").groupBy("week", "word").agg(
+        F.count("*").alias("n"))
+    totals = counts.groupBy("week").agg(F.sum("n").alias("words"))
+
+    shares = (counts.join(known, "word", "left").join(F.broadcast(totals), "week")  # a row for each week
+              .withColumn("all_trained", trained.scalar())
+              .withColumn("p", F.coalesce("trained", F.lit(0)) / F.col("all_trained"))
+              .withColumn("q", F.col("n") / F.col("words")))
+    middle = (F.col("p") + F.col("q")) / 2
+    gained = F.col("q") * F.log2(F.col("q") / middle) + F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p") / middle)).otherwise(0)
+    drift = shares.groupBy("week").agg(
+        F.first("words").alias("words"), F.sum(F.when(F.col("trained").isNull(), F.col("n")).otherwise(0)).alias("unseen_words"),
+        F.when(F.first("all_trained").isNotNull(), (F.sum(gained) + 1 - F.sum("p")) / 2).alias("divergence"))
+    none = F.lit(0).cast("long")
+    return weeks.join(drift, "week", "left").select(
+        "week", "messages", F.coalesce("words", none).alias("words"), F.coalesce("unseen_words", none).alias("unseen_words"),
+        F.when(F.col("divergence").isNotNull(), F.least(F.greatest("divergence", F.lit(0.0)), F.lit(1.0))).alias("divergence"))
+
+
+def weekly_text_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_text_drift(tables.labeled_splits(spark, tables_dir), tables.review_messages(spark, tables_dir),
+                             stop_words(tables.word_lists(spark, tables_dir), MODEL_LIST))
