@@ -4,7 +4,9 @@ A phrase is two to five words in a row that occur at least 100 times, without a
 them.  Its score says how much more often they meet than their parts would by chance, at the cut where that is least.
 
 No phrase is more frequent than a part of it.  So words are counted first, then pairs of frequent words, then longer runs
-of frequent pairs.  These sums go by hashes; what reaches the threshold is a candidate.  The candidates become a
+of frequent pairs.  These sums go by hashes; what reaches the threshold is a candidate.  Most longer runs of frequent pairs
+are rare themselves.  So tasks first count them in buckets, by hash, and then sum only the runs of buckets that reach the
+threshold over all tasks; each frequent run is in one.  The candidates become a
 double-array trie, in which each state is a phrase.  Every task walks it from all places in its texts at once, one word
 further at a time, and counts in which states it arrives.  The sums over all tasks are the exact counts.  Tasks hand on
 their counts in blocks of states, and spell single words only.
@@ -38,6 +40,8 @@ MOST_CODES = 4_000_000   # frequent words or pairs that are sent to every task
 TRIE_PHRASES = 2_000_000 # phrases of one trie
 TALLY_ROWS = 1 << 20     # different runs that a task sums before it hands them on
 BLOCK = 64               # states of a trie whose counts share a row
+BUCKET_BITS = 26         # log2 of the most buckets, a byte each in every task
+BUCKET_BLOCK = 1 << 16   # buckets whose counts share a row
 
 # Every byte in lower case, with one sign for all that ends a piece and one for what parts words.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -128,34 +132,97 @@ def run_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def _count_runs(sizes: tuple[int, ...], known: KnownRuns | None, names: list[str]) -> Callable:
-    """Sums over a task of all runs of some sizes; with ``known``, only of those all of whose parts are in it."""
+class Buckets:
+    """Runs dealt out by the leading bits of their hashes.  ``busy`` has a bit for each bucket that may hold a frequent run."""
+
+    def __init__(self, words: int, least: int):
+        """For texts of so many words.  A count stops at the threshold, or at what a byte holds."""
+        self.bits = min(max(BUCKET_BLOCK.bit_length() - 1, (words // 16).bit_length()), BUCKET_BITS)
+        self.top = min(least, 255)
+        self.busy = np.zeros(0, np.uint8)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def fill(self, blocks: Iterator[tuple[int, bytes]]) -> None:
+        self.busy = np.zeros((1 << self.bits) // 8, np.uint8)
+        for block, busy in blocks:
+            at = block * BUCKET_BLOCK // 8
+            self.busy[at:at + len(busy)] = np.frombuffer(busy, np.uint8)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        buckets = self.of(keys)
+        return (self.busy[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _runs_of_known(batch: pa.RecordBatch, sizes: tuple[int, ...], known: KnownRuns | None) -> Iterator[tuple]:
+    """Each size with the codes, the places of known parts, and the starts of runs; with ``known``, of those made of such parts."""
+    for _, codes, bounds in words_of(batch):
+        places = np.zeros(len(codes), np.int64)
+        if known is not None:
+            good = np.zeros(len(codes), bool)
+            inner = inner_starts(bounds, known.size)
+            places[inner], good[inner] = known.keys.find(run_keys(codes, inner, known.size))
+        for size in sizes:
+            starts = inner_starts(bounds, size)
+            if known is not None:
+                for k in range(size - known.size + 1):
+                    starts = starts[good[starts + k]]
+            if len(starts):
+                yield size, codes, places, starts
+
+
+def _count_buckets(sizes: tuple[int, ...], known: KnownRuns | None, buckets: Buckets) -> Callable:
+    """How many runs of a task are in each bucket, in blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << buckets.bits, np.uint8)
+        for batch in batches:
+            for size, codes, _, starts in _runs_of_known(batch, sizes, known):
+                mine, counts = np.unique(buckets.of(run_keys(codes, starts, size)), return_counts=True)
+                total[mine] = np.minimum(total[mine] + counts, buckets.top)
+        for block, counts in enumerate(total.reshape(-1, BUCKET_BLOCK)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+    return run
+
+
+def _busy_buckets(top: int) -> Callable:
+    """A bit for each bucket of a block that reaches ``top`` over all tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), np.uint8)
+                sums[block] = np.minimum(sums[block] + counts.astype(np.int32), top).astype(np.uint8) if block in sums else counts
+        bits = [np.packbits(counts >= top, bitorder="little").tobytes() for counts in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["block", "busy"])
+    return run
+
+
+def _count_runs(sizes: tuple[int, ...], known: KnownRuns | None, buckets: Buckets | None, names: list[str]) -> Callable:
+    """Sums over a task of all runs of some sizes; with ``known``, only of those all of whose parts are in it.
+
+    With ``buckets``, runs of those that aren't busy are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = {size: Tally() for size in sizes}
         waiting = dict.fromkeys(sizes, 0)
         for batch in batches:
-            for _, codes, bounds in words_of(batch):
-                if known is not None:
-                    good, places = np.zeros(len(codes), bool), np.zeros(len(codes), np.int64)
-                    inner = inner_starts(bounds, known.size)
-                    places[inner], good[inner] = known.keys.find(run_keys(codes, inner, known.size))
-                for size in sizes:
-                    starts = inner_starts(bounds, size)
-                    if known is not None:
-                        for k in range(size - known.size + 1):
-                            starts = starts[good[starts + k]]
-                    if not len(starts):
-                        continue
-                    keys, first, counts = np.unique(run_keys(codes, starts, size), return_index=True, return_counts=True)
-                    starts = starts[first]
-                    labels = codes[starts[:, None] + np.arange(size)] if known is None else known.labels(places, starts, size)
-                    tallies[size].add(keys, counts, labels)
-                    waiting[size] += len(keys)
-                    if waiting[size] > 2 * TALLY_ROWS:
-                        waiting[size] = tallies[size].reduce()
-                        if waiting[size] > TALLY_ROWS:
-                            yield tallies[size].rows(size, names)
-                            tallies[size], waiting[size] = Tally(), 0
+            for size, codes, places, starts in _runs_of_known(batch, sizes, known):
+                keys = run_keys(codes, starts, size)
+                if buckets is not None:
+                    busy = buckets.may_hold(keys)
+                    starts, keys = starts[busy], keys[busy]
+                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                starts = starts[first]
+                labels = codes[starts[:, None] + np.arange(size)] if known is None else known.labels(places, starts, size)
+                tallies[size].add(keys, counts, labels)
+                waiting[size] += len(keys)
+                if waiting[size] > 2 * TALLY_ROWS:
+                    waiting[size] = tallies[size].reduce()
+                    if waiting[size] > TALLY_ROWS:
+                        yield tallies[size].rows(size, names)
+                        tallies[size], waiting[size] = Tally(), 0
         for size, tally in tallies.items():
             if tally.keys:
                 tally.reduce()
@@ -179,19 +246,30 @@ def _words_of_runs(known: KnownRuns | None, names: list[str]) -> Callable:
     return run
 
 
-def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None) -> DataFrame:
-    """``words`` (codes) and ``n`` of the runs that occur ``least`` times; ``parts`` are the frequent runs of one size less."""
+def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None,
+                  buckets: Buckets | None = None) -> DataFrame:
+    """``words`` (codes) and ``n`` of the runs that occur ``least`` times; ``parts`` are the frequent runs of one size less.
+
+    With ``buckets`` the texts are read twice, and runs are only summed if their bucket reaches the threshold.
+    """
     known = None
     if parts is not None:
         rows = parts.select("words").limit(MOST_CODES + 1).toArrow().column("words").combine_chunks()
         if len(rows) <= MOST_CODES:
             known = KnownRuns(rows.flatten().to_numpy().view(np.uint64).reshape(-1, sizes[0] - 1))
     shared = texts.sparkSession.sparkContext.broadcast(known)
+    if buckets is not None:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _count_buckets(sizes, shared.value, buckets)(batches)
+
+        blocks = texts.mapInArrow(deal, "block int, counts binary").repartition("block")
+        buckets.fill(blocks.mapInArrow(_busy_buckets(buckets.top), "block int, busy binary").collect())
+    chosen = texts.sparkSession.sparkContext.broadcast(buckets)
     columns = sizes[-1] if known is None else (len(known.offsets(sizes[-1])) + 1) // 2
     names = [f"label_{k}" for k in range(1, columns + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_runs(sizes, shared.value, names)(batches)
+        return _count_runs(sizes, shared.value, chosen.value, names)(batches)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _words_of_runs(shared.value, names)(batches)
@@ -414,7 +492,8 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     words = frequent_runs(texts, (1,), least)
     totals = stored(texts.mapInArrow(_count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")), "collocations")
     pairs = frequent_runs(texts, (2,), least, words)
-    longer = frequent_runs(texts, tuple(range(3, LONGEST + 1)), least, pairs)
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    longer = frequent_runs(texts, tuple(range(3, LONGEST + 1)), least, pairs, Buckets(n_words, least))
     candidates = [pairs, *[longer.where(F.size("words") == k) for k in range(3, LONGEST + 1)]]
     return scored_phrases(phrase_counts(texts, candidates), totals, best)
 

@@ -9,6 +9,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from revsense.llm import collocations, resampling
@@ -98,3 +100,19 @@ def test_collocations_over_several_tries(spark, monkeypatch, no_docs):
     docs = spark.createDataFrame(phrase_rows(), "text string, lang string")
     assert sorted(map(tuple, collocations.collocations(docs, 10).collect())) == plain_collocations(phrase_rows(), 10, 2000)
     assert collocations.collocations(no_docs).count() == 0
+
+
+def test_rare_runs_of_frequent_pairs_are_not_summed():
+    # Words drawn for the test: each pair is frequent, and each longer run is rare, but for one.
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", k=1000)) for _ in range(60)] + ["x y z"] * 100
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * len(texts)), pa.array(texts)], ["language", "text"])
+    pairs = [row for rows in collocations._count_runs((2,), None, None, ["a", "b"])([batch]) for row in rows.to_pylist()]
+    known = collocations.KnownRuns(np.array([(r["a"], r["b"]) for r in pairs if r["n"] >= 100], np.int64).view(np.uint64))
+    buckets = collocations.Buckets(60_300, 100)
+    blocks = list(collocations._count_buckets((3, 4, 5), known, buckets)([batch.slice(0, 80), batch.slice(80)]))
+    buckets.fill((r["block"], r["busy"]) for rows in collocations._busy_buckets(buckets.top)(blocks) for r in rows.to_pylist())
+    runs = [row for rows in collocations._count_runs((3, 4, 5), known, buckets, ["a", "b"])([batch]) for row in rows.to_pylist()]
+    assert len(known.codes) == 16 * 16 + 2
+    # Of some 100,000 rare runs, only those are left that share a bucket with the frequent one.
+    assert (3, 100) in [(r["size"], r["n"]) for r in runs] and len(runs) < 10
