@@ -70,8 +70,9 @@ def _h_index(edges: DataFrame, values: DataFrame, of: str, by: str) -> DataFrame
     """For each ``by``, the largest k such that k of its neighbours (``of``) have a value of k or more.
 
     Neighbours are counted per value before they move, so a node with a million neighbours is a few short rows.
+    The values are shuffled and not broadcast, as each of many steps would send all of them through the driver.
     """
-    counts = edges.join(values, of).groupBy(by, "value").agg(F.count("*").alias("n"))
+    counts = edges.join(values.hint("merge"), of).groupBy(by, "value").agg(F.count("*").alias("n"))
     from_top = Window.partitionBy(by).orderBy(F.desc("value"))
     reached = F.least(F.col("value"), F.sum("n").over(from_top))
     return counts.withColumn("reached", reached).groupBy(by).agg(F.max("reached").alias("value"))

@@ -96,6 +96,14 @@ def test_coordinated_reviewers_equal_peeling(spark, folder):
     assert ("u0", 5, 4) in want
 
 
+def test_values_of_neighbours_are_not_broadcast(spark):
+    edges = spark.createDataFrame([("u1", "p1"), ("u2", "p1")], "user_id string, product_id string")
+    values = spark.createDataFrame([("u1", 1), ("u2", 1)], "user_id string, value long")
+    index = trends._h_index(edges, values, "user_id", "product_id")
+    assert "Broadcast" not in index._jdf.queryExecution().executedPlan().toString()
+    assert index.collect() == [("p1", 1)]
+
+
 def within_one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
