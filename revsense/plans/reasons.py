@@ -38,22 +38,28 @@ def text_reasons(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """
     distinct = texts.where(F.col("text").isNotNull()).select("text").distinct()
     scored = model.transform(spread_for_cpu(distinct.withColumn(model.stages[0].getInputCol(), F.coalesce("text", F.lit("")))))
-    words = scored.select(
+    # What holds for a whole text is worked out before its words become rows, once instead of for each word.
+    whole = scored.select(
         F.sha2("text", 256).alias("key"), F.col("prediction").cast("int").alias("best"),
-        vector_to_array("probability").alias("p"), F.explode(F.array_distinct("filtered")).alias("word"),
-        F.col("filtered").alias("all")).where("word != ''")
-    words = words.select("key", "best", "p", "word", F.size(F.filter("all", lambda w: w == F.col("word"))).alias("times"))
+        vector_to_array("probability").alias("p"), F.col("filtered").alias("all"), F.array_distinct("filtered").alias("words"))
+    # The outer form, since Spark would look for texts without words by splitting every stored copy into words first.
+    words = whole.select("key", "best", "p", "all", F.explode_outer("words").alias("word")).where("word != ''")
+    words = words.select("key", "best", "p", "word", (F.size("all") - F.size(F.array_remove("all", F.col("word")))).alias("times"))
     # The model's own hashing puts each single word into its bucket.
     hashing = model.stages[2]
     single = hashing.transform(words.withColumn(hashing.getInputCol(), F.array("word")))
     bucket = F.get(F.unwrap_udt(F.col(hashing.getOutputCol())).getField("indices"), F.lit(0))
-    weighted = single.withColumn("bucket", bucket).join(F.broadcast(bucket_weights(texts.sparkSession, model)), "bucket")
+    # Every bucket has weights; an inner join would hash each word a second time, to look for missing buckets.
+    weighted = single.withColumn("bucket", bucket).join(
+        F.broadcast(bucket_weights(texts.sparkSession, model)), "bucket", "left")
     # By how much the other classes gain on the predicted one once the word is gone; exact for small effects too.
-    gain = F.expr("aggregate(zip_with(p, weights, (q, w) -> q * expm1(times * (weights[best] - w))), 0d, (a, b) -> a + b)")
+    p, weights, best = F.col("p"), F.col("weights"), F.col("best")
+    gain = sum(p[c] * F.expm1(F.col("times") * (weights[best] - weights[c])) for c in range(model.stages[-1].numClasses))
     effects = weighted.withColumn("gain", gain).select(
-        "key", "best", "word", (F.col("p")[F.col("best")] * F.col("gain") / (1 + F.col("gain"))).alias("effect"))
+        "key", "best", "word", (p[best] * F.col("gain") / (1 + F.col("gain"))).alias("effect"))
     order = Window.partitionBy("key").orderBy(F.desc("effect"), "word")
-    top = effects.where("effect > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REASONS)
+    # Effects of 0 or less rank last, so they can go after the ranking; going before it, they would be worked out twice.
+    top = effects.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= REASONS) & (F.col("effect") > 0))
     return top.groupBy("key", label_name("best").alias("predicted")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "word", "effect"))).alias("reasons"))
 

@@ -53,6 +53,15 @@ def test_reasons_equal_scoring_without_each_word(spark, sf_small, which):
     assert got["same"] == got["again"]
 
 
+def test_reasons_score_each_text_and_hash_each_word_once(spark, sf_small):
+    stop = stop_words(tables.word_lists(spark, sf_small), MODEL_LIST)
+    model = training.fit_candidates(tables.labeled_splits(spark, sf_small), stop).pipeline()
+    found = reasons.prediction_reasons(model, tables.scored_reviews(spark, sf_small))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # A filter or join on the model's functions would run them again, on every copy of a text or every word.
+    assert not [line for line in plan if ("Filter" in line or "Join" in line) and ("UDF(" in line or "aggregate(" in line)]
+
+
 def test_erasure_matches_oracle(spark, folder):
     assert_matches_oracle(erasure.erase_reviewers_job(spark, folder), folder, "erase_reviewers")
 
