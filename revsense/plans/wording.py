weekly_text_drift: decode each message once

Symptom: Counting words by week took 2,740 CPU seconds per GB of messages and training texts, nearly all of it in the JVM.
Evidence: Spark moved the filter on usable messages below the decoding and parsed the JSON again for each use in the condition; messages and words were also counted in separate passes. Decoding 105,000 messages took 2.7 s without the filter and 14 s with it.
Fix: Count unusable messages as 0 instead of filtering them, and count messages by a null word at the end of each text, in the same pass as the words.
Effect: at 1 GB of input CPU 1028 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5643 -> 997 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.15 GB, longest task 176 -> 43 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1169 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -79,10 +79,14 @@ def characteristic_phrases_job(spark: SparkSession, tables_dir: str) -> DataFram
 # --- drift of incoming words -------------------------------------------------------------------
 
 def model_words(rows: DataFrame, model_stop_words, *keep: str) -> DataFrame:
-    """Each occurrence of a word that the model sees in ``clean_text``; a null text has none."""
+    """Each occurrence of a word that the model sees in ``clean_text``, and a null word as the end of each text.
+
+    A null text has no words, only an end.
+    """
     texts = rows.select(*keep, F.coalesce("clean_text", F.lit("")).alias("clean_text"))
     tokens = term_frequencies(texts, model_stop_words)
-    return tokens.select(*keep, F.explode("filtered").alias("word")).where("word != ''")
+    words = F.array_append("filtered", F.lit(None).cast("string"))
+    return tokens.select(*keep, F.explode(words).alias("word")).where("word is null or word != ''")
 
 
 def weekly_text_drift(labeled: DataFrame, records: DataFrame, model_stop_words) -> DataFrame:
@@ -91,34 +95,39 @@ def weekly_text_drift(labeled: DataFrame, records: DataFrame, model_stop_words)
     ``divergence`` is the Jensen-Shannon divergence in bits: 0 for equal shares of all words, 1 if none is shared.
     A training word that a week lacks adds half its share, so only the week's own words are joined, and the rest follows from
     what they leave of the training shares.  Words are counted before they are shuffled.
+
+    Messages are counted by the ends of their texts, beside the words, so that one pass decodes each payload once.  For the same
+    reason unusable messages are counted as 0 and not filtered: Spark would move the filter below the decoding and repeat that in it.
     """
     train = kept_rows(labeled.where("split = 'train'"))
-    known = model_words(train, model_stop_words).groupBy("word").agg(F.count("*").alias("trained"))
+    known = (model_words(train, model_stop_words).where("word is not null")
+             .groupBy("word").agg(F.count("*").alias("trained")))
     # Null if nothing was trained on, as is then the divergence.
     trained = known.agg(F.sum("trained").alias("all_trained"))
 
     day = F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / 86_400_000_000).cast("int"))
     monday = F.date_sub(F.next_day(day, "Mon"), 7)
-    accepted = decode_records(records.where(F.col("sent_at").isNotNull()), ["sent_at"]).where("accepted")
-    incoming = accepted.select(monday.alias("week"), "clean_text")
-    weeks = incoming.groupBy("week").agg(F.count("*").alias("messages"))
-    counts = model_words(incoming, model_stop_words, "week").groupBy("week", "word").agg(
-        F.count("*").alias("n"))
-    totals = counts.groupBy("week").agg(F.sum("n").alias("words"))
-
+    decoded = decode_records(records.where(F.col("sent_at").isNotNull()), ["sent_at"])
+    incoming = decoded.select(monday.alias("week"), "accepted", "clean_text")
+    counts = model_words(incoming, model_stop_words, "week", "accepted").groupBy("week", "word").agg(
+        F.count_if("accepted").alias("n"))
+    is_word = F.col("word").isNotNull()
+    totals = counts.groupBy("week").agg(F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("words"),
+                                        F.sum(F.when(is_word, 0).otherwise(F.col("n"))).alias("messages")).where("messages > 0")
+
+    # An end has no share, and sums pass over it.
     shares = (counts.join(known, "word", "left").join(F.broadcast(totals), "week")  # a row for each week
               .withColumn("all_trained", trained.scalar())
               .withColumn("p", F.coalesce("trained", F.lit(0)) / F.col("all_trained"))
-              .withColumn("q", F.col("n") / F.col("words")))
+              .withColumn("q", F.when(is_word, F.col("n") / F.col("words"))))
     middle = (F.col("p") + F.col("q")) / 2
     gained = F.col("q") * F.log2(F.col("q") / middle) + F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p") / middle)).otherwise(0)
-    drift = shares.groupBy("week").agg(
-        F.first("words").alias("words"), F.sum(F.when(F.col("trained").isNull(), F.col("n")).otherwise(0)).alias("unseen_words"),
-        F.when(F.first("all_trained").isNotNull(), (F.sum(gained) + 1 - F.sum("p")) / 2).alias("divergence"))
-    none = F.lit(0).cast("long")
-    return weeks.join(drift, "week", "left").select(
-        "week", "messages", F.coalesce("words", none).alias("words"), F.coalesce("unseen_words", none).alias("unseen_words"),
-        F.when(F.col("divergence").isNotNull(), F.least(F.greatest("divergence", F.lit(0.0)), F.lit(1.0))).alias("divergence"))
+    divergence = (F.sum(gained) + 1 - F.sum("p")) / 2
+    return shares.groupBy("week").agg(
+        F.first("messages").alias("messages"), F.first("words").alias("words"),
+        F.sum(F.when(is_word & F.col("trained").isNull(), F.col("n")).otherwise(0)).alias("unseen_words"),
+        F.when(F.first("all_trained").isNotNull() & F.sum(gained).isNotNull(),
+               F.least(F.greatest(divergence, F.lit(0.0)), F.lit(1.0))).alias("divergence"))
 
 
 def weekly_text_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:

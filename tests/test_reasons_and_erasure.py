@@ -112,3 +112,22 @@ def test_drift_equals_plain_version(spark, folder):
         assert r.divergence == (pytest.approx(want) if n else None)
     untrained = wording.weekly_text_drift(labeled.where("false"), records, list(stop)).collect()
     assert len(untrained) == len(got) and all(r.divergence is None and r.unseen_words == r.words for r in untrained)
+
+
+def test_drift_of_odd_messages(spark):
+    # Payloads made up for the test.
+    day = dt.datetime(2024, 1, 3, tzinfo=dt.UTC)  # a Wednesday
+    sent = [(0, '{"clean_text": "Good tea"}'), (0, '{"clean_text": "Good tea"}'), (0, "not JSON"), (0, '{"clean_text": "bad", "label": null}'),
+            (7, '{"clean_text": null}'), (7, '{"clean_text": " the "}'), (14, None), (14, "[]"), (None, '{"clean_text": "good"}')]
+    records = spark.createDataFrame([(0, k, None if days is None else day + dt.timedelta(days), payload)
+                                     for k, (days, payload) in enumerate(sent)], tables.SCHEMAS[tables.REVIEW_MESSAGES])
+    labeled = spark.createDataFrame([(1, "good the good", "2", "train"), (2, None, "2", "train"), (3, "tea", "9", "train"), (4, "tea", "1", "val")],
+                                    "review_id long, clean_text string, label string, split string")
+    found = wording.weekly_text_drift(labeled, records, ["the"])
+    got = {str(r.week): tuple(r)[1:] for r in found.collect()}
+    # Half of the words are the only one in training: (log2(4/3) + log2(2/3)/2 + 1/2) / 2.
+    apart = (math.log2(4 / 3) + math.log2(2 / 3) / 2 + 1 / 2) / 2
+    assert got == {"2024-01-01": (2, 4, 2, pytest.approx(apart)), "2024-01-08": (2, 0, 0, None)}
+    # A filter on what is decoded or split into words would do that again for each message.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and ("from_json" in line or "UDF(" in line)]
