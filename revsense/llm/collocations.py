op13_collocations: sum only pairs of words whose hash bucket reaches the threshold

Symptom: Shuffled data grew faster than the texts, from 104 MB at 0.1 GB to 751 MB at 0.51 GB.
Evidence: 473 MB of the 751 MB were sums of pairs of frequent words, 50 million rows, though few pairs reach 100 occurrences; at 0.1 GB they were 63 MB. Counts in hash buckets for longer runs grew from 4 to 66 MB.
Fix: Count pairs in hash buckets before they are summed, as longer runs already are, choose the number of buckets by the runs there can be, and compress the counts.
Effect: at 0.6 GB of input CPU 748 -> 756 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 155 MB; at 6 GB of input CPU 10411 -> 8036 s, shuffle 7.50 -> 3.82 GB, spill 3.84 -> 0.00 GB, read 36.56 -> 42.57 GB, longest task 102 -> 84 s, peak JVM execution memory of a task 772 -> 155 MB; with hot keys, at 0.6 GB of input CPU 386 -> 398 s, shuffle 0.17 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -4,7 +4,7 @@ A phrase is two to five words in a row that occur at least 100 times, without a
 them.  Its score says how much more often they meet than their parts would by chance, at the cut where that is least.
 
 No phrase is more frequent than a part of it.  So words are counted first, then pairs of frequent words, then longer runs
-of frequent pairs.  These sums go by hashes; what reaches the threshold is a candidate.  Most longer runs of frequent pairs
+of frequent pairs.  These sums go by hashes; what reaches the threshold is a candidate.  Most runs of frequent parts
 are rare themselves.  So tasks first count them in buckets, by hash, and then sum only the runs of buckets that reach the
 threshold over all tasks; each frequent run is in one.  The candidates become a
 double-array trie, in which each state is a phrase.  Every task walks it from all places in its texts at once, one word
@@ -135,10 +135,10 @@ def run_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 class Buckets:
     """Runs dealt out by the leading bits of their hashes.  ``busy`` has a bit for each bucket that may hold a frequent run."""
 
-    def __init__(self, words: int, least: int):
-        """For texts of so many words.  A count stops at the threshold, or at what a byte holds."""
-        self.bits = min(max(BUCKET_BLOCK.bit_length() - 1, (words // 16).bit_length()), BUCKET_BITS)
+    def __init__(self, runs: int, least: int):
+        """For so many runs, with a quarter of the threshold in a bucket on average.  A count stops there, or at what a byte holds."""
         self.top = min(least, 255)
+        self.bits = min(max(BUCKET_BLOCK.bit_length() - 1, (4 * runs // self.top).bit_length()), BUCKET_BITS)
         self.busy = np.zeros(0, np.uint8)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
@@ -173,7 +173,7 @@ def _runs_of_known(batch: pa.RecordBatch, sizes: tuple[int, ...], known: KnownRu
 
 
 def _count_buckets(sizes: tuple[int, ...], known: KnownRuns | None, buckets: Buckets) -> Callable:
-    """How many runs of a task are in each bucket, in blocks."""
+    """How many runs of a task are in each bucket, in compressed blocks; most counts are 0, and the rest small."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << buckets.bits, np.uint8)
         for batch in batches:
@@ -182,7 +182,8 @@ def _count_buckets(sizes: tuple[int, ...], known: KnownRuns | None, buckets: Buc
                 total[mine] = np.minimum(total[mine] + counts, buckets.top)
         for block, counts in enumerate(total.reshape(-1, BUCKET_BLOCK)):
             if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()])], ["block", "counts"])
+                small = pa.compress(counts, "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([small])], ["block", "counts"])
     return run
 
 
@@ -192,7 +193,7 @@ def _busy_buckets(top: int) -> Callable:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.uint8)
+                counts = np.frombuffer(pa.decompress(counts.as_buffer(), BUCKET_BLOCK, "zstd"), np.uint8)
                 sums[block] = np.minimum(sums[block] + counts.astype(np.int32), top).astype(np.uint8) if block in sums else counts
         bits = [np.packbits(counts >= top, bitorder="little").tobytes() for counts in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["block", "busy"])
@@ -246,14 +247,15 @@ def _words_of_runs(known: KnownRuns | None, names: list[str]) -> Callable:
     return run
 
 
-def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None,
-                  buckets: Buckets | None = None) -> DataFrame:
+def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, parts: DataFrame | None = None) -> DataFrame:
     """``words`` (codes) and ``n`` of the runs that occur ``least`` times; ``parts`` are the frequent runs of one size less.
 
-    With ``buckets`` the texts are read twice, and runs are only summed if their bucket reaches the threshold.
+    With ``parts`` the texts are read twice, and runs are only summed if their bucket reaches the threshold.
     """
-    known = None
+    known = buckets = None
     if parts is not None:
+        # At most one run of each size begins with each occurrence of a part.
+        buckets = Buckets(len(sizes) * (parts.agg(F.sum("n")).first()[0] or 0), least)
         rows = parts.select("words").limit(MOST_CODES + 1).toArrow().column("words").combine_chunks()
         if len(rows) <= MOST_CODES:
             known = KnownRuns(rows.flatten().to_numpy().view(np.uint64).reshape(-1, sizes[0] - 1))
@@ -492,8 +494,7 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     words = frequent_runs(texts, (1,), least)
     totals = stored(texts.mapInArrow(_count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")), "collocations")
     pairs = frequent_runs(texts, (2,), least, words)
-    n_words = totals.agg(F.sum("n")).first()[0] or 0
-    longer = frequent_runs(texts, tuple(range(3, LONGEST + 1)), least, pairs, Buckets(n_words, least))
+    longer = frequent_runs(texts, tuple(range(3, LONGEST + 1)), least, pairs)
     candidates = [pairs, *[longer.where(F.size("words") == k) for k in range(3, LONGEST + 1)]]
     return scored_phrases(phrase_counts(texts, candidates), totals, best)
 

@@ -116,3 +116,18 @@ def test_rare_runs_of_frequent_pairs_are_not_summed():
     assert len(known.codes) == 16 * 16 + 2
     # Of some 100,000 rare runs, only those are left that share a bucket with the frequent one.
     assert (3, 100) in [(r["size"], r["n"]) for r in runs] and len(runs) < 10
+
+
+def test_rare_pairs_of_frequent_words_are_not_summed(spark, monkeypatch):
+    filled = []
+    fill = collocations.Buckets.fill
+    monkeypatch.setattr(collocations.Buckets, "fill", lambda self, blocks: filled.append(self) or fill(self, blocks))
+    # Words drawn for the test: each is frequent, and each pair is rare, but for one.
+    draw = random.Random(4)
+    words = [f"w{k}" for k in range(150)]
+    texts = [" ".join(draw.choices(words, k=1000)) for _ in range(60)] + ["x y"] * 100
+    got = collocations.collocations(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).collect()
+    assert [(r.phrase, r.a) for r in got] == [("x y", 100)]
+    of_pairs, _ = filled
+    # Of 22,500 pairs only those in the bucket of the frequent one are summed.
+    assert np.unpackbits(of_pairs.busy).sum() == 1
