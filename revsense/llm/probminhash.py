@@ -41,6 +41,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5       # a pair at the threshold misses all bands once in 14,000 times
 MOST_COUNTED = (1 << 31) - 1  # a counter stops here; the order beyond it changes no result
 SLOTS = 1 << 20           # counters that shingles share, by hash, to be put in order of frequency
+DRAWS = 1 << 12           # arrivals that are drawn at once at least
 
 
 def shingles(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -71,16 +72,24 @@ def registers(of: np.ndarray, items: np.ndarray, weights: np.ndarray | None, tex
     while len(waiting):
         now = waiting
         while len(now):
-            # The next arrival of every item that may still come within its text's horizon.
-            count[now] += np.uint64(1)
-            draw = mix(items[now] + count[now] * STEP)
-            gap = -np.log1p(-(draw >> np.uint64(11)).astype(np.float64) / (1 << 53))
-            time[now] += gap / (1 if weights is None else weights[now])
-            now = now[time[now] <= horizon[of[now]]]
-            place = of[now] * size + (mix(items[now] ^ (count[now] * STEP)) % np.uint64(size)).astype(np.int64)
-            np.minimum.at(first, place, time[now])
-            won = first[place] == time[now]
-            kept[place[won]] = items[now[won]]
+            # The next arrivals of every item that may still come within its text's horizon; few items get several at once.
+            ahead = np.arange(1, max(1, DRAWS // len(now)) + 1, dtype=np.uint64)
+            steps = (count[now, None] + ahead) * STEP
+            draw = mix(items[now, None] + steps)
+            gaps = -np.log1p(-(draw >> np.uint64(11)).astype(np.float64) / (1 << 53))
+            gaps /= 1 if weights is None else weights[now, None]
+            gaps[:, 0] += time[now]
+            times = np.cumsum(gaps, axis=1)
+            within = times <= horizon[of[now], None]
+            row, column = np.nonzero(within)
+            came, at = now[row], times[row, column]
+            place = of[came] * size + (mix(items[came] ^ steps[row, column]) % np.uint64(size)).astype(np.int64)
+            np.minimum.at(first, place, at)
+            won = first[place] == at
+            kept[place[won]] = items[came[won]]
+            count[now] += np.uint64(len(ahead))
+            time[now] = times[:, -1]
+            now = now[within[:, -1]]
         # Where a register is still empty the same goes on for twice as long.
         open_ = np.isinf(first.reshape(texts, size)).any(axis=1) & (total > 0)
         horizon[open_] *= 2

@@ -134,3 +134,17 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 160)} | {200: 200, 201: 200}
+
+
+@pytest.mark.parametrize("by_count", [False, True])
+def test_registers_are_the_same_however_many_arrivals_are_drawn_at_once(monkeypatch, by_count):
+    texts = ["a", "", None, "a b c d e f g", "a a a a a a a a", " ".join(map(str, range(3000))), "x y z"]
+    of, items = probminhash.shingles(next(slices(pa.array(texts))))
+    weights = None
+    if by_count:
+        of, items, weights = probminhash.counted(of, items)
+    found = []
+    for draws in (1, 1 << 12):
+        monkeypatch.setattr(probminhash, "DRAWS", draws)
+        found.append(probminhash.registers(of, items, weights, len(texts), 120))
+    assert (found[0] == found[1]).all() and found[0].any(axis=1).tolist() == [True, False, False, True, True, True, True]
