@@ -159,11 +159,20 @@ def _confirm(by_count: bool, least: float):
     return run
 
 
+def with_both_texts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``other``, ``root``, ``other_root``) as classes ``a`` and ``b`` with ``text`` and ``other_text``.
+
+    Both joins read the texts under the same column names, so that Spark shuffles them once for both.
+    """
+    texts = nodes.select("node", "text")
+    both = (pairs.alias("pairs").join(texts.alias("x"), F.col("pairs.node") == F.col("x.node"))
+            .join(texts.alias("y"), F.col("pairs.other") == F.col("y.node")))
+    return both.select(F.col("root").alias("a"), F.col("other_root").alias("b"), "x.text", F.col("y.text").alias("other_text"))
+
+
 def links(pairs: DataFrame, nodes: DataFrame, by_count: bool, least: float) -> DataFrame:
     """Classes ``a`` and ``b`` of the pairs (``node``, ``other``, ``root``, ``other_root``) whose texts are alike."""
-    texts = nodes.select("node", "text")
-    both = pairs.distinct().join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return stored(both.select(F.col("root").alias("a"), F.col("other_root").alias("b"), "text", "other_text")
+    return stored(with_both_texts(pairs.distinct(), nodes)
                   .mapInArrow(_confirm(by_count, least), "a binary, b binary").distinct(), "near-duplicates")
 
 

@@ -136,6 +136,15 @@ def test_components_of_chains_and_stars(spark):
     assert got == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 160)} | {200: 200, 201: 200}
 
 
+def test_texts_of_pairs_are_shuffled_once(spark, tmp_path):
+    spark.createDataFrame([(b"a", "x"), (b"b", "y"), (b"c", "z")], "node binary, text string").write.parquet(f"{tmp_path}/nodes")
+    pairs = spark.createDataFrame([(b"a", b"b", b"r", b"s"), (b"b", b"c", b"s", b"s"), (b"c", b"d", b"s", b"t")],
+                                  "node binary, other binary, root binary, other_root binary")
+    found = probminhash.with_both_texts(pairs, spark.read.parquet(f"{tmp_path}/nodes"))
+    assert sorted(map(tuple, found.collect())) == [(b"r", b"s", "x", "y"), (b"s", b"s", "y", "z")]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("by_count", [False, True])
 def test_registers_are_the_same_however_many_arrivals_are_drawn_at_once(monkeypatch, by_count):
     texts = ["a", "", None, "a b c d e f g", "a a a a a a a a", " ".join(map(str, range(3000))), "x y z"]
